@@ -207,14 +207,6 @@ def check_report(t: Layers, checks: dict | None = None) -> DataFrame:
     return counts.select("check_name", "result_rows", status.alias("status"))
 
 
-def _entry(check):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return check(layers_from_extracts(spark, data_dir))
-    run.__name__ = check.__name__
-    run.__doc__ = check.__doc__
-    return run
-
-
 def run_check(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one named check over the extracts in ``data_dir``."""
     return {**SUITE, **EXTRA_CHECKS}[name](layers_from_extracts(spark, data_dir))
