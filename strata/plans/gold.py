@@ -121,12 +121,18 @@ class Star:
     silver: dict[str, DataFrame]
     dim_customers: DataFrame
     dim_products: DataFrame
+    fact_table: DataFrame | None = None
 
     @property
     def sales(self) -> DataFrame:
         return self.silver["crm_sales_details"]
 
     def fact(self, product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = ()) -> DataFrame:
+        """The sales fact, with dimension attributes carried along when named.
+
+        A stored fact is used as it is when no attributes are asked for."""
+        if self.fact_table is not None and not product_attrs and not customer_attrs:
+            return self.fact_table
         return build_fact_sales(self.sales, self.dim_products, self.dim_customers,
                                 product_attrs, customer_attrs)
 
