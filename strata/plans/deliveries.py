@@ -18,7 +18,9 @@ from strata.functions.cleanse import (
     strip_spaces,
 )
 from strata.plans.context import extract, resolve_as_of
-from strata.plans.silver import SILVER_CUSTOMERS_SQL, build_silver_customers, build_silver_sales
+from strata.plans.silver import (
+    SILVER_CUSTOMERS_SQL, build_silver_customers, build_silver_sales, silver_sales_sql,
+)
 from strata.sources.lines import (
     CUSTOMER_FILES, SALES_FILES, bad_lines, classify, file_audit, good_rows,
 )
@@ -140,36 +142,44 @@ def read_incremental_sales(spark: SparkSession, warehouse: Warehouse) -> DataFra
 
 # Customer upsert: delivered records replace or extend the silver customers.
 
-def merge_customers(base: DataFrame, delivered: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per customer id of ``base`` or of a delivered row.
-
-    An id with delivered rows takes the one from the greatest file name, then
-    the greatest line number (source ``delivery``); otherwise it keeps its
-    base row (source ``base``).  A delivered row identical to the base row
-    keeps the base row's load stamp, so a rerun with the same files changes
-    nothing.  The choice is one aggregate over a packed struct, combined
-    map-side.
+def merge_customers(current: DataFrame, delivered: DataFrame, run_time: datetime) -> DataFrame:
+    """One row per customer id of ``current`` or of a delivered row.
+
+    An id with delivered records takes the one from the greatest file name,
+    then the greatest line number (source ``delivery``); otherwise it keeps
+    its current row (source ``base``).  The winning record's file and line are
+    kept in ``source_file`` and ``source_line``, so merging batches one after
+    another gives the same table as merging them all at once, in any order.
+    A winner identical to the current row keeps the current load stamp, so
+    re-applying the same files changes nothing.  The choice is one aggregate
+    over a packed struct, combined map-side.
     """
     cols = CUSTOMER_COLUMNS
-    b = base.select(*cols, "dwh_create_date", F.lit(0).alias("_rank"),
-                    F.lit(None).cast("string").alias("_file"), F.lit(None).cast("int").alias("_line"))
+    has_lineage = "source_file" in current.columns
+    cur_file = F.col("source_file") if has_lineage else F.lit(None).cast("string")
+    cur_line = F.col("source_line") if has_lineage else F.lit(None).cast("int")
+    b = current.select(*cols, "dwh_create_date",
+                       F.when(cur_file.isNotNull(), 1).otherwise(0).alias("_rank"),
+                       cur_file.alias("_file"), cur_line.alias("_line"),
+                       F.lit(True).alias("_current"))
     d = (cleanse_customers(delivered.filter(F.col("cst_id").isNotNull()))
          .select(*cols, F.lit(run_time).cast("timestamp").alias("dwh_create_date"),
                  F.lit(1).alias("_rank"), F.col("file_name").alias("_file"),
-                 F.col("line_no").alias("_line")))
-    packed = F.struct("_rank", "_file", "_line", *[c for c in cols if c != "cst_id"],
-                      "dwh_create_date")
+                 F.col("line_no").alias("_line"), F.lit(False).alias("_current")))
+    content = cols[1:]
+    packed = F.struct("_rank", "_file", "_line", *content, "dwh_create_date")
     chosen = (b.unionByName(d).groupBy("cst_id")
               .agg(F.max(packed).alias("_w"),
-                   F.max(F.when(F.col("_rank") == 0, F.struct(*cols[1:], "dwh_create_date")))
-                   .alias("_base")))
-    same_as_base = F.struct(*[F.col(f"_w.{c}") for c in cols[1:]]) == \
-        F.struct(*[F.col(f"_base.{c}") for c in cols[1:]])
-    stamp = F.when(F.coalesce(same_as_base, F.lit(False)), F.col("_base.dwh_create_date")) \
+                   F.max(F.when(F.col("_current"), F.struct("_file", "_line", *content,
+                                                             "dwh_create_date"))).alias("_c")))
+    same = F.struct(*[F.col(f"_w.{c}") for c in ["_file", "_line", *content]]) == \
+        F.struct(*[F.col(f"_c.{c}") for c in ["_file", "_line", *content]])
+    stamp = F.when(F.coalesce(same, F.lit(False)), F.col("_c.dwh_create_date")) \
         .otherwise(F.col("_w.dwh_create_date"))
     return chosen.select(
-        "cst_id", *[F.col(f"_w.{c}").alias(c) for c in cols[1:]],
+        "cst_id", *[F.col(f"_w.{c}").alias(c) for c in content],
         stamp.alias("dwh_create_date"),
+        F.col("_w._file").alias("source_file"), F.col("_w._line").alias("source_line"),
         F.when(F.col("_w._rank") == 1, "delivery").otherwise("base").alias("source"))
 
 
@@ -316,3 +326,11 @@ UNION ALL
 SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
        cst_create_date, 'base' AS source
 FROM base WHERE cst_id NOT IN (SELECT cst_id FROM latest)"""
+
+STREAM_DAILY_SALES_SQL = f"""{_LINES_SQL},
+ingested AS ({_SALES_ROWS_SQL}),
+clean AS ({silver_sales_sql('ingested')})
+SELECT sls_order_dt AS order_date, count(*) AS lines, count(DISTINCT sls_ord_num) AS orders,
+       CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS total_sales,
+       CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS total_quantity
+FROM clean GROUP BY 1"""

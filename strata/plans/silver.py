@@ -212,7 +212,9 @@ def _int_date_sql(c: str) -> str:
             f"THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
 
 
-SILVER_SALES_SQL = f"""
+def silver_sales_sql(source: str) -> str:
+    """Silver sales cleansing in SQL over any relation with the bronze sales columns."""
+    return f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id,
        {_int_date_sql('sls_order_dt')} AS sls_order_dt,
        {_int_date_sql('sls_ship_dt')} AS sls_ship_dt,
@@ -226,7 +228,10 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id,
             THEN TRY_CAST(abs(CAST(sls_sales AS BIGINT)) // CAST(nullif(sls_quantity, 0) AS BIGINT) AS INTEGER)
             ELSE sls_price END AS sls_price,
        {AS_OF_SQL} AS dwh_create_date
-FROM crm_sales_details"""
+FROM {source}"""
+
+
+SILVER_SALES_SQL = silver_sales_sql("crm_sales_details")
 
 SILVER_DEMOGRAPHICS_SQL = f"""
 SELECT CASE WHEN upper(cid) LIKE 'NAS%' THEN substring(cid, 4) ELSE cid END AS cid,

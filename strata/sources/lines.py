@@ -74,7 +74,15 @@ def _typed(text: Column, dtype) -> tuple[Column, Column]:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Each distinct line with its file kind and status.
+    """Each distinct line with its file kind and status (see ``classify_rows``)."""
+    return classify_rows(unique_lines(lines))
+
+
+def classify_rows(u: DataFrame) -> DataFrame:
+    """Each line with its file kind and status, row by row.
+
+    Works on batch and streaming DataFrames alike; the input should hold each
+    (file_name, line_no) once, and may carry a ``copies`` count.
 
     Adds ``kind`` (``sales``, ``customers`` or NULL for unknown files),
     ``status`` (``header``, ``blank``, ``good`` or ``bad``), ``reason`` for bad
@@ -82,7 +90,8 @@ def classify(lines: DataFrame) -> DataFrame:
     for line 1 and ``copies``.  Typed values of good lines are in a struct
     column per kind (``sales`` and ``customers``).
     """
-    u = unique_lines(lines)
+    if "copies" not in u.columns:
+        u = u.withColumn("copies", F.lit(1).cast("bigint"))
     fields = F.split(F.col("line"), ",", -1)
     n = F.size(fields)
     kind = F.lit(None).cast("string")

@@ -102,6 +102,11 @@ def _same_columns(a: DataFrame, b: DataFrame) -> bool:
         [(f.name, f.dataType) for f in b.schema.fields]
 
 
+def data_tag(data_dir: str) -> str:
+    """A short stable tag naming the extract folder ``data_dir``."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
 def warehouse_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
     """A warehouse dedicated to the extracts in ``data_dir``.
 
@@ -109,6 +114,6 @@ def warehouse_for(spark: SparkSession, data_dir: str, root: str | None = None) -
     its databases carry a prefix derived from ``data_dir`` so that warehouses
     built from different extract folders never share tables.
     """
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    tag = data_tag(data_dir)
     base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
     return Warehouse(spark, f"{base}/strata_{tag}", prefix=f"strata_{tag}_")
