@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,8 @@ from strata.session import checkpoint_dir
 _PART, _POS, _TIE, _OFFSET = "_nr_part", "_nr_pos", "_nr_tie", "_nr_offset"
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
+def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
+                reuse_input: bool = False) -> DataFrame:
     """Add column ``name`` numbering all rows 1 to N, without gaps, in the order
     of ``order_by`` (ascending, NULLs first).  The new column comes first.
 
@@ -27,16 +29,25 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str) -> D
     Rows that are equal in the whole ordering are interchangeable; an input
     position is added as a last sort key so that even a large group of equal
     rows is spread over several partitions instead of landing in one.
+
+    Range partitioning reads its input twice (once to sample boundaries, once
+    to sort).  With ``reuse_input`` the input is cached for the duration, which
+    pays off when it is costly to compute (joins) and small enough to keep,
+    as for dimensions; a plain scan is cheaper to read twice.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = list(df.columns)
+    if reuse_input:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     orders = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order_by]
     tagged = (df.withColumn(_TIE, F.monotonically_increasing_id())
               .orderBy(*orders, F.col(_TIE).asc())
               .select(*cols, F.spark_partition_id().alias(_PART),
                       F.monotonically_increasing_id().alias(_POS)))
     fixed = tagged.checkpoint(eager=True)
+    if reuse_input:
+        df.unpersist()
     counts = fixed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))

@@ -10,7 +10,6 @@ together from the same silver data.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +57,7 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame,
         first_known("cst_gndr", "_erp_gen").alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"))
-    return number_rows(rows, CUSTOMER_COLUMNS, "customer_key")
+    return number_rows(rows, CUSTOMER_COLUMNS, "customer_key", reuse_input=True)
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_cost").alias("cost"),
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"))
-    keyed = number_rows(rows, PRODUCT_ORDER, "product_key")
+    keyed = number_rows(rows, PRODUCT_ORDER, "product_key", reuse_input=True)
     return keyed.select("product_key", *PRODUCT_COLUMNS)
 
 
@@ -115,13 +114,34 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
         *[F.col(f"c_{a}") for a in customer_attrs])
 
 
-@dataclass
 class Star:
-    """The silver tables and the gold star schema built from one set of extracts."""
-    silver: dict[str, DataFrame]
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_table: DataFrame | None = None
+    """The silver tables and the gold star schema built from one set of extracts.
+
+    Dimensions are numbered on first use, so a query that needs only one of
+    them pays for one.  Stored dimensions and fact can be passed in instead.
+    """
+
+    def __init__(self, silver: dict[str, DataFrame], dim_customers: DataFrame | None = None,
+                 dim_products: DataFrame | None = None, fact_table: DataFrame | None = None):
+        self.silver = silver
+        self._dim_customers = dim_customers
+        self._dim_products = dim_products
+        self.fact_table = fact_table
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        if self._dim_customers is None:
+            s = self.silver
+            self._dim_customers = build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"],
+                                                      s["erp_loc_a101"])
+        return self._dim_customers
+
+    @property
+    def dim_products(self) -> DataFrame:
+        if self._dim_products is None:
+            s = self.silver
+            self._dim_products = build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        return self._dim_products
 
     @property
     def sales(self) -> DataFrame:
@@ -138,10 +158,7 @@ class Star:
 
 
 def build_star(silver: dict[str, DataFrame]) -> Star:
-    dim_c = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
-                                silver["erp_loc_a101"])
-    dim_p = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return Star(silver, dim_c, dim_p)
+    return Star(silver)
 
 
 def star_from_extracts(spark: SparkSession, data_dir: str) -> Star:

@@ -48,9 +48,26 @@ def read_extract_csv(spark: SparkSession, path: str, schema: StructType,
     raise ValueError(f"unknown on_error: {on_error}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer splits.
+
+    A Parquet file is split by row groups, so a large file written as one row
+    group is read by one task and everything downstream of it runs serially.
+    Hash-partitioning on each row's position in the scan (stable for a file)
+    then costs one shuffle, needs no sort, and buys full parallelism.  Scans
+    that already have enough splits, as on a cluster reading many files, are
+    left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, F.monotonically_increasing_id())
+    return df
+
+
 def read_extract_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet extract and conform it to ``schema`` by position."""
-    return conform(spark.read.parquet(path), schema)
+    """Read a Parquet extract, conformed to ``schema`` by position and spread
+    over the available cores."""
+    return conform(spread(spark.read.parquet(path)), schema)
 
 
 def table_path(data_dir: str, name: str) -> str:

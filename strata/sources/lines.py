@@ -89,48 +89,56 @@ def classify_rows(u: DataFrame) -> DataFrame:
     lines (``unknown_file``, ``field_count`` or ``bad_value``), ``header_ok``
     for line 1 and ``copies``.  Typed values of good lines are in a struct
     column per kind (``sales`` and ``customers``).
+
+    The work is laid out in successive projections (split once, parse each
+    field once for the line's own kind, then decide), so no parsing
+    expression is evaluated twice.
     """
     if "copies" not in u.columns:
         u = u.withColumn("copies", F.lit(1).cast("bigint"))
-    fields = F.split(F.col("line"), ",", -1)
-    n = F.size(fields)
     kind = F.lit(None).cast("string")
     for k in reversed(FILE_KINDS):
         kind = F.when(F.col("file_name").startswith(k.prefix), F.lit(k.name)).otherwise(kind)
-    u = u.withColumn("kind", kind)
+    split = u.select("file_name", "line_no", "line", "copies", kind.alias("kind"),
+                     F.split(F.col("line"), ",", -1).alias("_fields"))
 
-    value_structs, ok_by_kind, count_by_kind, header_ok = {}, {}, {}, F.lit(False)
+    parsed_cols, flags = [], []
     for k in FILE_KINDS:
-        values, oks = [], []
+        mine = F.col("kind") == k.name
+        oks = []
         for i, field in enumerate(k.schema.fields, start=1):
-            value, ok = _typed(_field(fields, i), field.dataType)
-            values.append(value.alias(field.name))
+            value, ok = _typed(_field(F.col("_fields"), i), field.dataType)
+            parsed_cols.append(F.when(mine, value).alias(f"_{k.name}_{field.name}"))
             oks.append(ok)
         all_ok = oks[0]
         for ok in oks[1:]:
             all_ok = all_ok & ok
-        value_structs[k.name] = F.struct(*values)
-        ok_by_kind[k.name] = all_ok
-        count_by_kind[k.name] = n == len(k.schema.fields)
-        header_text = F.regexp_replace(F.col("line"), f"^{BYTE_ORDER_MARK}", "")
-        header_ok = F.when(F.col("kind") == k.name, header_text == F.lit(k.header)).otherwise(header_ok)
-
-    counted, valued = F.lit(False), F.lit(False)
+        flags.append(F.when(mine, (F.size("_fields") == len(k.schema.fields))).alias(
+            f"_{k.name}_count_ok"))
+        flags.append(F.when(mine, all_ok).alias(f"_{k.name}_values_ok"))
+    header_text = F.regexp_replace(F.col("line"), f"^{BYTE_ORDER_MARK}", "")
+    expected = F.lit(None).cast("string")
     for k in FILE_KINDS:
-        counted = F.when(F.col("kind") == k.name, count_by_kind[k.name]).otherwise(counted)
-        valued = F.when(F.col("kind") == k.name, ok_by_kind[k.name]).otherwise(valued)
-    status = (F.when(F.col("line_no") == 1, "header")
-              .when(F.col("line") == "", "blank")
-              .when(F.col("kind").isNotNull() & counted & valued, "good")
-              .otherwise("bad"))
-    reason = (F.when(F.col("kind").isNull(), "unknown_file")
-              .when(~counted, "field_count").otherwise("bad_value"))
-    return u.select(
-        "file_name", "line_no", "line", "copies", "kind",
-        status.alias("status"),
-        F.when(status == "bad", reason).alias("reason"),
-        F.when(F.col("line_no") == 1, F.coalesce(header_ok, F.lit(False))).alias("header_ok"),
-        *[F.when((F.col("kind") == k.name) & (status == "good"), value_structs[k.name])
+        expected = F.when(F.col("kind") == k.name, F.lit(k.header)).otherwise(expected)
+    parsed = split.select("file_name", "line_no", "line", "copies", "kind", *parsed_cols, *flags,
+                          F.when(F.col("line_no") == 1,
+                                 F.coalesce(header_text == expected, F.lit(False)))
+                          .alias("header_ok"))
+
+    counted = F.coalesce(*[F.col(f"_{k.name}_count_ok") for k in FILE_KINDS], F.lit(False))
+    valued = F.coalesce(*[F.col(f"_{k.name}_values_ok") for k in FILE_KINDS], F.lit(False))
+    decided = parsed.select(
+        "*",
+        F.when(F.col("line_no") == 1, "header").when(F.col("line") == "", "blank")
+        .when(F.col("kind").isNotNull() & counted & valued, "good").otherwise("bad")
+        .alias("status"),
+        F.when(F.col("kind").isNull(), "unknown_file").when(~counted, "field_count")
+        .otherwise("bad_value").alias("_why"))
+    return decided.select(
+        "file_name", "line_no", "line", "copies", "kind", "status",
+        F.when(F.col("status") == "bad", F.col("_why")).alias("reason"), "header_ok",
+        *[F.when((F.col("kind") == k.name) & (F.col("status") == "good"),
+                 F.struct(*[F.col(f"_{k.name}_{c}").alias(c) for c in k.schema.fieldNames()]))
           .alias(k.name) for k in FILE_KINDS])
 
 
