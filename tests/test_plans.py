@@ -42,9 +42,12 @@ def test_silver_sales_is_one_projection(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(reports.report_sales_trend(spark, DATA))
     sales_scans = [line for line in plan.splitlines()
-                   if "ReadSchema" in line and "sls_ord_num" in line]
-    # The trend needs no price and no ship or due date from the sales extract.
-    assert sales_scans and all("sls_ship_dt" not in line for line in sales_scans)
+                   if "ReadSchema" in line and "sls_order_dt" in line]
+    # The monthly trend needs neither order numbers nor ship and due dates.
+    assert sales_scans
+    for line in sales_scans:
+        assert "sls_ship_dt" not in line and "sls_due_dt" not in line
+        assert "sls_ord_num" not in line
 
 
 def test_dedup_aggregates_map_side(spark):
