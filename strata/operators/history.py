@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.keys import next_in_group
+
 
 def close_validity_ranges(df: DataFrame, group_key: Column, start: str, tiebreak: str,
                           end: str) -> DataFrame:
@@ -14,10 +16,14 @@ def close_validity_ranges(df: DataFrame, group_key: Column, start: str, tiebreak
     last version of a group gets a NULL end, meaning current.  Any existing
     ``end`` value is replaced.  Two versions starting on the same day give the
     earlier one an end before its start, which the date-order check reports.
+
+    The next version is found with ``next_in_group`` (a distributed lead), so
+    a key with a very large number of versions is not handled by one task.
     """
-    w = Window.partitionBy(group_key).orderBy(F.col(start).asc_nulls_first(),
-                                              F.col(tiebreak).asc_nulls_first())
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    cols = [c for c in df.columns if c != end]
+    with_next = next_in_group(df.select(*cols), group_key, [start, tiebreak], start, "_next_start")
+    out = with_next.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
+    return out.select(*df.columns) if end in df.columns else out
 
 
 def valid_version_join(events: DataFrame, versions: DataFrame, event_key: Column,

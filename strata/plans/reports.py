@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keys import rank_in_group
 from strata.plans.gold import STAR_CTES_SQL, Star, star_from_extracts
 
 
@@ -84,9 +85,12 @@ def _product_totals(star: Star) -> DataFrame:
 
 def build_report_products(star: Star) -> DataFrame:
     """Per current product: totals, distinct customers and the rank by sales
-    within its category (ties share a rank and leave gaps)."""
-    w = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
-    return _product_totals(star).withColumn("category_rank", F.rank().over(w))
+    within its category (ties share a rank and leave gaps).
+
+    The rank is computed without a per-category window (see
+    ``operators.keys.rank_in_group``), so a category holding most products is
+    not ranked in a single task."""
+    return rank_in_group(_product_totals(star), "category", "total_sales", "category_rank")
 
 
 def build_report_sales_trend(star: Star) -> DataFrame:

@@ -65,9 +65,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_extract_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet extract, conformed to ``schema`` by position and spread
-    over the available cores."""
-    return conform(spread(spark.read.parquet(path)), schema)
+    """Read a Parquet extract with its declared schema, spread over the
+    available cores.
+
+    Parquet columns carry names, so they bind by name; giving the schema up
+    front also spares Spark a job to infer it from the file footers."""
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def table_path(data_dir: str, name: str) -> str:

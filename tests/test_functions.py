@@ -169,3 +169,21 @@ def test_star_edge_cases(spark):
     orphans = q.orphans(star.fact(), ["product_key", "customer_key"]).collect()
     assert len(orphans) == 1 and orphans[0].product_key is None and orphans[0].customer_key is None
     assert q.key_violations(star.dim_customers, ["customer_key"], allow_null=True).count() == 0
+
+
+def test_group_operators_match_windows_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from strata.operators.keys import next_in_group, rank_in_group
+    # One group holds most rows, with ties; a NULL group and a single-row group.
+    rows = [("hot", i % 37, i) for i in range(3000)] + [(None, 5, 1), (None, 5, 2), ("one", 1, 9)]
+    df = spark.createDataFrame(rows, "g string, v int, id int").repartition(7)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = {(r.g, r.id): r.r for r in df.withColumn("r", F.rank().over(w)).collect()}
+    got = {(r.g, r.id): r.r for r in rank_in_group(df, "g", "v", "r").collect()}
+    assert got == want
+    w2 = Window.partitionBy("g").orderBy("v", "id")
+    want_next = {(r.g, r.id): r.n for r in df.withColumn("n", F.lead("id").over(w2)).collect()}
+    got_next = {(r.g, r.id): r.n
+                for r in next_in_group(df, F.col("g"), ["v", "id"], "id", "n").collect()}
+    assert got_next == want_next
