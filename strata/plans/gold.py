@@ -35,12 +35,19 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 
 def build_dim_customers(customers: DataFrame, demographics: DataFrame,
                         locations: DataFrame) -> DataFrame:
-    """CRM customers enriched with ERP birth date, gender and country.
+    """CRM customers enriched with ERP birth date, gender and country, with
+    dense keys in order of customer id, then the other columns in order."""
+    rows = customer_rows(customers, demographics, locations)
+    return number_rows(rows, CUSTOMER_COLUMNS, "customer_key", reuse_input=True)
+
+
+def customer_rows(customers: DataFrame, demographics: DataFrame,
+                  locations: DataFrame) -> DataFrame:
+    """The customer dimension's rows, before numbering.
 
     ERP ids are matched in folded form (trailing spaces removed, upper case).
     Unmatched customers keep NULL birth date and country; repeated ERP ids
     give one row per match.  CRM gender wins unless unknown, then ERP gender.
-    Keys follow customer id, then the other columns in order.
     """
     c = customers.select("*", fold_key("cst_key").alias("_ck"))
     d = demographics.select(fold_key("cid").alias("_dk"), "bdate", F.col("gen").alias("_erp_gen"))
@@ -57,15 +64,20 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame,
         first_known("cst_gndr", "_erp_gen").alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"))
-    return number_rows(rows, CUSTOMER_COLUMNS, "customer_key", reuse_input=True)
+    return rows
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions (no end date) with their category data.
+    """Current product versions with their category data, with dense keys in
+    order of start date, product number, then the other columns in order."""
+    keyed = number_rows(product_rows(products, categories), PRODUCT_ORDER, "product_key",
+                        reuse_input=True)
+    return keyed.select("product_key", *PRODUCT_COLUMNS)
 
-    Unknown category ids give NULL category, subcategory and maintenance.
-    Keys follow start date, product number, then the other columns in order.
-    """
+
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension's rows, before numbering: current versions (no
+    end date); unknown category ids give NULL category data."""
     current = products.filter(F.col("prd_end_dt").isNull())
     k = categories.select(fold_key("id").alias("_kk"), "cat", "subcat", "maintenance")
     joined = left_lookup(current, k, fold_key("cat_id") == F.col("_kk"))
@@ -80,13 +92,12 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_cost").alias("cost"),
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"))
-    keyed = number_rows(rows, PRODUCT_ORDER, "product_key", reuse_input=True)
-    return keyed.select("product_key", *PRODUCT_COLUMNS)
+    return rows
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
-                     product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = ()
-                     ) -> DataFrame:
+                     product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = (),
+                     with_keys: bool = True) -> DataFrame:
     """Every cleansed sales line with its product and customer surrogate keys.
 
     Products match on the folded product number, customers on the id; the
@@ -94,16 +105,20 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     key; several matches give several rows.  ``product_attrs`` and
     ``customer_attrs`` name dimension columns to carry along from the same
     matched rows, so reports need no second join on the surrogate keys.
+    Without ``with_keys`` the dimensions may be un-numbered rows and the
+    key columns are left out: the rows and attributes are the same.
     """
-    p = dim_products.select(fold_key("product_number").alias("_pn"), "product_key",
+    p_key = ["product_key"] if with_keys else []
+    c_key = ["customer_key"] if with_keys else []
+    p = dim_products.select(fold_key("product_number").alias("_pn"), *p_key,
                             *[F.col(a).alias(f"p_{a}") for a in product_attrs])
-    c = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key",
+    c = dim_customers.select(F.col("customer_id").alias("_cid"), *c_key,
                              *[F.col(a).alias(f"c_{a}") for a in customer_attrs])
     joined = left_lookup(sales, p, fold_key("sls_prd_key") == F.col("_pn"))
     joined = left_lookup(joined, c, F.col("sls_cust_id") == F.col("_cid"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key", "customer_key",
+        *p_key, *c_key,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -156,6 +171,20 @@ class Star:
         return build_fact_sales(self.sales, self.dim_products, self.dim_customers,
                                 product_attrs, customer_attrs)
 
+    def fact_rows(self, product_attrs: Sequence[str] = (),
+                  customer_attrs: Sequence[str] = ()) -> DataFrame:
+        """The fact's rows and the named attributes, without surrogate keys.
+
+        Same rows as ``fact``; reports that never look at a key use it to skip
+        numbering the dimensions."""
+        s = self.silver
+        products = self._dim_products if self._dim_products is not None else \
+            product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        customers = self._dim_customers if self._dim_customers is not None else \
+            customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        return build_fact_sales(self.sales, products, customers, product_attrs, customer_attrs,
+                                with_keys=False)
+
 
 def build_star(silver: dict[str, DataFrame]) -> Star:
     return Star(silver)

@@ -44,7 +44,7 @@ def months_apart(start: Column, end: Column) -> Column:
 # Builders over a star schema.
 
 def build_sales_by_category_year(star: Star) -> DataFrame:
-    f = star.fact(product_attrs=["category"])
+    f = star.fact_rows(product_attrs=["category"])
     return (f.groupBy(F.col("p_category").alias("category"),
                       F.year("order_date").alias("order_year"))
             .agg(total("sales_amount").alias("total_sales"),
@@ -123,7 +123,7 @@ def build_top_products_per_category(star: Star, top: int = 5) -> DataFrame:
 
 
 def build_category_share(star: Star) -> DataFrame:
-    per_cat = (star.fact(product_attrs=["category"])
+    per_cat = (star.fact_rows(product_attrs=["category"])
                .groupBy(F.col("p_category").alias("category"))
                .agg(total("sales_amount").alias("total_sales")))
     # One row per category: the grand total is a window over a small input.
@@ -165,7 +165,8 @@ def build_new_vs_returning_sales(star: Star) -> DataFrame:
 
 
 def build_shipping_performance(star: Star) -> DataFrame:
-    f = star.fact().filter(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull())
+    f = star.fact_rows().filter(F.col("order_date").isNotNull()
+                                & F.col("shipping_date").isNotNull())
     return (f.groupBy(F.year("order_date").alias("order_year"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.avg(F.datediff("shipping_date", "order_date")).cast("double")
