@@ -101,3 +101,41 @@ def test_csv_extracts_bind_by_position(spark):
     assert rows == [("AC_BR", "Accessories", "Bike Racks", "Yes"),
                     ("AC_BS", "Accessories", " Bottles", "No"),
                     ("CO_PD", "Components", None, "No")]
+
+
+def test_restart_after_stop_converges(spark):
+    src = extracts(spark, DATA)
+    whole = fresh_warehouse(spark, "whole")
+    jobs.refresh_warehouse(spark, whole, src)
+    stopped = fresh_warehouse(spark, "stopped")
+    # An earlier run left other contents in bronze and silver and stopped before gold.
+    jobs.load_bronze(spark, stopped, src)
+    partial = {name: df for name, df in src.items()}
+    partial["crm_sales_details"] = src["crm_sales_details"].filter(F.col("sls_sales") > 100)
+    jobs.load_bronze(spark, stopped, partial)
+    jobs.load_silver(spark, stopped)
+    jobs.refresh_warehouse(spark, stopped, src)
+    for layer, table in [("bronze", "crm_sales_details"), ("silver", "crm_sales_details"),
+                         ("silver", "crm_cust_info"), ("gold", "dim_customers"),
+                         ("gold", "dim_products"), ("gold", "fact_sales"),
+                         ("audit", jobs.QUALITY_REPORT)]:
+        a = stopped.read(layer, table).drop("dwh_create_date")
+        b = whole.read(layer, table).drop("dwh_create_date")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (layer, table)
+
+
+def test_csv_quarantine_keeps_bad_rows(spark):
+    folder = tempfile.mkdtemp(prefix="strata-csvq-")
+    # Made-up sales file with one line that has a text quantity.
+    with open(f"{folder}/sales.csv", "w") as fh:
+        fh.write("sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,"
+                 "sls_sales,sls_quantity,sls_price\n"
+                 "SO1,AB-1,7,20200101,20200108,20200113,10,1,10\n"
+                 "SO2,AB-1,7,20200101,20200108,20200113,10,one,10\n")
+    schema = jobs.EXTRACTS["crm_sales_details"]
+    df = jobs.read_extract_csv(spark, f"{folder}/sales.csv", schema, on_error="quarantine").cache()
+    rows = {r.sls_ord_num: r for r in df.collect()}
+    assert rows["SO1"]._corrupt_record is None and rows["SO1"].sls_quantity == 1
+    assert rows["SO2"]._corrupt_record.startswith("SO2,")
+    with pytest.raises(Exception):
+        jobs.read_extract_csv(spark, f"{folder}/sales.csv", schema).collect()
