@@ -207,6 +207,87 @@ def check_report(t: Layers, checks: dict | None = None) -> DataFrame:
     return counts.select("check_name", "result_rows", status.alias("status"))
 
 
+def _distinct_with_null(c: str):
+    """Distinct values of ``c``, NULL counted as one value when present."""
+    return (F.countDistinct(c) + F.when(F.count_if(F.col(c).isNull()) > 0, 1).otherwise(0))
+
+
+def _untrimmed_count(*cols: str):
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.coalesce(F.col(c) != F.trim(F.col(c)), F.lit(False))
+    return F.count_if(cond)
+
+
+def _as_rows(one_row: DataFrame) -> DataFrame:
+    """A one-row frame of named counts as (check_name, result_rows) rows."""
+    names = one_row.columns
+    return one_row.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("result_rows"))
+        for n in names])).alias("r")).select("r.*")
+
+
+def suite_report(t: Layers) -> DataFrame:
+    """The nineteen-check report, with each table scanned once.
+
+    Row-level checks and value profiles of one table are computed together in
+    a single aggregate (conditional counts and distinct counts), so a large
+    table is read once for all its checks; the key checks add one grouped
+    count each.  Gives the same counts as ``check_report`` over ``SUITE``.
+    """
+    s = t.silver
+    cust, prod, sales = s["crm_cust_info"], s["crm_prd_info"], s["crm_sales_details"]
+    demo, loc, cats = s["erp_cust_az12"], s["erp_loc_a101"], s["erp_px_cat_g1v2"]
+    sv, sq, sp = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    bad_measure = (sv.isNull() | sq.isNull() | sp.isNull() | (sv <= 0) | (sq <= 0) | (sp <= 0)
+                   | (sv.cast("bigint") != sq.cast("bigint") * sp.cast("bigint")))
+    due = F.col("sls_due_dt")
+    bad_due = F.coalesce((due <= 0) | (F.length(due.cast("string")) != 8)
+                         | (due > 20500101) | (due < 19000101), F.lit(False))
+    order = F.col("sls_order_dt")
+    late_order = F.coalesce(order > F.col("sls_ship_dt"), F.lit(False)) | \
+        F.coalesce(order > F.col("sls_due_dt"), F.lit(False))
+    bdate = F.col("bdate")
+    parts = [
+        cust.agg(_untrimmed_count("cst_key").alias("check_customer_key_untrimmed"),
+                 _distinct_with_null("cst_marital_status").alias("profile_marital_status")),
+        prod.agg(_untrimmed_count("prd_nm").alias("check_product_name_untrimmed"),
+                 F.count_if(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0))
+                 .alias("check_product_cost"),
+                 _distinct_with_null("prd_line").alias("profile_product_line"),
+                 F.count_if(F.coalesce(F.col("prd_start_dt") > F.col("prd_end_dt"), F.lit(False)))
+                 .alias("check_product_date_order")),
+        t.bronze["crm_sales_details"].agg(F.count_if(bad_due).alias("check_raw_due_dates")),
+        sales.agg(F.count_if(late_order).alias("check_sales_date_order"),
+                  F.countDistinct(F.when(bad_measure, F.struct(sv, sq, sp)))
+                  .alias("check_sales_measures")),
+        demo.agg(F.countDistinct(F.when((bdate < F.lit(OLDEST_BIRTHDATE))
+                                        | (bdate > F.lit(t.as_of.date())), bdate))
+                 .alias("check_birthdate_range"),
+                 _distinct_with_null("gen").alias("profile_erp_gender")),
+        loc.agg(_distinct_with_null("cntry").alias("profile_country")),
+        cats.agg(_untrimmed_count("cat", "subcat", "maintenance").alias("check_category_untrimmed"),
+                 _distinct_with_null("maintenance").alias("profile_maintenance")),
+        t.star.fact().agg(F.count_if(F.col("product_key").isNull() | F.col("customer_key").isNull())
+                          .alias("check_fact_orphans")),
+    ]
+    keyed = {
+        "check_silver_customer_ids": check_silver_customer_ids,
+        "check_silver_product_ids": check_silver_product_ids,
+        "check_customer_key_unique": check_customer_key_unique,
+        "check_product_key_unique": check_product_key_unique,
+    }
+    rows = None
+    for part in parts:
+        rows = _as_rows(part) if rows is None else rows.unionByName(_as_rows(part))
+    for name, check in keyed.items():
+        rows = rows.unionByName(check(t).agg(F.count(F.lit(1)).cast("bigint").alias("result_rows"))
+                                .select(F.lit(name).alias("check_name"), "result_rows"))
+    status = (F.when(F.col("check_name").startswith("profile_"), "inspect")
+              .when(F.col("result_rows") == 0, "pass").otherwise("fail"))
+    return rows.select("check_name", "result_rows", status.alias("status"))
+
+
 def run_check(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one named check over the extracts in ``data_dir``."""
     return {**SUITE, **EXTRA_CHECKS}[name](layers_from_extracts(spark, data_dir))

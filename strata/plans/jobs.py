@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.checks import SUITE, Layers, check_report
+from strata.plans.checks import Layers, suite_report
 from strata.plans.context import extracts, resolve_as_of
 from strata.plans.gold import Star, build_dim_customers, build_dim_products, build_fact_sales
 from strata.plans.silver import SILVER_BUILDERS
@@ -27,6 +27,8 @@ from strata.sources.schemas import EXTRACTS, LOAD_LOG
 from strata.sources.warehouse import Warehouse, warehouse_for
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# Longest text the bronze and silver tables declare.
+DECLARED_TEXT_LENGTH = 50
 QUALITY_REPORT = "quality_report"
 
 # Where each extract sits in a delivery folder of CSV files.
@@ -101,26 +103,47 @@ def csv_sources(spark: SparkSession, source_dir: str, files: dict[str, str] | No
 
 # Jobs.
 
+def enforce_text_length(df: DataFrame, limit: int | None = DECLARED_TEXT_LENGTH) -> DataFrame:
+    """Fail the write of any row whose text exceeds the declared length.
+
+    The check runs inside the write, on the executors; a violation aborts
+    the write, so the table keeps its previous version.  ``None`` disables it.
+    """
+    if limit is None:
+        return df
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.simpleString() == "string":
+            message = F.lit(f"{field.name} longer than {limit} characters")
+            c = F.when(F.length(c) > limit, F.raise_error(message).cast("string")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
 def load_bronze(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
-                on_failure: str = "report") -> DataFrame:
+                on_failure: str = "report",
+                max_text_length: int | None = DECLARED_TEXT_LENGTH) -> DataFrame:
     """Refresh the six bronze tables with their extracts' rows, unchanged:
     CRM customers, products and sales first, then ERP demographics,
-    locations and categories."""
+    locations and categories.  Text beyond the declared length fails the
+    table's load."""
     warehouse.setup()
-    steps = [(name, (lambda n=name: warehouse.refresh(sources[n], "bronze", n)))
-             for name in EXTRACTS]
+    steps = [(name, (lambda n=name: warehouse.refresh(
+        enforce_text_length(sources[n], max_text_length), "bronze", n))) for name in EXTRACTS]
     return run_steps(spark, "bronze", steps, on_failure)
 
 
 def load_silver(spark: SparkSession, warehouse: Warehouse, as_of: datetime | None = None,
-                on_failure: str = "report") -> DataFrame:
+                on_failure: str = "report",
+                max_text_length: int | None = DECLARED_TEXT_LENGTH) -> DataFrame:
     """Rebuild the six silver tables from bronze, stamped with one run time."""
     as_of = resolve_as_of(spark, as_of)
     warehouse.setup()
 
     def step(name: str) -> int:
         silver = SILVER_BUILDERS[name](warehouse.read("bronze", name), as_of)
-        return warehouse.refresh(silver, "silver", name)
+        return warehouse.refresh(enforce_text_length(silver, max_text_length), "silver", name)
     steps = [(name, (lambda n=name: step(n))) for name in SILVER_BUILDERS]
     return run_steps(spark, "silver", steps, on_failure)
 
@@ -165,7 +188,7 @@ def run_quality_suite(spark: SparkSession, warehouse: Warehouse,
     report to the audit layer and return it."""
     as_of = resolve_as_of(spark, as_of)
     warehouse.setup()
-    report = check_report(stored_layers(warehouse, as_of), SUITE)
+    report = suite_report(stored_layers(warehouse, as_of))
     warehouse.refresh(report, "audit", QUALITY_REPORT)
     return warehouse.read("audit", QUALITY_REPORT)
 

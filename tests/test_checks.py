@@ -39,3 +39,10 @@ def test_suite_statuses(spark, data_dir):
     for name in ("check_silver_customer_ids", "check_customer_key_unique",
                  "check_product_key_unique"):
         assert report[name].status == "pass", name
+
+
+def test_fused_suite_equals_per_check_report(spark, data_dir):
+    t = layers_for(spark, data_dir)
+    fused = sorted(tuple(r) for r in c.suite_report(t).collect())
+    plain = sorted(tuple(r) for r in c.check_report(t).collect())
+    assert fused == plain

@@ -139,3 +139,14 @@ def test_csv_quarantine_keeps_bad_rows(spark):
     assert rows["SO2"]._corrupt_record.startswith("SO2,")
     with pytest.raises(Exception):
         jobs.read_extract_csv(spark, f"{folder}/sales.csv", schema).collect()
+
+
+def test_text_longer_than_declared_fails_the_table(spark):
+    wh = fresh_warehouse(spark, "long")
+    src = extracts(spark, DATA)
+    jobs.load_bronze(spark, wh, src)
+    long = dict(src)
+    long["erp_loc_a101"] = src["erp_loc_a101"].withColumn("cntry", F.lit("x" * 51))
+    log = log_rows(jobs.load_bronze(spark, wh, long))
+    assert log["erp_loc_a101"].status == "failed" and log["erp_px_cat_g1v2"].status == "skipped"
+    assert wh.read("bronze", "erp_loc_a101").filter(F.length("cntry") > 50).count() == 0
