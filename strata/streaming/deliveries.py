@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.plans.deliveries import cleanse_sales, merge_customers
 from strata.sources.lines import CUSTOMER_FILES, SALES_FILES, bad_lines, classify_rows, good_rows
 from strata.sources.schemas import EXTRACT_LINES
-from strata.sources.warehouse import Warehouse
 
 
 def line_stream(spark: SparkSession, source_dir: str, pattern: str = "extract_lines*.parquet",
@@ -131,25 +130,56 @@ def read_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity")))
 
 
-# Customer upserts.
+# Customer upserts into a table bucketed by customer id.
+
+def customer_bucket(buckets: int):
+    """The bucket of a customer id: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col("cst_id")), F.lit(buckets)).cast("int")
+
+
+def write_bucketed_customers(customers: DataFrame, path: str, buckets: int = 64) -> None:
+    """Write a customer table (one row per id) as the starting state of the
+    upsert stream, partitioned into ``buckets`` by customer id."""
+    if "source_file" not in customers.columns:
+        customers = customers.select("*", F.lit(None).cast("string").alias("source_file"),
+                                     F.lit(None).cast("int").alias("source_line"))
+    (customers.withColumn("bucket", customer_bucket(buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
-def start_customer_upsert(lines: DataFrame, warehouse: Warehouse, checkpoint: str,
-                          available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Merge each batch of delivered customer records into
-    ``silver.crm_cust_info`` and republish it.
 
-    The merge keeps, per customer id, the record of the greatest
-    (file_name, line_no) seen so far, so the final table does not depend on
-    arrival order, and re-applying a batch changes nothing."""
+def read_bucketed_customers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("bucket")
+
+
+def start_customer_upsert(lines: DataFrame, path: str, checkpoint: str, buckets: int = 64,
+                          available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Merge each batch of delivered customer records into the bucketed
+    customer table at ``path``.
+
+    Per batch only the buckets holding the delivered ids are read, merged
+    (the record of the greatest file name and line number wins) and
+    rewritten with dynamic partition overwrite; other buckets are untouched,
+    so a batch costs in proportion to what it changes, not to the table.
+    Each bucket is replaced as a whole and each id lives in one bucket, so
+    readers always see whole customer records.  The merge is
+    order-independent and re-applying a batch changes nothing, which makes
+    replays after a failure safe."""
     rows = good_rows(classify_rows(lines.filter(F.col("file_name").startswith(
         CUSTOMER_FILES.prefix))), CUSTOMER_FILES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         run_time = datetime.now(timezone.utc).replace(tzinfo=None)
-        delivered = batch.persist()
-        merged = merge_customers(warehouse.read("silver", "crm_cust_info"), delivered, run_time)
-        warehouse.refresh(merged.drop("source"), "silver", "crm_cust_info")
-        delivered.unpersist()
+        delivered = batch.filter(F.col("cst_id").isNotNull()) \
+            .withColumn("bucket", customer_bucket(buckets))
+        touched = delivered.select("bucket").distinct()
+        current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+        merged = merge_customers(current.drop("bucket"), delivered.drop("bucket"), run_time)
+        merged = merged.drop("source").withColumn("bucket", customer_bucket(buckets))
+        # The merge reads the buckets it replaces: cut the lineage first.
+        fixed = merged.checkpoint(eager=True)
+        (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(path))
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -160,7 +190,7 @@ def start_customer_upsert(lines: DataFrame, warehouse: Warehouse, checkpoint: st
 # folder's delivered lines from the start, with a new checkpoint and output
 # folder, into the warehouse dedicated to that folder.
 
-def _fresh_run(spark: SparkSession, data_dir: str, name: str) -> tuple[Warehouse, str, str]:
+def _fresh_run(spark: SparkSession, data_dir: str, name: str):
     import uuid
 
     from strata.session import checkpoint_dir
@@ -192,11 +222,11 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.plans.context import extract, resolve_as_of
     from strata.plans.deliveries import CUSTOMER_COLUMNS
     from strata.plans.silver import build_silver_customers
-    wh, _, checkpoint = _fresh_run(spark, data_dir, "customer_upsert")
-    wh.refresh(build_silver_customers(extract(spark, data_dir, "crm_cust_info"),
-                                      resolve_as_of(spark)), "silver", "crm_cust_info")
-    start_customer_upsert(line_stream(spark, data_dir), wh, checkpoint)
-    table = wh.read("silver", "crm_cust_info")
+    _, out, checkpoint = _fresh_run(spark, data_dir, "customer_upsert")
+    write_bucketed_customers(build_silver_customers(extract(spark, data_dir, "crm_cust_info"),
+                                                    resolve_as_of(spark)), out)
+    start_customer_upsert(line_stream(spark, data_dir), out, checkpoint)
+    table = read_bucketed_customers(spark, out)
     return table.select(*CUSTOMER_COLUMNS,
                         F.when(F.col("source_file").isNotNull(), "delivery").otherwise("base")
                         .alias("source"))

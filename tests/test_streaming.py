@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import deliveries as dl
-from strata.sources.warehouse import Warehouse
 from strata.streaming import deliveries as st
 from tests.conftest import assert_same_rows
 
@@ -69,17 +68,18 @@ def test_customer_upsert_stream_equals_batch(spark, stream_data):
     chunks = split_lines(stream_data, seed=3)
     src = tempfile.mkdtemp(prefix="strata-src-")
     ck = tempfile.mkdtemp(prefix="strata-ck-")
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="strata-wh-"), prefix="cs_")
-    wh.setup()
-    wh.refresh(build_silver_customers(extract(spark, stream_data, "crm_cust_info"),
-                                      resolve_as_of(spark)), "silver", "crm_cust_info")
+    table_dir = tempfile.mkdtemp(prefix="strata-cust-") + "/customers"
+    st.write_bucketed_customers(build_silver_customers(extract(spark, stream_data, "crm_cust_info"),
+                                                       resolve_as_of(spark)), table_dir, buckets=8)
     # Later files first: the result must not depend on arrival order.
     write_chunks(src, list(reversed(chunks))[:3])
-    st.start_customer_upsert(st.line_stream(spark, src, max_files_per_trigger=1), wh, ck)
+    st.start_customer_upsert(st.line_stream(spark, src, max_files_per_trigger=1), table_dir, ck,
+                             buckets=8)
     write_chunks(src, list(reversed(chunks))[3:], start=3)
-    st.start_customer_upsert(st.line_stream(spark, src, max_files_per_trigger=1), wh, ck)
+    st.start_customer_upsert(st.line_stream(spark, src, max_files_per_trigger=1), table_dir, ck,
+                             buckets=8)
     from pyspark.sql import functions as F
-    table = wh.read("silver", "crm_cust_info")
+    table = st.read_bucketed_customers(spark, table_dir)
     result = table.select(*dl.CUSTOMER_COLUMNS,
                           F.when(F.col("source_file").isNotNull(), "delivery")
                           .otherwise("base").alias("source"))
