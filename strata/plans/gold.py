@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import first_known, fold_key
 from strata.operators.joins import left_lookup
 from strata.operators.keys import number_rows
+from strata.operators.shape import current_rows, project
 from strata.plans.context import extracts, resolve_as_of
 from strata.plans.silver import (
     AS_OF_SQL, SILVER_CATEGORIES_SQL, SILVER_CUSTOMERS_SQL, SILVER_DEMOGRAPHICS_SQL,
@@ -27,6 +28,11 @@ CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name",
                     "marital_status", "gender", "birthdate", "create_date"]
 PRODUCT_ORDER = ["start_date", "product_number", "product_id", "product_name", "category_id",
                  "category", "subcategory", "maintenance", "cost", "product_line"]
+# Source column -> business name of the product dimension, in output order.
+PRODUCT_NAMES = {"prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name",
+                 "cat_id": "category_id", "cat": "category", "subcat": "subcategory",
+                 "maintenance": "maintenance", "prd_cost": "cost", "prd_line": "product_line",
+                 "prd_start_dt": "start_date"}
 PRODUCT_COLUMNS = ["product_id", "product_number", "product_name", "category_id", "category",
                    "subcategory", "maintenance", "cost", "product_line", "start_date"]
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date",
@@ -78,21 +84,10 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension's rows, before numbering: current versions (no
     end date); unknown category ids give NULL category data."""
-    current = products.filter(F.col("prd_end_dt").isNull())
+    current = current_rows(products, "prd_end_dt")
     k = categories.select(fold_key("id").alias("_kk"), "cat", "subcat", "maintenance")
     joined = left_lookup(current, k, fold_key("cat_id") == F.col("_kk"))
-    rows = joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
-    return rows
+    return project(joined, PRODUCT_NAMES)
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,

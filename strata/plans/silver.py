@@ -24,6 +24,7 @@ from strata.functions.cleanse import (
 )
 from strata.operators.dedup import keep_one
 from strata.operators.history import close_validity_ranges
+from strata.operators.shape import require_key
 from strata.plans.context import extract, resolve_as_of
 
 CUSTOMER_ORDER = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
@@ -49,7 +50,7 @@ def build_silver_customers(crm_cust_info: DataFrame, as_of: datetime) -> DataFra
     """One clean row per customer id: the earliest record (undated first),
     names trimmed, marital status and gender decoded.  Rows without an id are
     dropped."""
-    keyed = crm_cust_info.filter(F.col("cst_id").isNotNull())
+    keyed = require_key(crm_cust_info, ["cst_id"])
     earliest = keep_one(keyed, ["cst_id"], CUSTOMER_ORDER, keep="first")
     return stamp(_standardise_customers(earliest), as_of)
 
@@ -57,7 +58,7 @@ def build_silver_customers(crm_cust_info: DataFrame, as_of: datetime) -> DataFra
 def build_customers_latest_record(crm_cust_info: DataFrame) -> DataFrame:
     """As the silver customers, but keeping each id's most recent record; an
     undated record is kept only when the id has no dated one."""
-    keyed = crm_cust_info.filter(F.col("cst_id").isNotNull())
+    keyed = require_key(crm_cust_info, ["cst_id"])
     return _standardise_customers(keep_one(keyed, ["cst_id"], CUSTOMER_ORDER, keep="last"))
 
 

@@ -139,12 +139,13 @@ def customer_bucket(buckets: int):
 
 def write_bucketed_customers(customers: DataFrame, path: str, buckets: int = 64) -> None:
     """Write a customer table (one row per id) as the starting state of the
-    upsert stream, partitioned into ``buckets`` by customer id."""
+    upsert stream, partitioned into ``buckets`` by customer id.  ``path`` must
+    not exist yet; nothing there is replaced."""
     if "source_file" not in customers.columns:
         customers = customers.select("*", F.lit(None).cast("string").alias("source_file"),
                                      F.lit(None).cast("int").alias("source_line"))
     (customers.withColumn("bucket", customer_bucket(buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
 
 
 def read_bucketed_customers(spark: SparkSession, path: str) -> DataFrame:
