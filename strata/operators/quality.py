@@ -110,13 +110,8 @@ def unmatched_keys(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     return left.join(right, left_key == right_key, "left_anti")
 
 
-def count_rows(df: DataFrame, name: str) -> Column:
-    """Helper for reports: the row count of a check result as a named column."""
-    return F.count(F.lit(1)).alias(name)
-
-
 __all__ = [
-    "bad_int_dates", "count_rows", "domain", "inconsistent_measures", "key_violations",
+    "bad_int_dates", "domain", "inconsistent_measures", "key_violations",
     "null_or_negative", "orphans", "out_of_order", "out_of_range", "unmatched_keys",
     "untrimmed",
 ]

@@ -21,9 +21,11 @@ from strata.plans.context import extract, resolve_as_of
 from strata.plans.silver import (
     SILVER_CUSTOMERS_SQL, build_silver_customers, build_silver_sales, silver_sales_sql,
 )
+from strata.sources.extracts import read_table
 from strata.sources.lines import (
     CUSTOMER_FILES, SALES_FILES, bad_lines, classify, file_audit, good_rows,
 )
+from strata.sources.schemas import EXTRACT_LINES
 from strata.sources.warehouse import Warehouse, warehouse_for
 
 INCREMENTAL_SALES = "crm_sales_details_incremental"
@@ -33,13 +35,8 @@ CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_m
                     "cst_gndr", "cst_create_date"]
 
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_lines(spark, data_dir)
-
-
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from strata.sources.extracts import read_table
-    from strata.sources.schemas import EXTRACT_LINES
+    """The delivered lines held in ``data_dir``."""
     return read_table(spark, data_dir, "extract_lines", EXTRACT_LINES)
 
 

@@ -242,5 +242,6 @@ def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(spark, warehouse_for(spark, data_dir), extracts(spark, data_dir))
 
 
-__all__ = ["CSV_FILES", "F", "LoadFailed", "csv_sources", "load_bronze", "load_silver",
-           "publish_gold", "refresh_warehouse", "run_quality_suite", "run_steps"]
+__all__ = ["CSV_FILES", "DECLARED_TEXT_LENGTH", "LoadFailed", "csv_sources", "enforce_text_length",
+           "load_bronze", "load_silver", "publish_gold", "read_extract_csv", "refresh_warehouse",
+           "run_quality_suite", "run_steps"]

@@ -56,10 +56,12 @@ def spread(df: DataFrame) -> DataFrame:
     Hash-partitioning on each row's position in the scan (stable for a file)
     then costs one shuffle, needs no sort, and buys full parallelism.  Scans
     that already have enough splits, as on a cluster reading many files, are
-    left alone.
+    left alone, and so are scans Spark plans as one split: those are below
+    its file open cost (4 MB by default) and not worth a shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    splits = df.rdd.getNumPartitions()
+    if 1 < splits < parallelism:
         return df.repartition(parallelism, F.monotonically_increasing_id())
     return df
 
