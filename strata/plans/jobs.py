@@ -152,7 +152,8 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "r
     """Rebuild both dimensions and the fact from current silver contents.
 
     The fact is built from the dimension versions just written, so its
-    surrogate keys always agree with the published dimensions."""
+    surrogate keys always agree with the published dimensions.  The gold
+    tables are also exposed as session views under their bare names."""
     warehouse.setup()
     s = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
 
@@ -169,8 +170,10 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "r
                                                   warehouse.read("gold", "dim_products"),
                                                   warehouse.read("gold", "dim_customers")),
                                  "gold", "fact_sales")
-    return run_steps(spark, "gold", [("dim_customers", customers), ("dim_products", products),
-                                     ("fact_sales", fact)], on_failure)
+    log = run_steps(spark, "gold", [("dim_customers", customers), ("dim_products", products),
+                                    ("fact_sales", fact)], on_failure)
+    warehouse.publish_views("gold", [t for t in GOLD_TABLES if warehouse.exists("gold", t)])
+    return log
 
 
 def stored_layers(warehouse: Warehouse, as_of: datetime) -> Layers:

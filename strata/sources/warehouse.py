@@ -90,6 +90,14 @@ class Warehouse:
             self.spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
         self.spark.catalog.refreshTable(name)
 
+    def publish_views(self, layer: str, tables: tuple[str, ...] | list[str]) -> None:
+        """Expose published tables of ``layer`` under their bare names as
+        session views, so SQL can say ``FROM fact_sales``.  The views read the
+        catalog tables, so they always show the current version."""
+        for table in tables:
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS "
+                           f"SELECT * FROM {self.name(layer, table)}")
+
     def refresh(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's contents with ``df``; return the rows written."""
         path, rows = self.write_version(df, layer, table)

@@ -150,3 +150,13 @@ def test_text_longer_than_declared_fails_the_table(spark):
     log = log_rows(jobs.load_bronze(spark, wh, long))
     assert log["erp_loc_a101"].status == "failed" and log["erp_px_cat_g1v2"].status == "skipped"
     assert wh.read("bronze", "erp_loc_a101").filter(F.length("cntry") > 50).count() == 0
+
+
+def test_gold_views_follow_published_tables(spark):
+    wh = fresh_warehouse(spark, "views")
+    jobs.refresh_warehouse(spark, wh, extracts(spark, DATA))
+    n = spark.sql("SELECT count(*) AS n FROM fact_sales").first().n
+    assert n == wh.read("gold", "fact_sales").count()
+    joined = spark.sql("SELECT count(*) AS n FROM fact_sales f "
+                       "JOIN dim_products p ON p.product_key = f.product_key").first().n
+    assert joined == wh.read("gold", "fact_sales").filter(F.col("product_key").isNotNull()).count()
