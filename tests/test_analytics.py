@@ -68,3 +68,26 @@ def test_pairs_on_made_up_baskets(spark):
     got = {(r.product_a, r.product_b): (r.orders, r.support)
            for r in a.build_frequent_product_pairs(sales, min_orders=2).collect()}
     assert got == {("x", "y"): (3, 0.75), ("x", "z"): (2, 0.5), ("y", "z"): (2, 0.5)}
+
+
+def test_pairs_of_split_baskets_match_brute_force(spark):
+    import itertools
+    import random
+
+    from strata.operators.baskets import frequent_pairs
+    rnd = random.Random(5)
+    # Made-up baskets: one huge basket, many small ones, repeated lines.
+    rows = [("big", f"p{i}") for i in range(40)] * 2
+    for b in range(60):
+        rows += [(f"o{b}", f"p{rnd.randrange(40)}") for _ in range(rnd.randrange(1, 6))]
+    df = spark.createDataFrame(rows, "b string, i string")
+    got = {(r.item_a, r.item_b): r.baskets
+           for r in frequent_pairs(df, "b", "i", min_baskets=2, cell_items=7).collect()}
+    baskets = {}
+    for b, i in rows:
+        baskets.setdefault(b, set()).add(i)
+    counts = {}
+    for items in baskets.values():
+        for a, c in itertools.combinations(sorted(items), 2):
+            counts[(a, c)] = counts.get((a, c), 0) + 1
+    assert got == {k: v for k, v in counts.items() if v >= 2}
