@@ -14,11 +14,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from strata.session import local_session
+
+# Python renders Spark timestamps in the process's zone; keep it UTC like the sessions.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from strata.session import local_session  # noqa: E402
-
 PROJECT_TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
                   "erp_loc_a101", "erp_px_cat_g1v2", "extract_lines"]
 
