@@ -160,9 +160,11 @@ class Star:
     def fact(self, product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = ()) -> DataFrame:
         """The sales fact, with dimension attributes carried along when named.
 
-        A stored fact is used as it is when no attributes are asked for."""
-        if self.fact_table is not None and not product_attrs and not customer_attrs:
-            return self.fact_table
+        A stored fact is looked up in the stored dimensions by surrogate key;
+        otherwise the fact is built from silver sales and the dimensions."""
+        if self.fact_table is not None:
+            return _with_attributes(self.fact_table, self.dim_products, self.dim_customers,
+                                    product_attrs, customer_attrs)
         return build_fact_sales(self.sales, self.dim_products, self.dim_customers,
                                 product_attrs, customer_attrs)
 
@@ -172,6 +174,8 @@ class Star:
 
         Same rows as ``fact``; reports that never look at a key use it to skip
         numbering the dimensions."""
+        if self.fact_table is not None:
+            return self.fact(product_attrs, customer_attrs).drop("product_key", "customer_key")
         s = self.silver
         products = self._dim_products if self._dim_products is not None else \
             product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
@@ -181,6 +185,29 @@ class Star:
                                 with_keys=False)
 
 
+def _with_attributes(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
+                     product_attrs: Sequence[str], customer_attrs: Sequence[str]) -> DataFrame:
+    """A stored fact with the named dimension columns, looked up by key."""
+    out = fact
+    if product_attrs:
+        p = dim_products.select(F.col("product_key").alias("_pk"),
+                                *[F.col(a).alias(f"p_{a}") for a in product_attrs])
+        out = left_lookup(out, p, F.col("product_key") == F.col("_pk")).drop("_pk")
+    if customer_attrs:
+        c = dim_customers.select(F.col("customer_key").alias("_ck"),
+                                 *[F.col(a).alias(f"c_{a}") for a in customer_attrs])
+        out = left_lookup(out, c, F.col("customer_key") == F.col("_ck")).drop("_ck")
+    return out
+
+
+def star_from_warehouse(warehouse) -> Star:
+    """The published silver and gold tables of a ``Warehouse`` as a star."""
+    from strata.plans.silver import SILVER_BUILDERS
+    silver = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
+    return Star(silver, warehouse.read("gold", "dim_customers"),
+                warehouse.read("gold", "dim_products"), warehouse.read("gold", "fact_sales"))
+
+
 def build_star(silver: dict[str, DataFrame]) -> Star:
     return Star(silver)
 
@@ -258,6 +285,6 @@ DIM_CUSTOMERS_SQL = f"WITH {STAR_CTES_SQL} SELECT * FROM dim_customers"
 DIM_PRODUCTS_SQL = f"WITH {STAR_CTES_SQL} SELECT * FROM dim_products"
 FACT_SALES_SQL = f"WITH {STAR_CTES_SQL} SELECT * FROM fact_sales"
 
-__all__ = ["AS_OF_SQL", "DIM_CUSTOMERS_SQL", "DIM_PRODUCTS_SQL", "FACT_SALES_SQL", "STAR_CTES_SQL",
+__all__ = ["star_from_warehouse", "AS_OF_SQL", "DIM_CUSTOMERS_SQL", "DIM_PRODUCTS_SQL", "FACT_SALES_SQL", "STAR_CTES_SQL",
            "Star", "build_dim_customers", "build_dim_products", "build_fact_sales", "build_star",
            "dim_customers", "dim_products", "fact_sales", "star_from_extracts"]

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from strata.plans.checks import Layers, suite_report
 from strata.plans.context import extracts, resolve_as_of
-from strata.plans.gold import Star, build_dim_customers, build_dim_products, build_fact_sales
+from strata.plans.gold import (
+    build_dim_customers, build_dim_products, build_fact_sales, star_from_warehouse,
+)
 from strata.plans.silver import SILVER_BUILDERS
 from strata.sources.extracts import read_extract_csv
 from strata.sources.schemas import EXTRACTS, LOAD_LOG
@@ -178,11 +180,8 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "r
 
 def stored_layers(warehouse: Warehouse, as_of: datetime) -> Layers:
     """The warehouse's published tables as check inputs."""
-    silver = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
-    star = Star(silver, warehouse.read("gold", "dim_customers"),
-                warehouse.read("gold", "dim_products"), warehouse.read("gold", "fact_sales"))
     bronze = {name: warehouse.read("bronze", name) for name in EXTRACTS}
-    return Layers(bronze, star, as_of)
+    return Layers(bronze, star_from_warehouse(warehouse), as_of)
 
 
 def run_quality_suite(spark: SparkSession, warehouse: Warehouse,

@@ -160,3 +160,16 @@ def test_gold_views_follow_published_tables(spark):
     joined = spark.sql("SELECT count(*) AS n FROM fact_sales f "
                        "JOIN dim_products p ON p.product_key = f.product_key").first().n
     assert joined == wh.read("gold", "fact_sales").filter(F.col("product_key").isNotNull()).count()
+
+
+def test_reports_over_the_stored_star(spark):
+    from strata.plans import reports
+    from strata.plans.gold import star_from_warehouse
+    wh = fresh_warehouse(spark, "stored")
+    jobs.refresh_warehouse(spark, wh, extracts(spark, DATA))
+    star = star_from_warehouse(wh)
+    for build, sql in [(reports.build_sales_by_category_year, reports.SALES_BY_CATEGORY_YEAR_SQL),
+                       (reports.build_sales_by_country, reports.SALES_BY_COUNTRY_SQL),
+                       (reports.build_report_products, reports.REPORT_PRODUCTS_SQL),
+                       (reports.build_shipping_performance, reports.SHIPPING_PERFORMANCE_SQL)]:
+        assert_same_rows(build(star), sql, DATA)
