@@ -55,9 +55,10 @@ def test_failure_stops_and_keeps_previous(spark):
     assert err.value.log.count() == 6
 
 
-def test_layers_match_sql(spark):
+@pytest.mark.parametrize("data", [DATA, sf_dir("odd")], ids=["sf0.001", "odd"])
+def test_layers_match_sql(spark, data):
     wh = fresh_warehouse(spark, "layers")
-    log = jobs.refresh_warehouse(spark, wh, extracts(spark, DATA))
+    log = jobs.refresh_warehouse(spark, wh, extracts(spark, data))
     rows = log.collect()
     assert len(rows) == 15 and all(r.status == "ok" for r in rows)
     for name, sql in [("crm_cust_info", silver.SILVER_CUSTOMERS_SQL),
@@ -66,11 +67,11 @@ def test_layers_match_sql(spark):
                       ("erp_cust_az12", silver.SILVER_DEMOGRAPHICS_SQL),
                       ("erp_loc_a101", silver.SILVER_LOCATIONS_SQL),
                       ("erp_px_cat_g1v2", silver.SILVER_CATEGORIES_SQL)]:
-        assert_same_rows(wh.read("silver", name), sql, DATA)
-    assert_same_rows(wh.read("gold", "dim_customers"), gold.DIM_CUSTOMERS_SQL, DATA)
-    assert_same_rows(wh.read("gold", "dim_products"), gold.DIM_PRODUCTS_SQL, DATA)
-    assert_same_rows(wh.read("gold", "fact_sales"), gold.FACT_SALES_SQL, DATA)
-    assert_same_rows(wh.read("audit", jobs.QUALITY_REPORT), checks.QUALITY_SUITE_SQL, DATA)
+        assert_same_rows(wh.read("silver", name), sql, data)
+    assert_same_rows(wh.read("gold", "dim_customers"), gold.DIM_CUSTOMERS_SQL, data)
+    assert_same_rows(wh.read("gold", "dim_products"), gold.DIM_PRODUCTS_SQL, data)
+    assert_same_rows(wh.read("gold", "fact_sales"), gold.FACT_SALES_SQL, data)
+    assert_same_rows(wh.read("audit", jobs.QUALITY_REPORT), checks.QUALITY_SUITE_SQL, data)
     counts = {(r.layer, r.table_name): r.row_count for r in rows}
     assert counts[("gold", "fact_sales")] == wh.read("gold", "fact_sales").count()
 
