@@ -187,3 +187,16 @@ def test_group_operators_match_windows_on_a_hot_group(spark):
     got_next = {(r.g, r.id): r.n
                 for r in next_in_group(df, F.col("g"), ["v", "id"], "id", "n").collect()}
     assert got_next == want_next
+
+
+def test_split_lookup_equals_left_join_with_a_hot_right_key(spark):
+    from strata.operators.joins import left_lookup
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "zz")], "id int, k string")
+    # One right key holds most rows; NULL keys never match.
+    right_rows = [("a", i) for i in range(500)] + [("b", 1), (None, 7), ("c", 2)]
+    right = spark.createDataFrame(right_rows, "rk string, v int")
+    cond = F.col("k") == F.col("rk")
+    plain = sorted(map(tuple, left.join(right, cond, "left").collect()), key=repr)
+    split = sorted(map(tuple, left_lookup(left, right, cond, split_hot_right=True).collect()),
+                   key=repr)
+    assert split == plain and len(split) == 503
