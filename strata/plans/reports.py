@@ -224,12 +224,6 @@ def build_product_yearly_performance(star: Star) -> DataFrame:
 
 # Query entry points over a folder of extracts.
 
-def _run(builder):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return builder(star_from_extracts(spark, data_dir))
-    return run
-
-
 def sales_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by product category and order year, from raw extracts through
     silver and gold: the warehouse's flagship report."""
