@@ -174,3 +174,23 @@ def test_reports_over_the_stored_star(spark):
                        (reports.build_report_products, reports.REPORT_PRODUCTS_SQL),
                        (reports.build_shipping_performance, reports.SHIPPING_PERFORMANCE_SQL)]:
         assert_same_rows(build(star), sql, DATA)
+
+
+def test_bronze_from_csv_files_matches_the_extracts(spark):
+    folder = tempfile.mkdtemp(prefix="strata-csvdrop-")
+    src = extracts(spark, DATA)
+    for name, df in src.items():
+        (df.write.option("header", "true").option("quote", "\u0000")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("nullValue", "").option("emptyValue", "").option("dateFormat", "yyyy-MM-dd")
+         .csv(f"{folder}/{jobs.CSV_FILES[name]}"))
+    wh = fresh_warehouse(spark, "csvdrop")
+    log = log_rows(jobs.load_bronze(spark, wh, jobs.csv_sources(spark, folder)))
+    assert all(r.status == "ok" for r in log.values())
+    for name, df in src.items():
+        # An empty field reads as NULL, so empty text compares as NULL.
+        expected = df.select([F.nullif(F.col(f.name), F.lit("")).alias(f.name)
+                              if f.dataType.simpleString() == "string" else F.col(f.name)
+                              for f in df.schema.fields])
+        stored = wh.read("bronze", name)
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
