@@ -215,14 +215,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     """
     checkpoint_dir(docs.sparkSession)
     rounds = max(1, window.bit_length() - 2)
-    texts = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("text"))
+    # With this filter both joins below read the same exchange: texts move once.
+    texts = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("text")).filter(
+        "row_id is not null")
     key_type = texts.schema["row_id"].dataType.simpleString()
     rows = f"row_id {key_type}, place int, key bigint"
     anchors = texts.mapInArrow(_anchor_rows(window, rounds), rows)
     shared = _places(anchors, shared=True).withColumnRenamed("places", "shared").checkpoint()
     windows = texts.join(shared, "row_id").mapInArrow(_candidate_rows(window, rounds), rows)
     single = _places(windows, shared=False).withColumnRenamed("places", "single")
-    marks = shared.join(single, "row_id", "left").checkpoint()
+    marks = shared.join(single, "row_id", "left")
     kept = texts.join(marks, "row_id", "left").mapInArrow(
         _kept_rows(window, rounds, with_text),
         f"row_id {key_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
