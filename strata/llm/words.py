@@ -16,6 +16,8 @@ import pyarrow as pa
 BLOCK_BYTES = 4 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# For tokens of letters and digits: every other ASCII character separates.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
@@ -42,11 +44,11 @@ class TextBlock:
         self._padded = padded
         self.data = padded[:len(data)]
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte starts and ends of all words, and each text's first word number."""
         size = len(self.data)
         inside = np.zeros(size + 2, dtype=bool)
-        np.logical_not(_SPACE[self.data], out=inside[1:-1])
+        np.logical_not(separators[self.data], out=inside[1:-1])
         begins = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
         # A word never spans two texts, even where no space lies between them.
@@ -62,7 +64,7 @@ class TextBlock:
         sizes = (stops - starts).astype(np.int64)
         loads = np.ndarray(shape=(len(self._padded) - 7,), dtype="<u8", buffer=self._padded,
                            strides=(1,))
-        out = mix(sizes.astype(np.uint64) + np.uint64(seed * 2 + 1) * np.uint64(_BASE))
+        out = mix(sizes.astype(np.uint64) + np.uint64((seed * 2 + 1) * _BASE % (1 << 64)))
         if not len(starts):
             return out
         live, at, left = slice(None), starts, sizes
