@@ -1,2 +1,71 @@
-"""Prepare a corpus for training, stage by stage."""
-STAGES = []
+"""Prepare a document corpus for training, stage by stage.
+
+Every stage takes the documents that the one before it kept.  ``run`` writes each
+stage's result as Parquet in the session's checkpoint folder and goes on from
+there, so that a lost executor never repeats earlier stages.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.llm.contamination import find_leaks
+from strata.llm.mixing import mix_sources, word_count
+from strata.llm.near_duplicates import near_duplicate_groups
+from strata.llm.sharding import assign_shards
+from strata.llm.toxicity import toxic_documents
+from strata.session import checkpoint_dir
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the classifier chain does not reject."""
+    verdicts = toxic_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return docs.join(verdicts.filter("rejected").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document, that of the smallest id, of every near-duplicate group."""
+    others = near_duplicate_groups(docs).filter("component_id != doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that contain no benchmark item."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them, rounded to whole documents."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    copies = mix_sources(sized).groupBy("doc_id").agg(
+        F.round(F.sum("taken") / F.first("size")).cast("int").alias("_copies")).filter("_copies > 0")
+    return docs.join(copies, "doc_id").withColumn(
+        "_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
+def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents with their shard and place in it."""
+    return assign_shards(docs)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("source mix", mix),
+    ("shards", shard),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the folder's ``documents`` and return the sharded corpus."""
+    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs
