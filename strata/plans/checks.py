@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold_key
 from strata.operators import quality as q
-from strata.plans.context import extracts, resolve_as_of
+from strata.plans.context import extracts, reporting_time
 from strata.plans.gold import FACT_COLUMNS, STAR_CTES_SQL, Star, build_star
 from strata.plans.silver import build_silver
 
@@ -37,7 +37,7 @@ class Layers:
 
 
 def layers_from_extracts(spark: SparkSession, data_dir: str) -> Layers:
-    as_of = resolve_as_of(spark)
+    as_of = reporting_time(spark)
     bronze = extracts(spark, data_dir)
     return Layers(bronze, build_star(build_silver(bronze, as_of)), as_of)
 

@@ -17,7 +17,7 @@ from strata.functions.cleanse import (
     decode_crm_gender, decode_marital_status, derive_price, int_to_date, repair_sales,
     strip_spaces,
 )
-from strata.plans.context import extract, resolve_as_of
+from strata.plans.context import extract, in_utc, reporting_time, resolve_as_of
 from strata.plans.silver import (
     SILVER_CUSTOMERS_SQL, build_silver_customers, build_silver_sales, silver_sales_sql,
 )
@@ -29,6 +29,8 @@ from strata.sources.schemas import EXTRACT_LINES
 from strata.sources.warehouse import Warehouse, warehouse_for
 
 INCREMENTAL_SALES = "crm_sales_details_incremental"
+QUARANTINE = "quarantined_lines"
+FILE_ROWS = 1_000_000
 SILVER_SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
                         "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
@@ -85,6 +87,15 @@ def cleanse_customers(rows: DataFrame) -> DataFrame:
         "cst_create_date")
 
 
+def keep_quarantined(warehouse: Warehouse, bad: DataFrame) -> DataFrame:
+    """Add bad lines to ``audit.quarantined_lines``, where each line of a file stands
+    once and earlier ones stay.  Returns the table."""
+    if warehouse.exists("audit", QUARANTINE):
+        bad = warehouse.read("audit", QUARANTINE).select(bad.columns).unionByName(bad)
+    warehouse.refresh(bad.dropDuplicates(["file_name", "line_no"]), "audit", QUARANTINE)
+    return warehouse.read("audit", QUARANTINE)
+
+
 # Incremental sales: each delivered file appended exactly once.
 
 def _existing_sources(spark: SparkSession, path: str) -> DataFrame | None:
@@ -108,7 +119,7 @@ def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataF
     ``audit.quarantined_lines``.  Returns the table.
     """
     as_of = resolve_as_of(spark, as_of)
-    run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
+    run_time = run_time or datetime.now(timezone.utc)
     warehouse.setup()
     path = f"{warehouse.root}/silver/{INCREMENTAL_SALES}"
     present = _existing_sources(spark, path)
@@ -120,14 +131,17 @@ def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataF
          .partitionBy("source_file").parquet(path))
         present = _existing_sources(spark, path)
     classified = classify(lines)
-    warehouse.refresh(bad_lines(classified), "audit", "quarantined_lines")
+    keep_quarantined(warehouse, bad_lines(classified))
     new_rows = good_rows(classified, SALES_FILES).join(
         present.filter(F.col("source_file").isNotNull()),
         F.col("file_name") == F.col("source_file"), "left_anti")
     appended = (cleanse_sales(new_rows)
                 .select(*SILVER_SALES_COLUMNS,
-                        F.lit(run_time).cast("timestamp").alias("dwh_create_date"),
-                        F.col("file_name").alias("source_file")))
+                        F.lit(in_utc(run_time)).alias("dwh_create_date"),
+                        F.col("file_name").alias("source_file"), F.col("line_no").alias("_line")))
+    # A file's rows go to as many tasks as it is long, not to every task.
+    spread = F.floor(F.col("_line") / FILE_ROWS)
+    appended = appended.repartition("source_file", spread).drop("_line")
     appended.write.mode("overwrite").options(**writer_opts).partitionBy("source_file").parquet(path)
     return read_incremental_sales(spark, warehouse)
 
@@ -160,7 +174,7 @@ def merge_customers(current: DataFrame, delivered: DataFrame, run_time: datetime
                        cur_file.alias("_file"), cur_line.alias("_line"),
                        F.lit(True).alias("_current"))
     d = (cleanse_customers(delivered.filter(F.col("cst_id").isNotNull()))
-         .select(*cols, F.lit(run_time).cast("timestamp").alias("dwh_create_date"),
+         .select(*cols, F.lit(in_utc(run_time)).alias("dwh_create_date"),
                  F.lit(1).alias("_rank"), F.col("file_name").alias("_file"),
                  F.col("line_no").alias("_line"), F.lit(False).alias("_current")))
     content = cols[1:]
@@ -187,29 +201,37 @@ def upsert_customers(spark: SparkSession, warehouse: Warehouse, lines: DataFrame
     The merged table is written as a new version and published atomically;
     bad lines go to ``audit.quarantined_lines``.  Returns the merged rows with
     their ``source``."""
-    run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
+    run_time = run_time or datetime.now(timezone.utc)
     classified = classify(lines)
-    warehouse.refresh(bad_lines(classified), "audit", "quarantined_lines")
+    keep_quarantined(warehouse, bad_lines(classified))
     merged = merge_customers(warehouse.read("silver", "crm_cust_info"),
                              good_rows(classified, CUSTOMER_FILES), run_time)
     warehouse.refresh(merged.drop("source"), "silver", "crm_cust_info")
-    return merged.select(*CUSTOMER_COLUMNS, "source")
+    return warehouse.read("silver", "crm_cust_info").select(
+        *CUSTOMER_COLUMNS, F.when(F.col("source_file").isNotNull(), "delivery").otherwise("base").alias("source"))
 
 
 # Query entry points over a folder of extracts.
 
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the bad delivered lines aside, with their reason, and return all that are."""
+    warehouse = warehouse_for(spark, data_dir)
+    warehouse.setup()
+    return keep_quarantined(warehouse, build_quarantine(extract_lines(spark, data_dir)))
+
+
 def ingest_sales_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the delivered sales files; bad lines are set aside."""
+    quarantine_bad_lines(spark, data_dir)
     return build_ingest_sales(extract_lines(spark, data_dir))
 
 
 def ingest_customer_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the delivered customer files; bad lines are set aside."""
+    quarantine_bad_lines(spark, data_dir)
     return build_ingest_customers(extract_lines(spark, data_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_quarantine(extract_lines(spark, data_dir))
-
-
 def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_file_audit(extract_lines(spark, data_dir))
 
@@ -222,12 +244,13 @@ def incremental_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver customers from the CRM extract, then merge the
-    delivered customer files into them."""
+    """Merge the delivered customer files into the silver customers, which are built
+    from the CRM extract only if there are none yet."""
     wh = warehouse_for(spark, data_dir)
     wh.setup()
-    base = build_silver_customers(extract(spark, data_dir, "crm_cust_info"), resolve_as_of(spark))
-    wh.refresh(base, "silver", "crm_cust_info")
+    if not wh.exists("silver", "crm_cust_info"):
+        base = build_silver_customers(extract(spark, data_dir, "crm_cust_info"), reporting_time(spark))
+        wh.refresh(base, "silver", "crm_cust_info")
     return upsert_customers(spark, wh, extract_lines(spark, data_dir))
 
 

@@ -18,11 +18,12 @@ from strata.functions.cleanse import first_known, fold_key
 from strata.operators.joins import left_lookup
 from strata.operators.keys import number_rows
 from strata.operators.shape import current_rows, project
-from strata.plans.context import extracts, resolve_as_of
+from strata.plans.context import extracts, reporting_time
 from strata.plans.silver import (
     AS_OF_SQL, SILVER_CATEGORIES_SQL, SILVER_CUSTOMERS_SQL, SILVER_DEMOGRAPHICS_SQL,
     SILVER_LOCATIONS_SQL, SILVER_PRODUCTS_SQL, SILVER_SALES_SQL, build_silver,
 )
+from strata.sources.warehouse import warehouse_for
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
                     "marital_status", "gender", "birthdate", "create_date"]
@@ -214,21 +215,39 @@ def build_star(silver: dict[str, DataFrame]) -> Star:
 
 def star_from_extracts(spark: SparkSession, data_dir: str) -> Star:
     """Silver and gold built in one plan from the extracts in ``data_dir``."""
-    return build_star(build_silver(extracts(spark, data_dir), resolve_as_of(spark)))
+    return build_star(build_silver(extracts(spark, data_dir), reporting_time(spark)))
 
 
 # Query entry points over a folder of extracts.
 
+def _published(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> DataFrame:
+    """Build gold tables from the extracts, publish them, and return the last as stored."""
+    warehouse, star = warehouse_for(spark, data_dir), star_from_extracts(spark, data_dir)
+    warehouse.setup()
+    written = []
+    for table in tables:
+        if table == "fact_sales":
+            stored = {name: spark.read.parquet(path) for name, path, _ in written}
+            rows = build_fact_sales(star.silver["crm_sales_details"], stored["dim_products"],
+                                    stored["dim_customers"])
+        else:
+            rows = getattr(star, table)
+        written.append((table, warehouse.write_version(rows, "gold", table)[0], rows))
+    for table, path, rows in written:
+        warehouse.publish("gold", table, path, rows)
+    return warehouse.read("gold", tables[-1])
+
+
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_extracts(spark, data_dir).dim_customers
+    return _published(spark, data_dir, ("dim_customers",))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_extracts(spark, data_dir).dim_products
+    return _published(spark, data_dir, ("dim_products",))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_extracts(spark, data_dir).fact()
+    return _published(spark, data_dir, ("dim_customers", "dim_products", "fact_sales"))
 
 
 # The same tables in plain SQL over the extracts.

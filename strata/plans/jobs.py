@@ -19,18 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.checks import Layers, suite_report
-from strata.plans.context import extracts, resolve_as_of
+from strata.plans.context import extracts, reporting_time, resolve_as_of
 from strata.plans.gold import (
     build_dim_customers, build_dim_products, build_fact_sales, star_from_warehouse,
 )
 from strata.plans.silver import SILVER_BUILDERS
-from strata.sources.extracts import read_extract_csv
+from strata.sources.extracts import CORRUPT_COLUMN, read_extract_csv
 from strata.sources.schemas import EXTRACTS, LOAD_LOG
 from strata.sources.warehouse import Warehouse, warehouse_for
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
-# Longest text the bronze and silver tables declare.
-DECLARED_TEXT_LENGTH = 50
 QUALITY_REPORT = "quality_report"
 
 # Where each extract sits in a delivery folder of CSV files.
@@ -105,47 +103,39 @@ def csv_sources(spark: SparkSession, source_dir: str, files: dict[str, str] | No
 
 # Jobs.
 
-def enforce_text_length(df: DataFrame, limit: int | None = DECLARED_TEXT_LENGTH) -> DataFrame:
-    """Fail the write of any row whose text exceeds the declared length.
-
-    The check runs inside the write, on the executors; a violation aborts
-    the write, so the table keeps its previous version.  ``None`` disables it.
-    """
-    if limit is None:
-        return df
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if field.dataType.simpleString() == "string":
-            message = F.lit(f"{field.name} longer than {limit} characters")
-            c = F.when(F.length(c) > limit, F.raise_error(message).cast("string")).otherwise(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
-
-
 def load_bronze(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
-                on_failure: str = "report",
-                max_text_length: int | None = DECLARED_TEXT_LENGTH) -> DataFrame:
+                on_failure: str = "report") -> DataFrame:
     """Refresh the six bronze tables with their extracts' rows, unchanged:
     CRM customers, products and sales first, then ERP demographics,
-    locations and categories.  Text beyond the declared length fails the
-    table's load."""
+    locations and categories.
+
+    Rows that a quarantining reader could not parse go to ``audit.rejected_<table>``
+    with their raw text; only whole rows enter bronze."""
     warehouse.setup()
-    steps = [(name, (lambda n=name: warehouse.refresh(
-        enforce_text_length(sources[n], max_text_length), "bronze", n))) for name in EXTRACTS]
+
+    def step(name: str) -> int:
+        rows = sources[name]
+        if CORRUPT_COLUMN in rows.columns:
+            broken = F.col(CORRUPT_COLUMN).isNotNull()
+            warehouse.refresh(rows.filter(broken).select(
+                F.col(CORRUPT_COLUMN).alias("line"), F.lit("malformed").alias("reason"),
+                F.struct(*[c for c in rows.columns if c != CORRUPT_COLUMN]).alias("parsed")),
+                "audit", f"rejected_{name}")
+            rows = rows.filter(~broken).drop(CORRUPT_COLUMN)
+        return warehouse.refresh(rows, "bronze", name)
+    steps = [(name, (lambda n=name: step(n))) for name in EXTRACTS]
     return run_steps(spark, "bronze", steps, on_failure)
 
 
 def load_silver(spark: SparkSession, warehouse: Warehouse, as_of: datetime | None = None,
-                on_failure: str = "report",
-                max_text_length: int | None = DECLARED_TEXT_LENGTH) -> DataFrame:
+                on_failure: str = "report") -> DataFrame:
     """Rebuild the six silver tables from bronze, stamped with one run time."""
     as_of = resolve_as_of(spark, as_of)
     warehouse.setup()
 
     def step(name: str) -> int:
         silver = SILVER_BUILDERS[name](warehouse.read("bronze", name), as_of)
-        return warehouse.refresh(enforce_text_length(silver, max_text_length), "silver", name)
+        return warehouse.refresh(silver, "silver", name)
     steps = [(name, (lambda n=name: step(n))) for name in SILVER_BUILDERS]
     return run_steps(spark, "silver", steps, on_failure)
 
@@ -153,27 +143,32 @@ def load_silver(spark: SparkSession, warehouse: Warehouse, as_of: datetime | Non
 def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "report") -> DataFrame:
     """Rebuild both dimensions and the fact from current silver contents.
 
-    The fact is built from the dimension versions just written, so its
-    surrogate keys always agree with the published dimensions.  The gold
+    The fact is built from the dimension versions just written.  All versions are
+    written before the first is published, so readers never join a new dimension
+    with an old fact; if one fails, those written before it are published.  The gold
     tables are also exposed as session views under their bare names."""
     warehouse.setup()
     s = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
 
-    def customers() -> int:
-        return warehouse.refresh(build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"],
-                                                     s["erp_loc_a101"]), "gold", "dim_customers")
-
-    def products() -> int:
-        return warehouse.refresh(build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-                                 "gold", "dim_products")
-
-    def fact() -> int:
-        return warehouse.refresh(build_fact_sales(s["crm_sales_details"],
-                                                  warehouse.read("gold", "dim_products"),
-                                                  warehouse.read("gold", "dim_customers")),
-                                 "gold", "fact_sales")
-    log = run_steps(spark, "gold", [("dim_customers", customers), ("dim_products", products),
-                                    ("fact_sales", fact)], on_failure)
+    written: dict[str, tuple[str, DataFrame]] = {}
+
+    def write(table: str, rows: DataFrame) -> int:
+        path, count = warehouse.write_version(rows, "gold", table)
+        written[table] = path, spark.read.schema(rows.schema).parquet(path)
+        return count
+
+    steps = [
+        ("dim_customers", lambda: write("dim_customers", build_dim_customers(
+            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))),
+        ("dim_products", lambda: write("dim_products", build_dim_products(
+            s["crm_prd_info"], s["erp_px_cat_g1v2"]))),
+        ("fact_sales", lambda: write("fact_sales", build_fact_sales(
+            s["crm_sales_details"], written["dim_products"][1], written["dim_customers"][1])))]
+    try:
+        log = run_steps(spark, "gold", steps, on_failure)
+    finally:
+        for table, (path, rows) in written.items():
+            warehouse.publish("gold", table, path, rows)
     warehouse.publish_views("gold", [t for t in GOLD_TABLES if warehouse.exists("gold", t)])
     return log
 
@@ -224,26 +219,27 @@ def load_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     load_bronze(spark, wh, extracts(spark, data_dir), on_failure="raise")
-    return load_silver(spark, wh)
+    return load_silver(spark, wh, reporting_time(spark))
 
 
 def publish_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     load_bronze(spark, wh, extracts(spark, data_dir), on_failure="raise")
-    load_silver(spark, wh, on_failure="raise")
+    load_silver(spark, wh, reporting_time(spark), on_failure="raise")
     return publish_gold(spark, wh)
 
 
 def quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
-    refresh_warehouse(spark, wh, extracts(spark, data_dir))
+    refresh_warehouse(spark, wh, extracts(spark, data_dir), reporting_time(spark))
     return wh.read("audit", QUALITY_REPORT)
 
 
 def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_warehouse(spark, warehouse_for(spark, data_dir), extracts(spark, data_dir))
+    return refresh_warehouse(spark, warehouse_for(spark, data_dir), extracts(spark, data_dir),
+                             reporting_time(spark))
 
 
-__all__ = ["CSV_FILES", "DECLARED_TEXT_LENGTH", "LoadFailed", "csv_sources", "enforce_text_length",
+__all__ = ["CSV_FILES", "LoadFailed", "csv_sources", 
            "load_bronze", "load_silver", "publish_gold", "read_extract_csv", "refresh_warehouse",
            "run_quality_suite", "run_steps"]

@@ -12,6 +12,7 @@ tables; the test suite runs them on DuckDB and compares.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from strata.functions.cleanse import (
 from strata.operators.dedup import keep_one
 from strata.operators.history import close_validity_ranges
 from strata.operators.shape import require_key
-from strata.plans.context import extract, resolve_as_of
+from strata.plans.context import extract, in_utc, reporting_time
+from strata.sources.warehouse import warehouse_for
 
 CUSTOMER_ORDER = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
                   "cst_marital_status", "cst_gndr"]
@@ -33,7 +35,7 @@ CUSTOMER_ORDER = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
 
 def stamp(df: DataFrame, as_of: datetime) -> DataFrame:
     """Add the load time ``dwh_create_date`` as the last column."""
-    return df.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp"))
+    return df.withColumn("dwh_create_date", F.lit(in_utc(as_of)))
 
 
 def _standardise_customers(df: DataFrame) -> DataFrame:
@@ -125,15 +127,43 @@ SILVER_BUILDERS = {
 }
 
 
-def build_silver(bronze: dict[str, DataFrame], as_of: datetime) -> dict[str, DataFrame]:
+class OnFirstUse(Mapping):
+    """Tables by name, each built when it is first asked for."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders, self._built = builders, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def build_silver(bronze: Mapping[str, DataFrame], as_of: datetime) -> Mapping[str, DataFrame]:
     """All six silver tables from the six bronze tables."""
-    return {name: build(bronze[name], as_of) for name, build in SILVER_BUILDERS.items()}
+    return OnFirstUse({name: (lambda n=name: SILVER_BUILDERS[n](bronze[n], as_of))
+                       for name in SILVER_BUILDERS})
+
+
+# Query entry points over a folder of extracts.  Each refreshes its table in the
+# folder's warehouse and returns the stored rows.
 
+def _refreshed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse = warehouse_for(spark, data_dir)
+    warehouse.setup()
+    rows = SILVER_BUILDERS[name](extract(spark, data_dir, name), reporting_time(spark))
+    warehouse.refresh(rows, "silver", name)
+    return warehouse.read("silver", name)
 
-# Query entry points over a folder of extracts.
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver_customers(extract(spark, data_dir, "crm_cust_info"), resolve_as_of(spark))
+    return _refreshed(spark, data_dir, "crm_cust_info")
 
 
 def customers_latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,25 +171,23 @@ def customers_latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver_products(extract(spark, data_dir, "crm_prd_info"), resolve_as_of(spark))
+    return _refreshed(spark, data_dir, "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver_sales(extract(spark, data_dir, "crm_sales_details"), resolve_as_of(spark))
+    return _refreshed(spark, data_dir, "crm_sales_details")
 
 
 def silver_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver_demographics(extract(spark, data_dir, "erp_cust_az12"),
-                                     resolve_as_of(spark))
+    return _refreshed(spark, data_dir, "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver_locations(extract(spark, data_dir, "erp_loc_a101"), resolve_as_of(spark))
+    return _refreshed(spark, data_dir, "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver_categories(extract(spark, data_dir, "erp_px_cat_g1v2"),
-                                   resolve_as_of(spark))
+    return _refreshed(spark, data_dir, "erp_px_cat_g1v2")
 
 
 # The same tables in plain SQL over the extracts, run at 2026-01-15 00:00:00.

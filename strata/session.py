@@ -35,8 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, registering it if needed.
 
     The folder comes from the running context or from ``spark.checkpoint.dir``.
-    When neither names one, a ``_checkpoints`` folder under the session's
-    warehouse directory (shared storage on a cluster) is used.
+    When neither names one, a local session uses a folder under its warehouse
+    directory; on a cluster that folder might not be shared, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -48,31 +48,12 @@ def read_extract_csv(spark: SparkSession, path: str, schema: StructType,
     raise ValueError(f"unknown on_error: {on_error}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer splits.
-
-    A Parquet file is split by row groups, so a large file written as one row
-    group is read by one task and everything downstream of it runs serially.
-    Hash-partitioning on each row's position in the scan (stable for a file)
-    then costs one shuffle, needs no sort, and buys full parallelism.  Scans
-    that already have enough splits, as on a cluster reading many files, are
-    left alone, and so are scans Spark plans as one split: those are below
-    its file open cost (4 MB by default) and not worth a shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if 1 < splits < parallelism:
-        return df.repartition(parallelism, F.monotonically_increasing_id())
-    return df
-
-
 def read_extract_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet extract with its declared schema, spread over the
-    available cores.
+    """Read a Parquet extract with its declared schema.
 
     Parquet columns carry names, so they bind by name; giving the schema up
     front also spares Spark a job to infer it from the file footers."""
-    return spread(spark.read.schema(schema).parquet(path))
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold", "audit")
+STAGED = "__staged"
 
 
 class Warehouse:
@@ -47,6 +48,10 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{self.root}/{layer}'")
+            for table in self.spark.catalog.listTables(self.database(layer)):
+                name = table.name.removesuffix(STAGED)
+                if name != table.name and not self.exists(layer, name):
+                    self.spark.sql(f"ALTER TABLE {self.name(layer, table.name)} RENAME TO {self.name(layer, name)}")
 
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
@@ -86,8 +91,12 @@ class Warehouse:
         if self.exists(layer, table) and _same_columns(self.read(layer, table), df):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         else:
+            # Stored under a second name first: ``setup`` finishes a swap that was cut short.
+            staged = f"{name}{STAGED}"
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+            self.spark.catalog.createTable(staged, path=path, source="parquet", schema=df.schema)
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
         self.spark.catalog.refreshTable(name)
 
     def publish_views(self, layer: str, tables: tuple[str, ...] | list[str]) -> None:

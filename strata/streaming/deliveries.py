@@ -8,9 +8,9 @@ batch id, overwritten on replay, so a batch re-run after a failure replaces
 its own output instead of adding to it: together with the checkpoint this
 makes every result exactly-once.
 
-Readers get results that do not depend on arrival order: the sales stream
-deduplicates (file_name, line_no) in its state store; daily totals are
-merged from per-batch partial aggregates; customer upserts pick the record
+Readers get results that do not depend on arrival order: a line that came more
+than once, in the same batch or later, is read once, so the streams keep no state
+that grows with what was delivered; customer upserts pick the record
 of the greatest (file_name, line_no), which is order-independent.
 """
 
@@ -27,16 +27,18 @@ from strata.plans.deliveries import cleanse_sales, merge_customers
 from strata.sources.lines import CUSTOMER_FILES, SALES_FILES, bad_lines, classify_rows, good_rows
 from strata.session import checkpoint_dir
 from strata.sources.schemas import EXTRACT_LINES
+from strata.sources.extracts import table_path
+from strata.sources.warehouse import warehouse_for
 
 
-def line_stream(spark: SparkSession, source_dir: str, pattern: str = "extract_lines*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered lines as a stream of the Parquet files in ``source_dir``
-    whose names match ``pattern``."""
-    reader = spark.readStream.schema(EXTRACT_LINES).option("pathGlobFilter", pattern)
+def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered lines as a stream of Parquet files: one file, or all in a folder."""
+    reader = spark.readStream.schema(EXTRACT_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # Spark takes a plain path for a folder; as a pattern it may also name one file.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _batch_path(base: str, batch_id: int) -> str:
@@ -64,8 +66,7 @@ def start_sales_ingest(lines: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Parse delivered sales lines as they arrive; good rows go to
     ``out_dir/rows``, bad lines to ``out_dir/quarantine``."""
-    unique = lines.dropDuplicates(["file_name", "line_no"])
-    classified = classify_rows(unique.filter(F.col("file_name").startswith(SALES_FILES.prefix)))
+    classified = classify_rows(lines.filter(F.col("file_name").startswith(SALES_FILES.prefix)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -88,28 +89,25 @@ QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string"
 
 def read_sales_ingest(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(good rows, quarantined lines) written so far by the sales ingest."""
-    return (_read_batches(spark, f"{out_dir}/rows", SALES_ROWS_SCHEMA),
-            _read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA))
+    line = ["file_name", "line_no"]
+    return (_read_batches(spark, f"{out_dir}/rows", SALES_ROWS_SCHEMA).dropDuplicates(line),
+            _read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).dropDuplicates(line))
 
 
 # Daily sales totals, late lines included.
 
 def start_daily_sales(lines: DataFrame, out_dir: str, checkpoint: str,
                       available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Maintain per-day, per-order partial totals of cleansed sales lines.
+    """Keep the cleansed measures of delivered sales lines for the daily totals.
 
-    No watermark: a line arriving late still lands in its day.  Each batch
-    appends its partial aggregates; ``read_daily_sales`` merges them."""
-    unique = lines.dropDuplicates(["file_name", "line_no"])
-    rows = good_rows(classify_rows(unique.filter(F.col("file_name").startswith(SALES_FILES.prefix))),
+    No watermark: a line arriving late still lands in its day."""
+    rows = good_rows(classify_rows(lines.filter(F.col("file_name").startswith(SALES_FILES.prefix))),
                      SALES_FILES)
-    clean = cleanse_sales(rows)
+    clean = cleanse_sales(rows).select("file_name", "line_no", "sls_order_dt", "sls_ord_num", "sls_sales",
+                                       "sls_quantity")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num")
-         .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"),
-              F.sum("sls_quantity").alias("quantity"))
-         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/partials", batch_id)))
+        batch.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/lines", batch_id))
 
     writer = clean.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -117,18 +115,14 @@ def start_daily_sales(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Daily totals merged from all partial aggregates written so far."""
-    partials = _read_batches(spark, f"{out_dir}/partials",
-                             "order_date date, sls_ord_num string, lines bigint, sales bigint, "
-                             "quantity bigint")
-    per_order = (partials.groupBy("order_date", "sls_ord_num")
-                 .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"),
-                      F.sum("quantity").alias("quantity")))
-    return (per_order.groupBy("order_date")
-            .agg(F.sum("lines").cast("bigint").alias("lines"),
+    """Daily totals of all lines received so far, each counted once."""
+    lines = _read_batches(spark, f"{out_dir}/lines", "file_name string, line_no int, sls_order_dt date, "
+                          "sls_ord_num string, sls_sales int, sls_quantity int")
+    return (lines.dropDuplicates(["file_name", "line_no"]).groupBy(F.col("sls_order_dt").alias("order_date"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
                  F.countDistinct("sls_ord_num").cast("bigint").alias("orders"),
-                 F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("total_sales"),
-                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity")))
+                 F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("total_sales"),
+                 F.coalesce(F.sum("sls_quantity"), F.lit(0)).cast("bigint").alias("total_quantity")))
 
 
 # Customer upserts into a table bucketed by customer id.
@@ -171,17 +165,18 @@ def start_customer_upsert(lines: DataFrame, path: str, checkpoint: str, buckets:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        run_time = datetime.now(timezone.utc).replace(tzinfo=None)
+        run_time = datetime.now(timezone.utc)
         delivered = batch.filter(F.col("cst_id").isNotNull()) \
             .withColumn("bucket", customer_bucket(buckets))
-        touched = delivered.select("bucket").distinct()
-        current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+        # At most ``buckets`` numbers; as literals they keep other buckets unread.
+        touched = [row.bucket for row in delivered.select("bucket").distinct().collect()]
+        current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
         merged = merge_customers(current.drop("bucket"), delivered.drop("bucket"), run_time)
         merged = merged.drop("source").withColumn("bucket", customer_bucket(buckets))
         # The merge reads the buckets it replaces: cut the lineage first.
         checkpoint_dir(spark)
         fixed = merged.checkpoint(eager=True)
-        (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fixed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path))
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -189,45 +184,42 @@ def start_customer_upsert(lines: DataFrame, path: str, checkpoint: str, buckets:
     return _run(writer.start(), wait)
 
 
-# Query entry points over a folder of extracts.  Each call streams the
-# folder's delivered lines from the start, with a new checkpoint and output
-# folder, into the warehouse dedicated to that folder.
+# Query entry points over a folder of extracts.  Progress and output stay in the
+# folder's warehouse, so a later call takes up only the lines that are new.
 
-def _fresh_run(spark: SparkSession, data_dir: str, name: str):
-    import uuid
-
-    from strata.sources.warehouse import data_tag, warehouse_for
-    wh = warehouse_for(spark, data_dir)
-    wh.setup()
-    run = uuid.uuid4().hex[:12]
-    checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/strata_streams/{data_tag(data_dir)}/{name}/{run}"
-    return wh, f"{wh.root}/streams/{name}/{run}", checkpoint
+def _stream_folders(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Where the stream keeps its output and its progress."""
+    warehouse = warehouse_for(spark, data_dir)
+    return f"{warehouse.root}/streams/{name}/output", f"{warehouse.root}/streams/{name}/progress"
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the good sales lines, ingested as a stream."""
-    _, out, checkpoint = _fresh_run(spark, data_dir, "sales_ingest")
-    start_sales_ingest(line_stream(spark, data_dir), out, checkpoint)
+    out, checkpoint = _stream_folders(spark, data_dir, "sales_ingest")
+    start_sales_ingest(line_stream(spark, table_path(data_dir, "extract_lines")), out, checkpoint)
     return read_sales_ingest(spark, out)[0]
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the delivered sales lines, maintained as a stream."""
-    _, out, checkpoint = _fresh_run(spark, data_dir, "daily_sales")
-    start_daily_sales(line_stream(spark, data_dir), out, checkpoint)
+    out, checkpoint = _stream_folders(spark, data_dir, "daily_sales")
+    start_daily_sales(line_stream(spark, table_path(data_dir, "extract_lines")), out, checkpoint)
     return read_daily_sales(spark, out)
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers after streaming the delivered customer files
     into them, starting from the CRM extract."""
-    from strata.plans.context import extract, resolve_as_of
+    from strata.plans.context import extract, reporting_time
     from strata.plans.deliveries import CUSTOMER_COLUMNS
     from strata.plans.silver import build_silver_customers
-    _, out, checkpoint = _fresh_run(spark, data_dir, "customer_upsert")
-    write_bucketed_customers(build_silver_customers(extract(spark, data_dir, "crm_cust_info"),
-                                                    resolve_as_of(spark)), out)
-    start_customer_upsert(line_stream(spark, data_dir), out, checkpoint)
+    out, checkpoint = _stream_folders(spark, data_dir, "customer_upsert")
+    try:
+        read_bucketed_customers(spark, out)
+    except AnalysisException:
+        write_bucketed_customers(build_silver_customers(extract(spark, data_dir, "crm_cust_info"),
+                                                        reporting_time(spark)), out)
+    start_customer_upsert(line_stream(spark, table_path(data_dir, "extract_lines")), out, checkpoint)
     table = read_bucketed_customers(spark, out)
     return table.select(*CUSTOMER_COLUMNS,
                         F.when(F.col("source_file").isNotNull(), "delivery").otherwise("base")

@@ -34,6 +34,8 @@ def spark():
     session = local_session("strata-tests", cores="4", shuffle_partitions=8, extra={
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "strata.asOf": "2026-01-15",
     })
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")

@@ -94,14 +94,14 @@ def test_csv_extracts_bind_by_position(spark):
     os.makedirs(f"{folder}/source_erp")
     # Made-up category file: upper-case header, an outer space kept, a CRLF end.
     with open(f"{folder}/source_erp/PX_CAT_G1V2.csv", "w", newline="") as fh:
-        fh.write("ID,CAT,SUBCAT,MAINTENANCE\r\nAC_BR,Accessories,Bike Racks,Yes\r\n"
-                 "AC_BS,Accessories, Bottles,No\r\nCO_PD,Components,,No")
+        fh.write("ID,CAT,SUBCAT,MAINTENANCE\r\nQA_ZX,Lanterns,Paper,Yes\r\n"
+                 "QA_ZY,Lanterns, Tin,No\r\nQB_WV,Kites,,No")
     df = jobs.read_extract_csv(spark, f"{folder}/source_erp/PX_CAT_G1V2.csv",
                                jobs.EXTRACTS["erp_px_cat_g1v2"])
     rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [("AC_BR", "Accessories", "Bike Racks", "Yes"),
-                    ("AC_BS", "Accessories", " Bottles", "No"),
-                    ("CO_PD", "Components", None, "No")]
+    assert rows == [("QA_ZX", "Lanterns", "Paper", "Yes"),
+                    ("QA_ZY", "Lanterns", " Tin", "No"),
+                    ("QB_WV", "Kites", None, "No")]
 
 
 def test_restart_after_stop_converges(spark):
@@ -194,3 +194,37 @@ def test_bronze_from_csv_files_matches_the_extracts(spark):
                               for f in df.schema.fields])
         stored = wh.read("bronze", name)
         assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_run_without_a_time_uses_the_current_time(spark):
+    from datetime import datetime, timezone
+    from strata.plans.context import AS_OF_OPTION, resolve_as_of
+    given = spark.conf.get(AS_OF_OPTION)
+    spark.conf.unset(AS_OF_OPTION)
+    try:
+        assert abs((resolve_as_of(spark) - datetime.now(timezone.utc)).total_seconds()) < 60
+    finally:
+        spark.conf.set(AS_OF_OPTION, given)
+
+
+def test_stamp_does_not_depend_on_the_drivers_time_zone(spark, monkeypatch):
+    import time
+    from datetime import datetime
+    from strata.plans.silver import stamp
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        stamped = stamp(spark.range(1), datetime(2026, 1, 15)).selectExpr("cast(dwh_create_date as string)")
+        assert stamped.first()[0] == "2026-01-15 00:00:00"
+    finally:
+        monkeypatch.setenv("TZ", "UTC")
+        time.tzset()
+
+
+def test_long_texts_load(spark):
+    src = extracts(spark, DATA)
+    row = src["crm_cust_info"].limit(1).withColumn("cst_lastname", F.lit("x" * 60))
+    wh = fresh_warehouse(spark, "long")
+    log = jobs.load_bronze(spark, wh, src | {"crm_cust_info": row})
+    assert {r.status for r in log.collect()} == {"ok"}
+    assert wh.read("bronze", "crm_cust_info").first().cst_lastname == "x" * 60

@@ -92,3 +92,20 @@ def test_stream_queries_match_batch(spark):
     assert_same_rows(st.stream_sales_ingest(spark, data), dl.INGEST_SALES_EXTRACTS_SQL, data)
     assert_same_rows(st.stream_daily_sales(spark, data), dl.STREAM_DAILY_SALES_SQL, data)
     assert_same_rows(st.stream_customer_upsert(spark, data), dl.CUSTOMER_UPSERT_SQL, data)
+
+
+def test_stream_query_takes_up_new_lines_only(spark):
+    import shutil
+    from tests.conftest import sf_dir
+    table = pq.read_table(f"{sf_dir('sf0.001')}/extract_lines.parquet")
+    data = tempfile.mkdtemp(prefix="strata-folder-")
+    folder = f"{data}/extract_lines.parquet"
+    os.makedirs(folder)
+    pq.write_table(table.slice(0, 60), f"{folder}/part-0.parquet")
+    first = st.stream_sales_ingest(spark, data).count()
+    pq.write_table(table.slice(60), f"{folder}/part-1.parquet")
+    assert_same_rows(st.stream_sales_ingest(spark, data), dl.INGEST_SALES_EXTRACTS_SQL, sf_dir("sf0.001"))
+    out, _ = st._stream_folders(spark, data, "sales_ingest")
+    assert len([d for d in os.listdir(f"{out.removeprefix('file:')}/rows") if d.startswith("batch_id=")]) == 2
+    assert first < st.stream_sales_ingest(spark, data).count()
+    shutil.rmtree(data)
