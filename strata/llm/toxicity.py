@@ -99,7 +99,7 @@ def fit_link(rows: np.ndarray, places: np.ndarray, vocabulary: np.ndarray, earli
     chosen = chosen[score[chosen] > 2]
     if rate in (0.0, 1e-4) or not n:
         return Link(vocabulary[:0], np.zeros(0), np.zeros(earlier.shape[1]), -10.0)
-    number = np.full(len(vocabulary), -1)
+    number = np.full(len(vocabulary), -1, dtype=np.int32)
     number[chosen] = np.arange(len(chosen))
     inside = number[places] >= 0
     rows, places = rows[inside], number[places[inside]]
@@ -147,8 +147,8 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "te
                                                  "labels string, places binary").toArrow()
     examples = examples.sort_by([("labels", "ascending"), ("places", "ascending")])
     held = [np.frombuffer(p.as_buffer(), np.int32) for p in examples["places"]]
-    rows = np.repeat(np.arange(len(held)), [len(h) for h in held])
-    places = np.concatenate(held).astype(np.int64) if held else np.zeros(0, np.int64)
+    rows = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])
+    places = np.concatenate(held) if held else np.zeros(0, np.int32)
     labels = np.array([[int(c) for c in row] for row in examples["labels"].to_pylist()],
                       dtype=float).reshape(len(held), len(categories))
     # Equal texts are neighbours now and must not be split between folds.
@@ -158,11 +158,13 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "te
     for category in range(len(categories)):
         truth, out = labels[:, category], np.zeros(len(held))
         for part in range(FOLDS):
-            number = np.cumsum(fold != part) - 1
+            number = (np.cumsum(fold != part) - 1).astype(np.int32)
             inside = fold[rows] != part
             link = fit_link(number[rows[inside]], places[inside], vocabulary, earlier[fold != part],
                             truth[fold != part])
-            out[fold == part] = predict(link, len(held), rows, vocabulary[places], earlier)[fold == part]
+            outside = ~inside
+            out[fold == part] = predict(link, len(held), rows[outside].astype(np.int64),
+                                        vocabulary[places[outside]], earlier)[fold == part]
         chain.append(fit_link(rows, places, vocabulary, earlier, truth))
         earlier = np.column_stack((earlier, _log_odds(out)))
     best, threshold = -1.0, 0.5
