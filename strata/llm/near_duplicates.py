@@ -5,9 +5,11 @@ similarity of at least ``percent`` / 100.  In any global order of the shingles,
 such sets share one among their first few members (their prefixes), so only
 documents that share a prefix shingle can link.  Here there are several orders:
 all put shingles that many documents hold last (by a sketch of fixed size) and
-order the others by a different hash.  The first order brings up candidates,
-whose shared prefix also bounds their overlap; candidates must then share a
-prefix shingle in every other order before their whole sets are compared.
+order the others by a different hash.  The first order brings up candidates.  In
+it, the smaller of two similar sets even has a shared shingle among its leading
+members, about half of its prefix, and the shared prefix bounds the overlap.
+Candidates must then share a prefix shingle in every other order before their
+whole sets are compared.
 
 Equal sets are collapsed first.  The others are compared with one document per
 shared shingle; after that, only documents that are still in different groups
@@ -59,6 +61,11 @@ def prefix_size(size: np.ndarray, percent: int) -> np.ndarray:
     return size - (size * percent + 99) // 100 + 1
 
 
+def leading_size(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many members of a set must be looked at to meet every similar set that is not smaller."""
+    return size - (2 * size * percent + 99 + percent) // (100 + percent) + 1
+
+
 def in_order(hashes: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
     """Sort keys of shingles in one of the global orders: frequent ones come last."""
     level = levels[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64)
@@ -125,7 +132,9 @@ def _prefix_rows(levels, percent: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((hashes[order][chosen] >> np.uint64(16)).astype(np.int64)),
                      pa.array(ids[first + text]), pa.array(size[text], pa.int32()),
-                     pa.array(place[chosen] + 1, pa.int32())], ["token", "row_id", "size", "place"])
+                     pa.array(place[chosen] + 1, pa.int32()),
+                     pa.array(place[chosen] < leading_size(size, percent)[text])],
+                    ["token", "row_id", "size", "place", "leads"])
     return run
 
 
@@ -158,9 +167,18 @@ def _linked_rows(levels, percent: int):
     return run
 
 
-def _bounded(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose shared prefix leaves room for enough common shingles."""
-    shared = pairs.groupBy("a", "b", "size_a", "size_b").agg(
+def _candidates(left: DataFrame, right: DataFrame, percent: int, condition: str = "true") -> DataFrame:
+    """Pairs (a, b), a < b, that share a shingle which leads the smaller set, and
+    whose shared prefix leaves room for enough common shingles."""
+    names = ("row_id", "size", "place")
+    sides = [table.select("token", *[F.col(c).alias(f"{c}_{name}") for c in table.columns if c != "token"])
+             for table, name in ((left, "l"), (right, "r"))]
+    pairs = sides[0].join(sides[1], "token").filter(
+        f"row_id_l != row_id_r and (leads_l or size_l > size_r) and (leads_r or size_r > size_l) and ({condition})")
+    ahead = F.col("row_id_l") < F.col("row_id_r")
+    pairs = pairs.select(*[F.when(ahead, F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}")).alias(f"{c}_{name}")
+                           for name, x, y in (("a", "l", "r"), ("b", "r", "l")) for c in names])
+    shared = pairs.groupBy(F.col("row_id_a").alias("a"), F.col("row_id_b").alias("b"), "size_a", "size_b").agg(
         F.count("*").alias("common"), F.max("place_a").alias("end_a"), F.max("place_b").alias("end_b"))
     most = F.col("common") + F.least(F.col("size_a") - F.col("end_a"), F.col("size_b") - F.col("end_b"))
     return shared.filter(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)).select("a", "b")
@@ -187,14 +205,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     levels = spark.sparkContext.broadcast(frequency_levels(texts))
     prefixes = texts.mapInArrow(_prefix_rows(levels, percent),
-                                "token long, row_id long, size int, place int")
-    shared = (prefixes.groupBy("token").agg(F.min("row_id").alias("hub"), F.max("row_id").alias("last"))
-              .filter("hub < last").select("token", "hub"))
+                                "token long, row_id long, size int, place int, leads boolean")
+    shared = (prefixes.groupBy("token").agg(F.min("row_id").alias("hub"), F.max("row_id").alias("last"),
+                                             F.max("leads").alias("led"))
+              .filter("hub < last and led").select("token", "hub"))
     copies = sets.filter("row_id > first").select("row_id")
     rows = prefixes.join(shared, "token").join(copies, "row_id", "left_anti").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = _bounded(pairs, percent).checkpoint()
+        pairs = pairs.checkpoint()
         wanted = pairs.select(F.col("a").alias("row_id")).unionByName(
             pairs.select(F.col("b").alias("row_id"))).distinct()
         blobs = texts.join(wanted, "row_id", "left_semi").mapInArrow(
@@ -204,22 +223,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                 .select("a", "b", "set_a", "set_b")
                 .mapInArrow(_linked_rows(levels, percent), "a long, b long").checkpoint())
 
-    def side(table: DataFrame, name: str, *more: str) -> DataFrame:
-        return table.select("token", F.col("row_id").alias(name), F.col("size").alias(f"size_{name}"),
-                            F.col("place").alias(f"place_{name}"), *more)
-
-    links = linked(side(rows.filter("row_id = hub"), "a").join(
-        side(rows.filter("row_id > hub"), "b"), "token"))
+    links = linked(_candidates(rows.filter("row_id = hub").drop("hub"), rows.drop("hub"), percent))
     groups = connected_components(links)
-    # What is left: documents that share a shingle but are in different groups.
-    grouped = rows.filter("row_id > hub").join(groups, rows["row_id"] == groups["node"], "left").withColumn(
+    # What is left: documents that share a shingle but are in different groups.  One
+    # of each such pair is outside the shingle's first group.
+    grouped = rows.drop("hub").join(groups, rows["row_id"] == groups["node"], "left").withColumn(
         "component", F.coalesce("component", "row_id")).drop("node")
     mixed = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")
-                                         ).filter("low < high").select("token")
-    grouped = grouped.join(mixed, "token", "left_semi").checkpoint()
-    across = side(grouped, "a", F.col("component").alias("of_a")).join(
-        side(grouped, "b", F.col("component").alias("of_b")), "token").filter("a < b and of_a != of_b")
-    more = linked(across)
+                                         ).filter("low < high").select("token", "low")
+    grouped = grouped.join(mixed, "token").withColumn("outside", F.expr("component > low")).drop("low").checkpoint()
+    more = linked(_candidates(grouped.filter("outside"), grouped, percent,
+                              "component_l != component_r and (row_id_l < row_id_r or not outside_r)"))
     groups = connected_components(links.unionByName(more))
     return (sets.join(groups, sets["first"] == groups["node"], "left")
             .select(F.col("row_id").alias(id_column), F.col("size").alias("n_shingles"),
