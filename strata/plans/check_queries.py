@@ -102,3 +102,7 @@ def check_unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dim_customer_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_dim_customer_fanout(layers_from_extracts(spark, data_dir))
+
+
+def check_sales_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_sales_unknown_products(layers_from_extracts(spark, data_dir))

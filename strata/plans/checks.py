@@ -2,9 +2,9 @@
 
 Nineteen checks audit the layers after a load (the ``SUITE``): fourteen
 look for violations and pass when empty; five profile coded columns for a
-person to inspect.  Four more checks expose defects that the suite cannot
-see: repeated raw ids, repeated ERP ids, unknown category codes and
-customers multiplied in the dimension.
+person to inspect.  Five more checks expose defects that the suite cannot
+see: repeated raw ids, repeated ERP ids, unknown category codes, customers
+multiplied in the dimension and sales of products without any version.
 """
 
 from __future__ import annotations
@@ -154,6 +154,13 @@ def check_unmatched_categories(t: Layers) -> DataFrame:
                  F.countDistinct("prd_key").cast("bigint").alias("products")))
 
 
+def check_sales_unknown_products(t: Layers) -> DataFrame:
+    """Sales lines whose product number has no version, neither current nor ended."""
+    known = t.silver["crm_prd_info"].select(fold_key("prd_key").alias("_known")).distinct()
+    sales = t.silver["crm_sales_details"].drop("dwh_create_date")
+    return sales.join(known, fold_key("sls_prd_key") == F.col("_known"), "left_anti")
+
+
 def check_dim_customer_fanout(t: Layers) -> DataFrame:
     """Customers on more than one dimension row because of repeated ERP records."""
     return q.key_violations(t.star.dim_customers, ["customer_id"], allow_null=True)
@@ -187,6 +194,7 @@ EXTRA_CHECKS = {
     "check_erp_duplicate_ids": check_erp_duplicate_ids,
     "check_unmatched_categories": check_unmatched_categories,
     "check_dim_customer_fanout": check_dim_customer_fanout,
+    "check_sales_unknown_products": check_sales_unknown_products,
 }
 
 
@@ -351,6 +359,10 @@ FROM silver_products p
 WHERE NOT EXISTS (SELECT 1 FROM silver_categories k
                   WHERE upper(rtrim(k.id, ' ')) = upper(rtrim(p.cat_id, ' ')))
 GROUP BY cat_id"""),
+    "check_sales_unknown_products": """
+SELECT s.* EXCLUDE (dwh_create_date) FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM silver_products p
+                  WHERE upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))""",
     "check_dim_customer_fanout": ("SELECT customer_id, count(*) AS row_count FROM dim_customers "
         "GROUP BY customer_id HAVING count(*) > 1"),
 }

@@ -10,6 +10,7 @@ together from the same silver data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import first_known, fold_key
 from strata.operators.joins import left_lookup
 from strata.operators.keys import number_rows
-from strata.operators.shape import current_rows, project
+from strata.operators.shape import current_rows, project, require_key
 from strata.plans.context import extracts, reporting_time
 from strata.plans.silver import (
-    AS_OF_SQL, SILVER_CATEGORIES_SQL, SILVER_CUSTOMERS_SQL, SILVER_DEMOGRAPHICS_SQL,
+    AS_OF_SQL, CUSTOMER_ORDER, SILVER_CATEGORIES_SQL, SILVER_CUSTOMERS_SQL, SILVER_DEMOGRAPHICS_SQL,
     SILVER_LOCATIONS_SQL, SILVER_PRODUCTS_SQL, SILVER_SALES_SQL, build_silver,
+    standardise_customers,
 )
 from strata.sources.warehouse import warehouse_for
 
+FIRST_DAY = date(1900, 1, 1)
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
                     "marital_status", "gender", "birthdate", "create_date"]
 PRODUCT_ORDER = ["start_date", "product_number", "product_id", "product_name", "category_id",
@@ -49,12 +52,13 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame,
 
 
 def customer_rows(customers: DataFrame, demographics: DataFrame,
-                  locations: DataFrame) -> DataFrame:
+                  locations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The customer dimension's rows, before numbering.
 
     ERP ids are matched in folded form (trailing spaces removed, upper case).
     Unmatched customers keep NULL birth date and country; repeated ERP ids
     give one row per match.  CRM gender wins unless unknown, then ERP gender.
+    Customer columns named in ``keep`` are carried along.
     """
     c = customers.select("*", fold_key("cst_key").alias("_ck"))
     d = demographics.select(fold_key("cid").alias("_dk"), "bdate", F.col("gen").alias("_erp_gen"))
@@ -70,10 +74,39 @@ def customer_rows(customers: DataFrame, demographics: DataFrame,
         F.col("cst_marital_status").alias("marital_status"),
         first_known("cst_gndr", "_erp_gen").alias("gender"),
         F.col("bdate").alias("birthdate"),
-        F.col("cst_create_date").alias("create_date"))
+        F.col("cst_create_date").alias("create_date"), *keep)
     return rows
 
 
+def customer_versions(crm_cust_info: DataFrame) -> DataFrame:
+    """Every distinct raw record of each customer id, with ``version`` (from 1, oldest
+    first, undated before dated), ``valid_from`` and ``valid_to``.
+
+    A version ends the day before the next one starts, the last one never; undated
+    records start on 1900-01-01.  Versions are taken from one global numbering, so an
+    id with very many records is not one task.
+    """
+    records = require_key(crm_cust_info, ["cst_id"]).select("cst_id", *CUSTOMER_ORDER).distinct()
+    numbered = number_rows(records.withColumn("valid_from", F.coalesce(
+        "cst_create_date", F.lit(FIRST_DAY))), ["cst_id", *CUSTOMER_ORDER], "_row")
+    starts = numbered.groupBy(F.col("cst_id").alias("_id")).agg(F.min("_row").alias("_first"))
+    following = numbered.select((F.col("_row") - 1).alias("_row"), F.col("cst_id").alias("_next_id"),
+                                F.date_sub("valid_from", 1).alias("_end"))
+    return (numbered.join(starts, F.col("cst_id") == F.col("_id")).join(following, "_row", "left")
+            .select("cst_id", *CUSTOMER_ORDER, (F.col("_row") - F.col("_first") + 1).cast("int").alias("version"),
+                    "valid_from", F.when(F.col("cst_id") == F.col("_next_id"), F.col("_end")).alias("valid_to")))
+
+
+def build_dim_customers_history(crm_cust_info: DataFrame, demographics: DataFrame,
+                                locations: DataFrame) -> DataFrame:
+    """All versions of every customer, cleansed and enriched as in the customer dimension."""
+    validity = ["version", "valid_from", "valid_to"]
+    versions = standardise_customers(customer_versions(crm_cust_info), keep=validity)
+    columns = ["customer_id", *validity, *CUSTOMER_COLUMNS[1:]]
+    rows = customer_rows(versions, demographics, locations, keep=validity).select(columns)
+    return number_rows(rows, columns, "version_key", reuse_input=True)
+
+
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category data, with dense keys in
     order of start date, product number, then the other columns in order."""
@@ -250,6 +283,16 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, ("dim_customers", "dim_products", "fact_sales"))
 
 
+def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with every record version, published and read back."""
+    warehouse, bronze = warehouse_for(spark, data_dir), extracts(spark, data_dir)
+    silver = build_silver(bronze, reporting_time(spark))
+    warehouse.setup()
+    warehouse.refresh(build_dim_customers_history(
+        bronze["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), "gold", "dim_customers_history")
+    return warehouse.read("gold", "dim_customers_history")
+
+
 # The same tables in plain SQL over the extracts.
 
 SILVER_CTES_SQL = f"""
@@ -306,4 +349,4 @@ FACT_SALES_SQL = f"WITH {STAR_CTES_SQL} SELECT * FROM fact_sales"
 
 __all__ = ["star_from_warehouse", "AS_OF_SQL", "DIM_CUSTOMERS_SQL", "DIM_PRODUCTS_SQL", "FACT_SALES_SQL", "STAR_CTES_SQL",
            "Star", "build_dim_customers", "build_dim_products", "build_fact_sales", "build_star",
-           "dim_customers", "dim_products", "fact_sales", "star_from_extracts"]
+           "dim_customers", "dim_customers_history", "dim_products", "fact_sales", "star_from_extracts"]

@@ -53,6 +53,17 @@ def build_sales_by_category_year(star: Star) -> DataFrame:
                  distinct_count("order_number").alias("orders")))
 
 
+def build_report_sales_by_subcategory_month(star: Star) -> DataFrame:
+    """Sales per month, category and subcategory; unknown ones form groups of their own."""
+    f = star.fact(product_attrs=["category", "subcategory"])
+    return (f.groupBy(F.trunc("order_date", "month").alias("month"), F.col("p_category").alias("category"),
+                      F.col("p_subcategory").alias("subcategory"))
+            .agg(total("sales_amount").alias("total_sales"),
+                 total("quantity").alias("total_quantity"),
+                 distinct_count("order_number").alias("orders"),
+                 distinct_count("customer_key").alias("customers")))
+
+
 def build_report_customers(star: Star) -> DataFrame:
     per_key = (star.fact().filter(F.col("customer_key").isNotNull())
                .groupBy("customer_key")
@@ -230,6 +241,10 @@ def sales_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sales_by_category_year(star_from_extracts(spark, data_dir))
 
 
+def report_sales_by_subcategory_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_report_sales_by_subcategory_month(star_from_extracts(spark, data_dir))
+
+
 def report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_report_customers(star_from_extracts(spark, data_dir))
 
@@ -292,6 +307,14 @@ SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
 FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
 GROUP BY 1, 2""")
 
+REPORT_SALES_BY_SUBCATEGORY_MONTH_SQL = _with_star("""
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.category, p.subcategory,
+       CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS total_sales,
+       CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS total_quantity,
+       count(DISTINCT f.order_number) AS orders, count(DISTINCT f.customer_key) AS customers
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+GROUP BY 1, 2, 3""")
+
 REPORT_CUSTOMERS_SQL = _with_star("""
 SELECT c.customer_key, c.customer_id, c.customer_number,
        count(DISTINCT f.order_number) AS orders, count(f.customer_key) AS lines,

@@ -12,7 +12,7 @@ tables; the test suite runs them on DuckDB and compares.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +38,15 @@ def stamp(df: DataFrame, as_of: datetime) -> DataFrame:
     return df.withColumn("dwh_create_date", F.lit(in_utc(as_of)))
 
 
-def _standardise_customers(df: DataFrame) -> DataFrame:
+def standardise_customers(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleansed customer records, with the columns named in ``keep`` as they are."""
     return df.select(
         "cst_id", "cst_key",
         strip_spaces("cst_firstname").alias("cst_firstname"),
         strip_spaces("cst_lastname").alias("cst_lastname"),
         decode_marital_status("cst_marital_status").alias("cst_marital_status"),
         decode_crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date")
+        "cst_create_date", *keep)
 
 
 def build_silver_customers(crm_cust_info: DataFrame, as_of: datetime) -> DataFrame:
@@ -54,14 +55,14 @@ def build_silver_customers(crm_cust_info: DataFrame, as_of: datetime) -> DataFra
     dropped."""
     keyed = require_key(crm_cust_info, ["cst_id"])
     earliest = keep_one(keyed, ["cst_id"], CUSTOMER_ORDER, keep="first")
-    return stamp(_standardise_customers(earliest), as_of)
+    return stamp(standardise_customers(earliest), as_of)
 
 
 def build_customers_latest_record(crm_cust_info: DataFrame) -> DataFrame:
     """As the silver customers, but keeping each id's most recent record; an
     undated record is kept only when the id has no dated one."""
     keyed = require_key(crm_cust_info, ["cst_id"])
-    return _standardise_customers(keep_one(keyed, ["cst_id"], CUSTOMER_ORDER, keep="last"))
+    return standardise_customers(keep_one(keyed, ["cst_id"], CUSTOMER_ORDER, keep="last"))
 
 
 def build_silver_products(crm_prd_info: DataFrame, as_of: datetime) -> DataFrame:

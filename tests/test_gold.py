@@ -1,8 +1,10 @@
 """Gold star schema against its SQL statements, on regular and odd data."""
 
+from datetime import date
+
 import pytest
 
-from strata.plans import gold
+from strata.plans import gold, silver
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -15,3 +17,35 @@ CASES = [
 @pytest.mark.parametrize("build,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_gold_matches_sql(spark, data_dir, build, sql):
     assert_same_rows(build(spark, data_dir), sql, data_dir)
+
+
+def test_customer_history(spark):
+    """Records made up for the test: an undated first version, an exact repeat, a second
+    customer with two ERP locations and a record without an id."""
+    crm = spark.createDataFrame([
+        (1, "CU1", " Ann ", "Lee", "m", "F", date(2024, 5, 1)),
+        (1, "CU1", " Ann ", "Lee", "m", "F", date(2024, 5, 1)),
+        (1, "CU1", "Ann", "Old", "S", None, None),
+        (2, "CU2", "Bo", "Ray", None, "M", date(2023, 1, 9)),
+        (None, "CU3", "No", "Id", "S", "M", date(2023, 1, 9)),
+    ], "cst_id long, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, "
+       "cst_gndr string, cst_create_date date")
+    demographics = spark.createDataFrame([("CU1", date(1990, 2, 3), "Female")], "cid string, bdate date, gen string")
+    locations = spark.createDataFrame([("cu2 ", "France"), ("CU2", "Germany")], "cid string, cntry string")
+    rows = gold.build_dim_customers_history(crm, demographics, locations).orderBy("version_key").collect()
+    assert [tuple(r)[:6] + (r.last_name, r.country, r.gender) for r in rows] == [
+        (1, 1, 1, date(1900, 1, 1), date(2024, 4, 30), "CU1", "Old", None, "Female"),
+        (2, 1, 2, date(2024, 5, 1), None, "CU1", "Lee", None, "Female"),
+        (3, 2, 1, date(2023, 1, 9), None, "CU2", "Ray", "France", "Male"),
+        (4, 2, 1, date(2023, 1, 9), None, "CU2", "Ray", "Germany", "Male"),
+    ]
+
+
+def test_customer_history_agrees_with_the_kept_records(spark, data_dir):
+    history = gold.dim_customers_history(spark, data_dir)
+    names = ["customer_id", "customer_number", "first_name", "last_name", "create_date"]
+    first = {tuple(r) for r in history.filter("version = 1").select(names).collect()}
+    last = {tuple(r) for r in history.filter("valid_to is null").select(names).collect()}
+    raw = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_create_date"]
+    assert first == {tuple(r) for r in silver.silver_customers(spark, data_dir).select(raw).collect()}
+    assert last == {tuple(r) for r in silver.customers_latest_record(spark, data_dir).select(raw).collect()}

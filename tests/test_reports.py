@@ -8,6 +8,7 @@ from tests.conftest import assert_same_rows
 
 CASES = [
     (r.build_sales_by_category_year, r.SALES_BY_CATEGORY_YEAR_SQL),
+    (r.build_report_sales_by_subcategory_month, r.REPORT_SALES_BY_SUBCATEGORY_MONTH_SQL),
     (r.build_report_customers, r.REPORT_CUSTOMERS_SQL),
     (r.build_report_products, r.REPORT_PRODUCTS_SQL),
     (r.build_report_sales_trend, r.REPORT_SALES_TREND_SQL),
