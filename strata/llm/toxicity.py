@@ -27,6 +27,7 @@ FOLDS = 3
 MIN_DOCS = 8
 FEATURES = 3_000
 BEGINNING = 6
+SLICE = 1 << 19
 
 
 @dataclass
@@ -87,12 +88,21 @@ def _log_odds(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
+def _sums(keys: np.ndarray, size: int, values: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """The sum of ``values[by]`` for each key below ``size``, a slice at a time to bound memory."""
+    out = np.zeros(size)
+    for first in range(0, len(keys), SLICE):
+        part = slice(first, first + SLICE)
+        out += np.bincount(keys[part], weights=values[by[part]], minlength=size)
+    return out
+
+
 def fit_link(rows: np.ndarray, places: np.ndarray, vocabulary: np.ndarray, earlier: np.ndarray,
              labels: np.ndarray, penalty: float = 2.0, steps: int = 150) -> Link:
     """Logistic regression on the features that set the category apart most."""
     n, rate = len(labels), float(np.clip(labels.mean(), 1e-4, 1 - 1e-4)) if len(labels) else 0.0
-    seen = np.bincount(places, minlength=len(vocabulary))
-    hits = np.bincount(places, weights=labels[rows], minlength=len(vocabulary))
+    seen = _sums(places, len(vocabulary), np.ones(n), rows)
+    hits = _sums(places, len(vocabulary), labels, rows)
     score = np.abs(hits - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
     score[seen < MIN_DOCS] = 0
     chosen = np.sort(np.argsort(-score, kind="stable")[:FEATURES])
@@ -105,18 +115,17 @@ def fit_link(rows: np.ndarray, places: np.ndarray, vocabulary: np.ndarray, earli
     rows, places = rows[inside], number[places[inside]]
     # Gradient steps with momentum, scaled by a bound of each weight's curvature.
     per_row = np.bincount(rows, minlength=n) + earlier.shape[1] + 1.0
-    curve = 0.25 * np.bincount(places, weights=per_row[rows], minlength=len(chosen)) + penalty
+    curve = 0.25 * _sums(places, len(chosen), per_row, rows) + penalty
     curve_earlier = 0.25 * (earlier**2 * per_row[:, None]).sum(0) + penalty
     weights, chain, start = np.zeros(len(chosen)), np.zeros(earlier.shape[1]), float(_log_odds(np.array(rate)))
     last = (weights, chain, start)
     for step in range(steps):
         pull = step / (step + 3)
         ahead = tuple(now + pull * (now - was) for now, was in zip((weights, chain, start), last, strict=True))
-        odds = np.bincount(rows, weights=ahead[0][places], minlength=n) + earlier @ ahead[1] + ahead[2]
+        odds = _sums(rows, n, ahead[0], places) + earlier @ ahead[1] + ahead[2]
         miss = labels - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         last = (weights, chain, start)
-        weights = ahead[0] + (np.bincount(places, weights=miss[rows], minlength=len(chosen))
-                              - penalty * ahead[0]) / curve
+        weights = ahead[0] + (_sums(places, len(chosen), miss, rows) - penalty * ahead[0]) / curve
         chain = ahead[1] + (miss @ earlier - penalty * ahead[1]) / curve_earlier
         start = ahead[2] + miss.sum() / (0.25 * per_row.sum())
     return Link(vocabulary[chosen], weights, chain, float(start))
@@ -154,21 +163,23 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "te
     # Equal texts are neighbours now and must not be split between folds.
     group = np.cumsum([i > 0 and examples["places"][i] != examples["places"][i - 1] for i in range(len(held))])
     fold = (group * 7919 % 104729) % FOLDS if len(held) else np.zeros(0, int)
-    chain, earlier, out = [], np.zeros((len(held), 0)), np.zeros(len(held))
+    size = len(held)
+    del held, examples  # The arrays above hold all that the fits need.
+    chain, earlier, out = [], np.zeros((size, 0)), np.zeros(size)
     for category in range(len(categories)):
-        truth, out = labels[:, category], np.zeros(len(held))
+        truth, out = labels[:, category], np.zeros(size)
         for part in range(FOLDS):
             number = (np.cumsum(fold != part) - 1).astype(np.int32)
             inside = fold[rows] != part
             link = fit_link(number[rows[inside]], places[inside], vocabulary, earlier[fold != part],
                             truth[fold != part])
             outside = ~inside
-            out[fold == part] = predict(link, len(held), rows[outside].astype(np.int64),
+            out[fold == part] = predict(link, size, rows[outside].astype(np.int64),
                                         vocabulary[places[outside]], earlier)[fold == part]
         chain.append(fit_link(rows, places, vocabulary, earlier, truth))
         earlier = np.column_stack((earlier, _log_odds(out)))
     best, threshold = -1.0, 0.5
-    for cut in np.arange(0.5, 0.95, 0.05) if len(held) else []:
+    for cut in np.arange(0.5, 0.95, 0.05) if size else []:
         taken = out >= cut
         f1 = 2 * (labels[taken, -1]).sum() / max(1, taken.sum() + labels[:, -1].sum())
         if f1 > best:
