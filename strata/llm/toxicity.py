@@ -11,6 +11,7 @@ chosen by a hash of their ids, and are then applied to every document.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -138,35 +139,21 @@ def predict(link: Link, n: int, rows: np.ndarray, hashes: np.ndarray, earlier: n
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "text",
-              id_column: str = "doc_id") -> tuple[list[Link], float]:
-    """Fit the chain, and the threshold of the last category that its out-of-fold
-    predictions do best with (by F1).  Rows with a null category are left out."""
-    spark = labelled.sparkSession
-    checkpoint_dir(spark)
-    flags = F.concat(*[F.col(c).cast("int").cast("string") for c in categories])
-    sample = (labelled.filter(flags.isNotNull()).select(F.col(text_column).alias("text"), flags.alias("labels"),
-                                                        F.xxhash64(id_column).alias("draw"))
-              .orderBy("draw", "text").limit(SAMPLE).select("text", "labels").checkpoint())
-    # Bounded by the sample: a feature stands in MIN_DOCS of its documents at least.
-    features = (sample.repartition(16).mapInArrow(_feature_rows, "feature long").groupBy("feature").count()
-                .filter(F.col("count") >= MIN_DOCS).select("feature").toArrow()["feature"].to_numpy())
-    vocabulary = np.sort(features.view(np.uint64))
-    examples = sample.repartition(16).mapInArrow(_example_rows(spark.sparkContext.broadcast(vocabulary)),
-                                                 "labels string, places binary").toArrow()
-    examples = examples.sort_by([("labels", "ascending"), ("places", "ascending")])
+def _fit_examples(examples: pa.Table, vocabulary: np.ndarray, categories: int) -> tuple[list[Link], float]:
+    """Fit the chain and its threshold on (labels, places) rows."""
+    examples = examples.sort_by([("labels", "ascending"), ("places", "ascending")]).combine_chunks()
     held = [np.frombuffer(p.as_buffer(), np.int32) for p in examples["places"]]
     rows = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])
     places = np.concatenate(held) if held else np.zeros(0, np.int32)
     labels = np.array([[int(c) for c in row] for row in examples["labels"].to_pylist()],
-                      dtype=float).reshape(len(held), len(categories))
+                      dtype=float).reshape(len(held), categories)
     # Equal texts are neighbours now and must not be split between folds.
-    group = np.cumsum([i > 0 and examples["places"][i] != examples["places"][i - 1] for i in range(len(held))])
+    group = np.cumsum([i > 0 and not np.array_equal(held[i], held[i - 1]) for i in range(len(held))])
     fold = (group * 7919 % 104729) % FOLDS if len(held) else np.zeros(0, int)
     size = len(held)
     del held, examples  # The arrays above hold all that the fits need.
     chain, earlier, out = [], np.zeros((size, 0)), np.zeros(size)
-    for category in range(len(categories)):
+    for category in range(categories):
         truth, out = labels[:, category], np.zeros(size)
         for part in range(FOLDS):
             number = (np.cumsum(fold != part) - 1).astype(np.int32)
@@ -187,6 +174,40 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "te
     return chain, threshold
 
 
+def _model_rows(vocabulary, categories: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            model = pickle.dumps(_fit_examples(pa.Table.from_batches(held), vocabulary.value, categories))
+            yield pa.RecordBatch.from_arrays([pa.array([model])], ["model"])
+    return run
+
+
+def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "text",
+              id_column: str = "doc_id") -> tuple[list[Link], float]:
+    """Fit the chain, and the threshold of the last category that its out-of-fold
+    predictions do best with (by F1).  Rows with a null category are left out.
+
+    One task fits all models, on the features of ``SAMPLE`` documents at most; only
+    the fitted weights come back."""
+    spark = labelled.sparkSession
+    checkpoint_dir(spark)
+    flags = F.concat(*[F.col(c).cast("int").cast("string") for c in categories])
+    sample = (labelled.filter(flags.isNotNull()).select(F.col(text_column).alias("text"), flags.alias("labels"),
+                                                        F.xxhash64(id_column).alias("draw"))
+              .orderBy("draw", "text").limit(SAMPLE).select("text", "labels").checkpoint())
+    # Bounded by the sample: a feature stands in MIN_DOCS of its documents at least.
+    features = (sample.repartition(16).mapInArrow(_feature_rows, "feature long").groupBy("feature").count()
+                .filter(F.col("count") >= MIN_DOCS).select("feature").toArrow()["feature"].to_numpy())
+    vocabulary = spark.sparkContext.broadcast(np.sort(features.view(np.uint64)))
+    model = (sample.repartition(16).mapInArrow(_example_rows(vocabulary), "labels string, places binary")
+             .repartition(1).mapInArrow(_model_rows(vocabulary, len(categories)), "model binary").first())
+    if model is None:
+        none = pa.table({"labels": pa.array([], pa.string()), "places": pa.array([], pa.binary())})
+        return _fit_examples(none, vocabulary.value, len(categories))
+    return pickle.loads(model["model"])
+
+
 def classify(docs: DataFrame, chain: list[Link], threshold: float, categories: list[str],
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's id, a probability per category, and ``rejected``: whether the
