@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,9 @@ from strata.functions.cleanse import (
     strip_spaces,
 )
 from strata.plans.context import extract, in_utc, reporting_time, resolve_as_of
+from strata.plans.gold import (
+    DIM_CUSTOMERS_BODY_SQL, DIM_PRODUCTS_BODY_SQL, FACT_SALES_BODY_SQL, SILVER_CTES_SQL,
+)
 from strata.plans.silver import (
     SILVER_CUSTOMERS_SQL, build_silver_customers, build_silver_sales, silver_sales_sql,
 )
@@ -30,6 +32,7 @@ from strata.sources.warehouse import Warehouse, warehouse_for
 
 INCREMENTAL_SALES = "crm_sales_details_incremental"
 QUARANTINE = "quarantined_lines"
+LOADED_FILES = "loaded_files"
 FILE_ROWS = 1_000_000
 SILVER_SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
                         "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
@@ -98,11 +101,11 @@ def keep_quarantined(warehouse: Warehouse, bad: DataFrame) -> DataFrame:
 
 # Incremental sales: each delivered file appended exactly once.
 
-def _existing_sources(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("source_file").distinct()
-    except AnalysisException:
-        return None
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The sources in the incremental sales: file names, and NULL for the history."""
+    if warehouse.exists("audit", LOADED_FILES):
+        return warehouse.read("audit", LOADED_FILES)
+    return warehouse.spark.createDataFrame([], "source_file string")
 
 
 def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataFrame,
@@ -113,27 +116,26 @@ def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataF
     The table is partitioned by ``source_file``; history rows sit in the
     NULL partition and are written only when the table is first created.
     Each delivered file becomes its own partition, written with dynamic
-    partition overwrite: the partition itself records that the file is
-    loaded, files already present are skipped, and a file whose load was
-    interrupted is simply written again.  Bad lines are quarantined to
+    partition overwrite.  ``audit.loaded_files`` names the files once their rows
+    are committed; a file that it does not name, because a run was stopped, is
+    simply written again.  Bad lines are quarantined to
     ``audit.quarantined_lines``.  Returns the table.
     """
     as_of = resolve_as_of(spark, as_of)
     run_time = run_time or datetime.now(timezone.utc)
     warehouse.setup()
     path = f"{warehouse.root}/silver/{INCREMENTAL_SALES}"
-    present = _existing_sources(spark, path)
+    loaded = loaded_files(warehouse)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if present is None or present.filter(F.col("source_file").isNull()).isEmpty():
+    if loaded.filter(F.col("source_file").isNull()).isEmpty():
         base = (build_silver_sales(history, as_of)
                 .withColumn("source_file", F.lit(None).cast("string")))
         (base.write.mode("overwrite").options(**writer_opts)
          .partitionBy("source_file").parquet(path))
-        present = _existing_sources(spark, path)
     classified = classify(lines)
     keep_quarantined(warehouse, bad_lines(classified))
     new_rows = good_rows(classified, SALES_FILES).join(
-        present.filter(F.col("source_file").isNotNull()),
+        loaded.filter(F.col("source_file").isNotNull()),
         F.col("file_name") == F.col("source_file"), "left_anti")
     appended = (cleanse_sales(new_rows)
                 .select(*SILVER_SALES_COLUMNS,
@@ -143,6 +145,9 @@ def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataF
     spread = F.floor(F.col("_line") / FILE_ROWS)
     appended = appended.repartition("source_file", spread).drop("_line")
     appended.write.mode("overwrite").options(**writer_opts).partitionBy("source_file").parquet(path)
+    sources = loaded.unionByName(new_rows.select(F.col("file_name").alias("source_file"))).unionByName(
+        spark.createDataFrame([(None,)], "source_file string"))
+    warehouse.refresh(sources.distinct(), "audit", LOADED_FILES)
     return read_incremental_sales(spark, warehouse)
 
 
@@ -347,6 +352,16 @@ SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gnd
        cst_create_date, 'base' AS source
 FROM base WHERE cst_id NOT IN (SELECT cst_id FROM latest)"""
 
+REFRESH_WITH_DELIVERIES_SQL = f"""
+WITH merged_customers AS ({CUSTOMER_UPSERT_SQL}),
+delivered_sales AS ({silver_sales_sql(f"({INGEST_SALES_EXTRACTS_SQL})")}),
+{SILVER_CTES_SQL.replace("silver_customers AS", "loaded_customers AS").replace("silver_sales AS", "loaded_sales AS")},
+silver_customers AS (SELECT * FROM merged_customers),
+silver_sales AS (SELECT * FROM loaded_sales UNION ALL SELECT * FROM delivered_sales),
+dim_customers AS ({DIM_CUSTOMERS_BODY_SQL}),
+dim_products AS ({DIM_PRODUCTS_BODY_SQL})
+{FACT_SALES_BODY_SQL}"""
+
 STREAM_DAILY_SALES_SQL = f"""{_LINES_SQL},
 ingested AS ({_SALES_ROWS_SQL}),
 clean AS ({silver_sales_sql('ingested')})

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.checks import Layers, suite_report
 from strata.plans.context import extracts, reporting_time, resolve_as_of
+from strata.plans.deliveries import append_sales_files, extract_lines, upsert_customers
 from strata.plans.gold import (
     build_dim_customers, build_dim_products, build_fact_sales, star_from_warehouse,
 )
@@ -67,8 +68,12 @@ def describe_error(error: BaseException) -> str:
 
 
 def run_steps(spark: SparkSession, layer: str,
-              steps: list[tuple[str, Callable[[], int]]], on_failure: str = "report") -> DataFrame:
-    """Run table steps in order and log each; stop at the first failure."""
+              steps: list[tuple[str, Callable[[], int]]], on_failure: str = "report",
+              together: bool = False) -> DataFrame:
+    """Run table steps in order and log each; stop at the first failure.
+
+    With ``together`` the tables stand or fall as one: after a failure, those
+    before it are logged as skipped too."""
     if on_failure not in ("report", "raise"):
         raise ValueError("on_failure must be 'report' or 'raise'")
     rows, error, failed_table = [], None, None
@@ -82,6 +87,8 @@ def run_steps(spark: SparkSession, layer: str,
             rows.append((layer, table, "ok", int(written), time.perf_counter() - t0))
         except Exception as exc:
             error, failed_table = exc, table
+            if together:
+                rows = [(layer, done[1], "skipped", None, None) for done in rows]
             rows.append((layer, table, "failed", None, time.perf_counter() - t0))
     log = spark.createDataFrame(rows, LOAD_LOG)
     if error is not None and on_failure == "raise":
@@ -140,15 +147,19 @@ def load_silver(spark: SparkSession, warehouse: Warehouse, as_of: datetime | Non
     return run_steps(spark, "silver", steps, on_failure)
 
 
-def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "report") -> DataFrame:
+def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "report",
+                 sales: DataFrame | None = None) -> DataFrame:
     """Rebuild both dimensions and the fact from current silver contents.
 
-    The fact is built from the dimension versions just written.  All versions are
-    written before the first is published, so readers never join a new dimension
-    with an old fact; if one fails, those written before it are published.  The gold
-    tables are also exposed as session views under their bare names."""
+    The fact is built from the dimension versions just written.  Only when all three
+    are written are they published, so readers never join dimensions with a fact of
+    another build; if one fails, none is replaced.  ``sales`` are the cleansed sales
+    lines, by default the silver sales table.  The gold tables are also exposed as
+    session views under their bare names."""
     warehouse.setup()
-    s = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
+    s = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS
+         if name != "crm_sales_details" or sales is None}
+    lines = s["crm_sales_details"] if sales is None else sales
 
     written: dict[str, tuple[str, DataFrame]] = {}
 
@@ -157,22 +168,38 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "r
         written[table] = path, spark.read.schema(rows.schema).parquet(path)
         return count
 
-    steps = [
+    log = run_steps(spark, "gold", [
         ("dim_customers", lambda: write("dim_customers", build_dim_customers(
             s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))),
         ("dim_products", lambda: write("dim_products", build_dim_products(
             s["crm_prd_info"], s["erp_px_cat_g1v2"]))),
         ("fact_sales", lambda: write("fact_sales", build_fact_sales(
-            s["crm_sales_details"], written["dim_products"][1], written["dim_customers"][1])))]
-    try:
-        log = run_steps(spark, "gold", steps, on_failure)
-    finally:
+            lines, written["dim_products"][1], written["dim_customers"][1])))],
+        on_failure, together=True)
+    if len(written) == len(GOLD_TABLES):
         for table, (path, rows) in written.items():
             warehouse.publish("gold", table, path, rows)
     warehouse.publish_views("gold", [t for t in GOLD_TABLES if warehouse.exists("gold", t)])
     return log
 
 
+def refresh_with_deliveries(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
+                            lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Take delivered sales and customer files into silver and rebuild the star schema.
+
+    Each sales file is appended once and delivered customers are merged in, so a
+    second run, or one started again after a stop, ends with the same tables.
+    Returns the log of the gold tables."""
+    as_of = resolve_as_of(spark, as_of)
+    warehouse.setup()
+    for name, build in SILVER_BUILDERS.items():
+        if name != "crm_sales_details":
+            warehouse.refresh(build(sources[name], as_of), "silver", name)
+    upsert_customers(spark, warehouse, lines, as_of)
+    sales = append_sales_files(spark, warehouse, sources["crm_sales_details"], lines, as_of)
+    return publish_gold(spark, warehouse, on_failure="raise", sales=sales)
+
+
 def stored_layers(warehouse: Warehouse, as_of: datetime) -> Layers:
     """The warehouse's published tables as check inputs."""
     bronze = {name: warehouse.read("bronze", name) for name in EXTRACTS}
@@ -229,6 +256,14 @@ def publish_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_gold(spark, wh)
 
 
+def refresh_with_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after the delivered files were taken in."""
+    wh = warehouse_for(spark, data_dir)
+    refresh_with_deliveries(spark, wh, extracts(spark, data_dir), extract_lines(spark, data_dir),
+                            reporting_time(spark))
+    return wh.read("gold", "fact_sales")
+
+
 def quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     refresh_warehouse(spark, wh, extracts(spark, data_dir), reporting_time(spark))
@@ -240,6 +275,7 @@ def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              reporting_time(spark))
 
 
-__all__ = ["CSV_FILES", "LoadFailed", "csv_sources", 
+__all__ = ["CSV_FILES", "LoadFailed", "csv_sources",
            "load_bronze", "load_silver", "publish_gold", "read_extract_csv", "refresh_warehouse",
+           "refresh_with_deliveries",
            "run_quality_suite", "run_steps"]

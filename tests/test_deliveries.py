@@ -75,20 +75,22 @@ def _rows(df, drop=()):
 
 def test_incremental_append_loads_each_file_once(spark, data_dir):
     import tempfile
+    from uuid import uuid4
+
     from strata.plans.context import extract
     from strata.sources.warehouse import Warehouse
     history = extract(spark, data_dir, "crm_sales_details")
     lines = dl.extract_lines(spark, data_dir)
     first_file = lines.select(F.min("file_name")).first()[0]
 
-    whole = Warehouse(spark, tempfile.mkdtemp(prefix="strata-inc-a-"), prefix="inc_a_")
+    whole = Warehouse(spark, tempfile.mkdtemp(prefix="strata-inc-a-"), prefix=f"inc_{uuid4().hex}_")
     once = dl.append_sales_files(spark, whole, history, lines)
     expected = _rows(once, ["dwh_create_date"])
     again = dl.append_sales_files(spark, whole, history, lines)
     assert _rows(again) == _rows(once)
 
     # A run that only got as far as the first file, then a full run.
-    resumed = Warehouse(spark, tempfile.mkdtemp(prefix="strata-inc-b-"), prefix="inc_b_")
+    resumed = Warehouse(spark, tempfile.mkdtemp(prefix="strata-inc-b-"), prefix=f"inc_{uuid4().hex}_")
     dl.append_sales_files(spark, resumed, history, lines.filter(F.col("file_name") == first_file))
     final = dl.append_sales_files(spark, resumed, history, lines)
     assert _rows(final, ["dwh_create_date"]) == expected
@@ -107,3 +109,9 @@ def test_customer_upsert_matches_sql_and_is_stable(spark, data_dir):
     before = _rows(wh.read("silver", "crm_cust_info"))
     dl.upsert_customers(spark, wh, dl.extract_lines(spark, data_dir))
     assert _rows(wh.read("silver", "crm_cust_info")) == before
+
+
+def test_refresh_with_deliveries_matches_sql_and_is_stable(spark, data_dir):
+    from strata.plans import jobs
+    assert_same_rows(jobs.refresh_with_deliveries_job(spark, data_dir), dl.REFRESH_WITH_DELIVERIES_SQL, data_dir)
+    assert_same_rows(jobs.refresh_with_deliveries_job(spark, data_dir), dl.REFRESH_WITH_DELIVERIES_SQL, data_dir)

@@ -142,15 +142,26 @@ def test_csv_quarantine_keeps_bad_rows(spark):
         jobs.read_extract_csv(spark, f"{folder}/sales.csv", schema).collect()
 
 
-def test_text_longer_than_declared_fails_the_table(spark):
+def test_long_text_loads(spark):
     wh = fresh_warehouse(spark, "long")
-    src = extracts(spark, DATA)
-    jobs.load_bronze(spark, wh, src)
-    long = dict(src)
-    long["erp_loc_a101"] = src["erp_loc_a101"].withColumn("cntry", F.lit("x" * 51))
-    log = log_rows(jobs.load_bronze(spark, wh, long))
-    assert log["erp_loc_a101"].status == "failed" and log["erp_px_cat_g1v2"].status == "skipped"
-    assert wh.read("bronze", "erp_loc_a101").filter(F.length("cntry") > 50).count() == 0
+    src = dict(extracts(spark, DATA))
+    src["erp_loc_a101"] = src["erp_loc_a101"].withColumn("cntry", F.lit("x" * 60))
+    assert {r.status for r in jobs.load_bronze(spark, wh, src).collect()} == {"ok"}
+    assert wh.read("bronze", "erp_loc_a101").filter(F.length("cntry") == 60).count() == src["erp_loc_a101"].count()
+
+
+def test_gold_is_replaced_as_a_whole_or_not_at_all(spark):
+    wh = fresh_warehouse(spark, "together")
+    jobs.refresh_warehouse(spark, wh, extracts(spark, DATA))
+    before = {table: wh.location("gold", table) for table in jobs.GOLD_TABLES}
+    # Made up: sales lines that cannot be read.
+    broken = wh.read("silver", "crm_sales_details").withColumn(
+        "sls_sales", F.raise_error(F.lit("unreadable")).cast("int"))
+    log = log_rows(jobs.publish_gold(spark, wh, sales=broken))
+    assert {table: row.status for table, row in log.items()} == {
+        "dim_customers": "skipped", "dim_products": "skipped", "fact_sales": "failed"}
+    assert all(row.row_count is None for row in log.values())
+    assert before == {table: wh.location("gold", table) for table in jobs.GOLD_TABLES}
 
 
 def test_gold_views_follow_published_tables(spark):

@@ -6,7 +6,7 @@ import io
 import pytest
 
 from strata.plans import analytics, deliveries, reports, silver
-from strata.plans.context import resolve_as_of
+from strata.plans.context import extract, resolve_as_of
 from strata.sources.extracts import conform, table_path
 from strata.sources.schemas import CRM_SALES_DETAILS
 from tests.conftest import sf_dir
@@ -51,5 +51,5 @@ def test_scans_read_only_needed_columns(spark):
 
 
 def test_dedup_aggregates_map_side(spark):
-    plan = plan_of(silver.silver_customers(spark, DATA))
+    plan = plan_of(silver.build_silver_customers(extract(spark, DATA, "crm_cust_info"), resolve_as_of(spark)))
     assert "partial_min" in plan
