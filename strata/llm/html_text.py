@@ -9,6 +9,10 @@ of a host's pages are searched for long runs that stand on several pages: every
 suffix of the streams is keyed by its first ``RUN`` words, which brings together
 what would be neighbours in the host's suffix array.  Words covered by such runs
 are removed, and what is unique to the page stays.
+
+A run is boilerplate only if it stands on two pages that otherwise differ.  Of equal
+pages one counts, and pages with hardly a word of their own, such as an article's
+second copy with another date, do not count.  So an article on several pages stays.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from strata.llm.words import Rolling, row_of, text_blocks
 from strata.session import checkpoint_dir
 
 RUN = 12
+OWN_PERCENT = 10
 
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q
 s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -37,6 +42,7 @@ SKIPPED_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcru
 cookie cookies disqus footer menu menus nav navbar navigation newsletter notice notices popup promo related
 share sidebar social sponsored subscribe toolbar""".split())
 SPACE = re.compile(r"\s+")
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class _Blocks(HTMLParser):
@@ -121,7 +127,7 @@ def _parsed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The place and first words of every suffix that has ``RUN`` words."""
     for batch in batches:
-        for block in text_blocks(batch.column(1)):
+        for block in text_blocks(batch.column(2)):
             starts, stops, offsets = block.words()
             at = np.arange(len(starts))
             at = at[at + RUN <= offsets[1:][row_of(offsets)]]
@@ -129,16 +135,27 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.searchsorted(offsets, at, side="right") - 1
             where = pa.array(block.first + row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(where), batch.column(2).take(where), pa.array(at - offsets[row], pa.int32()),
+                [batch.column(0).take(where), batch.column(1).take(where), pa.array(at - offsets[row], pa.int32()),
                  pa.array(head.view(np.int64))], ["row_id", "host", "place", "head"])
 
 
+def _own_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages of which at least ``OWN_PERCENT`` of the words are in no run at the given places."""
+    for batch in batches:
+        keep = []
+        for text, places in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            words = len(WORD.findall(text)) if places else 0
+            covered = {word for place in places or () for word in range(place, place + RUN)}
+            keep.append(not places or 100 * (words - len(covered)) >= OWN_PERCENT * words)
+        yield batch.select([0, 1, 2]).filter(pa.array(keep, pa.bool_()))
+
+
 def _unique_text(text: str, places: list[int]) -> str:
     """The text without the runs that begin at the given words."""
     covered = {word for place in places for word in range(place, place + RUN)}
     kept, number = [], 0
     for block in text.split("\n\n"):
-        words = re.findall(r"[^\x20\x09-\x0D]+", block)
+        words = WORD.findall(block)
         stay = [word for i, word in enumerate(words, number) if i not in covered]
         number += len(words)
         if stay:
@@ -153,6 +170,18 @@ def _unique_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row_id", "text"])
 
 
+def _repeated_runs(suffixes: DataFrame) -> DataFrame:
+    """The runs (host, head) that stand on several pages of a host."""
+    return suffixes.groupBy("host", "head").agg(F.min("row_id").alias("low"), F.max("row_id").alias("high")
+                                                ).filter("low < high").select("host", "head")
+
+
+def _run_places(suffixes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where the given runs begin on each page."""
+    return suffixes.join(runs, ["host", "head"], "left_semi").groupBy("row_id").agg(
+        F.collect_list("place").alias("places"))
+
+
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
               html_column: str = "html") -> DataFrame:
     """Each page's id, url and main ``text``: its blocks, in page order, two line feeds between.
@@ -167,13 +196,17 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     parsed = rows.mapInArrow(_parsed_rows, f"row_id {kind}, text string, marked boolean").checkpoint()
     urls = pages.select(F.col(id_column).alias("row_id"), F.col(url_column).alias("url"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    plain = parsed.filter("not marked and text != ''")
-    suffixes = plain.join(urls, "row_id").select("row_id", "text", host.alias("host")).mapInArrow(
-        _suffix_rows, f"row_id {kind}, host string, place int, head long")
-    repeated = suffixes.groupBy("host", "head").agg(F.min("row_id").alias("low"), F.max("row_id").alias("high")
-                                                    ).filter("low < high").select("host", "head")
-    places = suffixes.join(repeated, ["host", "head"], "left_semi").groupBy("row_id").agg(
-        F.collect_list("place").alias("places"))
+    plain = parsed.filter("not marked and text != ''").join(urls, "row_id").select(
+        "row_id", host.alias("host"), "text")
+
+    def suffixes(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(_suffix_rows, f"row_id {kind}, host string, place int, head long")
+
+    first = plain.groupBy("host", F.xxhash64("text")).agg(F.min("row_id").alias("row_id")).select("row_id")
+    different = plain.join(first, "row_id", "left_semi")
+    shared = _run_places(suffixes(different), _repeated_runs(suffixes(different)))
+    own = different.join(shared, "row_id", "left").mapInArrow(_own_rows, f"row_id {kind}, host string, text string")
+    places = _run_places(suffixes(plain), _repeated_runs(suffixes(own)))
     unique = plain.select("row_id", "text").join(places, "row_id", "left").mapInArrow(
         _unique_rows, f"row_id {kind}, text string")
     texts = parsed.filter("marked or text = ''").select("row_id", "text").unionByName(unique)

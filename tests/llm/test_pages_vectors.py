@@ -20,6 +20,23 @@ def test_main_text(spark):
                    6: "one two three four five six seven eight nine ten eleven twelve"}
 
 
+def test_an_article_on_several_pages_stays(spark):
+    menu = "<div>" + " ".join(f"menu{i}" for i in range(20)) + "</div>"
+    article, third, fourth = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    comments = " ".join(f"reply{i}" for i in range(40))
+    pages = [(1, f"{menu}<div>{article}</div>"), (2, f"{menu}<div>{article}</div>"),
+             (3, f"{menu}<div>{article}</div><div>3 May</div>"),
+             (4, f"{menu}<div>{article}</div><div>{comments}</div>"),
+             (5, f"{menu}<div>{third}</div>"), (6, f"{menu}<div>{fourth}</div>"), (7, menu)]
+    table = spark.createDataFrame([(i, "http://h/", html) for i, html in pages], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text(table).collect()}
+    assert got == {1: article, 2: article, 3: f"{article}\n\n3 May", 4: f"{article}\n\n{comments}",
+                   5: third, 6: fourth, 7: ""}
+    # Without other pages, two copies of a page show no boilerplate at all.
+    alone = {r.text for r in main_text(table.filter("page_id < 3")).collect()}
+    assert alone == {" ".join(f"menu{i}" for i in range(20)) + f"\n\n{article}"}
+
+
 def test_near_duplicate_vectors(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE_ROWS", 16)
     draw = np.random.default_rng(1)
