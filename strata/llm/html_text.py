@@ -35,71 +35,127 @@ OWN_PERCENT = 10
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q
 s samp small span strike strong sub sup time tt u var wbr""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset("""aside button dialog footer form head iframe nav noscript object script select style
-svg template textarea title""".split())
+UNSEEN_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
+SKIPPED = frozenset("aside dialog footer form nav".split())
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form navigation search".split())
 SKIPPED_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
 cookie cookies disqus footer menu menus nav navbar navigation newsletter notice notices popup promo related
 share sidebar social sponsored subscribe toolbar""".split())
+OTHERS_NAMES = frozenset("comment comments disqus related".split())
+# Says of an element that it has or lacks a part, not that it is one.
+LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
+# Why an element is left out, weakest first.
+PART, OTHERS, UNSEEN = 1, 2, 3
+# Where a block stands: in an article inside a part that is left out, in ``main``, or in the article.
+WRAPPED, IN_MAIN, IN_ARTICLE = 1, 2, 3
+# By start tag: the open elements that it ends, looked for up to the nearest of some others.
+ENDS = {tag: (frozenset(ended.split()), frozenset(limits.split())) for tags, ended, limits in (
+    ("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form
+     h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul""",
+     "p", "button caption object table td template th"),
+    ("li", "li", "article main menu ol table td th ul"),
+    ("dd dt", "dd dt", "article dl main table td th"),
+    ("td th", "caption colgroup td th", "table"),
+    ("tr", "caption colgroup td th tr", "table"),
+    ("tbody tfoot thead", "caption colgroup tbody td tfoot th thead tr", "table")) for tag in tags.split()}
 SPACE = re.compile(r"\s+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's text blocks, each with whether it is in the marked article."""
+    """Collects a page's text blocks, each with where it stands.
+
+    Elements end where HTML ends them, also without an end tag.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, str]] = []
+        self.blocks: list[tuple[int, str]] = []
         self._text: list[str] = []
-        self._skipped, self._depth, self._article = "", 0, 0
+        # Each open element's tag, and the two values below as they were before it.
+        self._open: list[tuple[str, int, int]] = []
+        self._skipped, self._article = 0, 0
 
     def flush(self) -> None:
         text = SPACE.sub(" ", "".join(self._text)).strip()
         if text:
-            self.blocks.append((self._article > 0, text))
+            self.blocks.append((self._article, text))
         self._text = []
 
-    def _leave_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or (tag == "header" and not self._article):
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
+    def _leave_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in UNSEEN_TAGS:
+            return UNSEEN
+        if tag in ("article", "main"):
+            return 0
+        found = PART if tag in SKIPPED or (tag == "header" and not self._article) else 0
         for name, value in attrs:
             if name == "hidden" or (name == "role" and value in SKIPPED_ROLES):
-                return True
-            if name in ("class", "id") and value and not SKIPPED_NAMES.isdisjoint(
-                    re.split(r"[^a-z]+", value.lower())):
-                return True
-        return False
+                found = max(found, PART)
+            elif name in ("class", "id") and value:
+                names = re.split(r"[^a-z]+", LAYOUT_NAME.sub(" ", value.lower()))
+                if not SKIPPED_NAMES.isdisjoint(names):
+                    found = max(found, PART if OTHERS_NAMES.isdisjoint(names) else OTHERS)
+        return found
+
+    def _close(self, place: int) -> None:
+        """End an open element and all inside it."""
+        if not self._skipped:
+            self.flush()
+        _, self._skipped, self._article = self._open[place]
+        del self._open[place:]
+
+    def _end_before(self, tag: str) -> None:
+        ended, limits = ENDS[tag]
+        last = None
+        for place in range(len(self._open) - 1, -1, -1):
+            name = self._open[place][0]
+            if name in ended:
+                last = place
+            elif name in limits:
+                break
+        if last is not None:
+            self._close(last)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipped:
-            self._depth += tag == self._skipped
+        if tag in ENDS and self._skipped < UNSEEN:
+            self._end_before(tag)
+        if not self._skipped:
+            if tag not in INLINE:
+                self.flush()
+            elif tag == "br":
+                self._text.append(" ")
+        if tag in VOID or tag in ("html", "head", "body"):
             return
-        if tag not in INLINE:
+        before = (tag, self._skipped, self._article)
+        if not self._skipped:
+            self._skipped = self._leave_out(tag, attrs)
+            if tag in ("article", "main") and self._article != WRAPPED:
+                self._article = max(self._article, IN_ARTICLE if tag == "article" else IN_MAIN)
+        elif (tag == "article" and self._skipped < OTHERS) or (
+                tag == "main" and self._skipped < UNSEEN and not self._article):
             self.flush()
-        elif tag == "br":
-            self._text.append(" ")
-        if tag not in VOID and self._leave_out(tag, attrs):
-            self._skipped, self._depth = tag, 1
-        elif tag in ("article", "main"):
-            self._article += 1
+            self._skipped, self._article = 0, WRAPPED if tag == "article" else IN_MAIN
+        else:
+            self._skipped = max(self._skipped, self._leave_out(tag, attrs))
+        if tag not in INLINE or self._skipped:
+            self._open.append(before)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if not self._skipped and (tag not in INLINE or tag == "br"):
             self.handle_starttag("br" if tag == "br" else "hr", attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped:
-            self._depth -= tag == self._skipped
-            if not self._depth:
-                self._skipped = ""
-            return
-        if tag not in INLINE:
+        if not self._skipped and tag not in INLINE:
             self.flush()
-        if tag in ("article", "main"):
-            self._article = max(0, self._article - 1)
+        for place in range(len(self._open) - 1, -1, -1):
+            name, skipped, _ = self._open[place]
+            if name == tag:
+                # An inline end tag does not end blocks, unless the text left out began with it.
+                if tag not in INLINE or not skipped or place == len(self._open) - 1:
+                    self._close(place)
+                return
+            if name in ("article", "main") and tag not in ("article", "main"):
+                return
 
     def handle_data(self, data: str) -> None:
         if not self._skipped:
@@ -107,13 +163,22 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str) -> tuple[list[str], bool]:
-    """The text blocks that may be the article, and whether the page marked them."""
+    """The text blocks that may be the article, and whether the page marked them.
+
+    An article inside a part that is left out is the page's own if no other is marked
+    and it is longer than the text outside: then the part is a wrapper, not a sidebar
+    with other pages' articles.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
-    marked = [text for article, text in parser.blocks if article]
-    return marked or [text for _, text in parser.blocks], bool(marked)
+    wrapped = [text for place, text in parser.blocks if place == WRAPPED]
+    marked = [text for place, text in parser.blocks if place > WRAPPED]
+    others = marked or [text for place, text in parser.blocks if not place]
+    if all(place < IN_ARTICLE for place, _ in parser.blocks) and sum(map(len, wrapped)) > sum(map(len, others)):
+        return wrapped, True
+    return others, bool(marked)
 
 
 def _parsed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

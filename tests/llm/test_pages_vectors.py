@@ -1,10 +1,11 @@
 """Page, embedding and archive operators on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 
 from strata.llm import vectors
 from strata.llm.fixity import audit_replicas
-from strata.llm.html_text import main_text
+from strata.llm.html_text import main_text, page_blocks
 from strata.llm.vectors import near_duplicate_vectors
 
 
@@ -37,6 +38,24 @@ def test_an_article_on_several_pages_stays(spark):
     assert alone == {" ".join(f"menu{i}" for i in range(20)) + f"\n\n{article}"}
 
 
+@pytest.mark.parametrize("html,blocks", [
+    ("<html><head><title>T</title><meta charset=x><body><p>text", ["text"]),
+    ("<div><p class=notice>old<p>text</div>", ["text"]),
+    ("<div><p class=notice>old</div>text", ["text"]),
+    ("<ul><li class=promo>buy<ul><li>now</ul><li>text</ul>after", ["text", "after"]),
+    ("<table><tr><td class=sidebar>links<td>text<tr><td>more</table>", ["text", "more"]),
+    ("<div class='has-sidebar'><div class=sidebar>links</div><p>text</div>", ["text"]),
+    ("<p>top</p><form><div>menu</div><article>long text</article></form>", ["long text"]),
+    ("<p>top</p><div class='sidebar-layout'><main>text<aside>links</aside></main></div>", ["text"]),
+    ("<div>the post itself</div><div class=sidebar><article>teaser</article></div>", ["the post itself"]),
+    ("<p>post</p><div id=comments><article>a long reply</article></div>", ["post"]),
+    ("<article>text</article><aside><article>a longer teaser</article></aside>", ["text"]),
+    ("a <span class=ad>x <span>y</span> z</span>b", ["a b"]),
+])
+def test_parts_end_where_html_ends_them(html, blocks):
+    assert page_blocks(html)[0] == blocks
+
+
 def test_near_duplicate_vectors(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE_ROWS", 16)
     draw = np.random.default_rng(1)
