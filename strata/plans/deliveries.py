@@ -36,6 +36,9 @@ LOADED_FILES = "loaded_files"
 FILE_ROWS = 1_000_000
 SILVER_SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
                         "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
+INCREMENTAL_SCHEMA = """sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date,
+sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, dwh_create_date timestamp,
+source_file string"""
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
                     "cst_gndr", "cst_create_date"]
 
@@ -108,13 +111,14 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.createDataFrame([], "source_file string")
 
 
-def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataFrame,
+def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataFrame | None,
                        lines: DataFrame, as_of: datetime | None = None,
                        run_time: datetime | None = None) -> DataFrame:
     """Append newly delivered sales files to the incremental silver sales.
 
     The table is partitioned by ``source_file``; history rows sit in the
-    NULL partition and are written only when the table is first created.
+    NULL partition and are written only when the table has none.  Without
+    ``history`` only the files are appended.
     Each delivered file becomes its own partition, written with dynamic
     partition overwrite.  ``audit.loaded_files`` names the files once their rows
     are committed; a file that it does not name, because a run was stopped, is
@@ -127,7 +131,7 @@ def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataF
     path = f"{warehouse.root}/silver/{INCREMENTAL_SALES}"
     loaded = loaded_files(warehouse)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if loaded.filter(F.col("source_file").isNull()).isEmpty():
+    if history is not None and loaded.filter(F.col("source_file").isNull()).isEmpty():
         base = (build_silver_sales(history, as_of)
                 .withColumn("source_file", F.lit(None).cast("string")))
         (base.write.mode("overwrite").options(**writer_opts)
@@ -145,14 +149,16 @@ def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataF
     spread = F.floor(F.col("_line") / FILE_ROWS)
     appended = appended.repartition("source_file", spread).drop("_line")
     appended.write.mode("overwrite").options(**writer_opts).partitionBy("source_file").parquet(path)
-    sources = loaded.unionByName(new_rows.select(F.col("file_name").alias("source_file"))).unionByName(
-        spark.createDataFrame([(None,)], "source_file string"))
+    sources = loaded.unionByName(new_rows.select(F.col("file_name").alias("source_file")))
+    if history is not None:
+        sources = sources.unionByName(spark.createDataFrame([(None,)], "source_file string"))
     warehouse.refresh(sources.distinct(), "audit", LOADED_FILES)
     return read_incremental_sales(spark, warehouse)
 
 
 def read_incremental_sales(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    table = spark.read.parquet(f"{warehouse.root}/silver/{INCREMENTAL_SALES}")
+    # Declared, as a table without rows has no file to take the columns from.
+    table = spark.read.schema(INCREMENTAL_SCHEMA).parquet(f"{warehouse.root}/silver/{INCREMENTAL_SALES}")
     return table.select(*SILVER_SALES_COLUMNS, "source_file", "dwh_create_date")
 
 

@@ -187,17 +187,19 @@ def refresh_with_deliveries(spark: SparkSession, warehouse: Warehouse, sources:
                             lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Take delivered sales and customer files into silver and rebuild the star schema.
 
-    Each sales file is appended once and delivered customers are merged in, so a
-    second run, or one started again after a stop, ends with the same tables.
-    Returns the log of the gold tables."""
+    The six silver tables are rebuilt from the given extracts.  Each sales file is appended
+    once, beside the sales history, and delivered customers are merged in, so a second run,
+    or one started again after a stop, ends with the same tables.  Returns the log of the
+    gold tables."""
     as_of = resolve_as_of(spark, as_of)
     warehouse.setup()
     for name, build in SILVER_BUILDERS.items():
-        if name != "crm_sales_details":
-            warehouse.refresh(build(sources[name], as_of), "silver", name)
+        warehouse.refresh(build(sources[name], as_of), "silver", name)
     upsert_customers(spark, warehouse, lines, as_of)
-    sales = append_sales_files(spark, warehouse, sources["crm_sales_details"], lines, as_of)
-    return publish_gold(spark, warehouse, on_failure="raise", sales=sales)
+    delivered = append_sales_files(spark, warehouse, None, lines, as_of).filter("source_file is not null")
+    history = warehouse.read("silver", "crm_sales_details")
+    return publish_gold(spark, warehouse, on_failure="raise",
+                        sales=history.unionByName(delivered.select(history.columns)))
 
 
 def stored_layers(warehouse: Warehouse, as_of: datetime) -> Layers:

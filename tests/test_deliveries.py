@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import deliveries as dl
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, sf_dir
 
 
 @pytest.mark.parametrize("build,sql", [
@@ -115,3 +115,23 @@ def test_refresh_with_deliveries_matches_sql_and_is_stable(spark, data_dir):
     from strata.plans import jobs
     assert_same_rows(jobs.refresh_with_deliveries_job(spark, data_dir), dl.REFRESH_WITH_DELIVERIES_SQL, data_dir)
     assert_same_rows(jobs.refresh_with_deliveries_job(spark, data_dir), dl.REFRESH_WITH_DELIVERIES_SQL, data_dir)
+
+
+def _delivery_warehouse(spark):
+    import tempfile
+    from uuid import uuid4
+
+    from strata.sources.warehouse import Warehouse
+    return Warehouse(spark, tempfile.mkdtemp(prefix="strata-refresh-"), prefix=f"ref_{uuid4().hex}_")
+
+
+def test_refresh_with_deliveries_takes_a_changed_sales_extract(spark):
+    from strata.plans import jobs
+    from strata.plans.context import extracts
+    src, wh = extracts(spark, sf_dir("sf0.001")), _delivery_warehouse(spark)
+    lines, sales = dl.extract_lines(spark, sf_dir("sf0.001")), src["crm_sales_details"]
+    delivered = {r.sls_ord_num for r in dl.build_ingest_sales(lines).collect()}
+    for history in (sales.limit(5), sales, sales.limit(0)):
+        jobs.refresh_with_deliveries(spark, wh, src | {"crm_sales_details": history}, lines)
+        orders = {r.order_number for r in wh.read("gold", "fact_sales").collect()}
+        assert orders == delivered | {r.sls_ord_num for r in history.collect()}
