@@ -205,18 +205,28 @@ def merge_customers(current: DataFrame, delivered: DataFrame, run_time: datetime
         F.when(F.col("_w._rank") == 1, "delivery").otherwise("base").alias("source"))
 
 
+def with_delivered_customers(warehouse: Warehouse, base: DataFrame) -> DataFrame:
+    """``base`` and the records of earlier deliveries in ``silver.crm_cust_info``, to be merged."""
+    if not warehouse.exists("silver", "crm_cust_info"):
+        return base
+    current = warehouse.read("silver", "crm_cust_info")
+    if "source_file" not in current.columns:
+        return base
+    return base.unionByName(current.filter(F.col("source_file").isNotNull()), allowMissingColumns=True)
+
+
 def upsert_customers(spark: SparkSession, warehouse: Warehouse, lines: DataFrame,
-                     run_time: datetime | None = None) -> DataFrame:
-    """Merge delivered customer files into ``silver.crm_cust_info``.
+                     run_time: datetime | None = None, current: DataFrame | None = None) -> DataFrame:
+    """Merge delivered customer files into ``current``, by default ``silver.crm_cust_info``.
 
-    The merged table is written as a new version and published atomically;
+    The merged table is written as a new version of that table and published atomically;
     bad lines go to ``audit.quarantined_lines``.  Returns the merged rows with
     their ``source``."""
     run_time = run_time or datetime.now(timezone.utc)
     classified = classify(lines)
     keep_quarantined(warehouse, bad_lines(classified))
-    merged = merge_customers(warehouse.read("silver", "crm_cust_info"),
-                             good_rows(classified, CUSTOMER_FILES), run_time)
+    current = warehouse.read("silver", "crm_cust_info") if current is None else current
+    merged = merge_customers(current, good_rows(classified, CUSTOMER_FILES), run_time)
     warehouse.refresh(merged.drop("source"), "silver", "crm_cust_info")
     return warehouse.read("silver", "crm_cust_info").select(
         *CUSTOMER_COLUMNS, F.when(F.col("source_file").isNotNull(), "delivery").otherwise("base").alias("source"))

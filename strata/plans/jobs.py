@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from strata.plans.checks import Layers, suite_report
 from strata.plans.context import extracts, reporting_time, resolve_as_of
-from strata.plans.deliveries import append_sales_files, extract_lines, upsert_customers
+from strata.plans.deliveries import (
+    append_sales_files, extract_lines, upsert_customers, with_delivered_customers,
+)
 from strata.plans.gold import (
     build_dim_customers, build_dim_products, build_fact_sales, star_from_warehouse,
 )
@@ -187,15 +189,18 @@ def refresh_with_deliveries(spark: SparkSession, warehouse: Warehouse, sources:
                             lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Take delivered sales and customer files into silver and rebuild the star schema.
 
-    The six silver tables are rebuilt from the given extracts.  Each sales file is appended
-    once, beside the sales history, and delivered customers are merged in, so a second run,
-    or one started again after a stop, ends with the same tables.  Returns the log of the
-    gold tables."""
+    The six silver tables are rebuilt from the given extracts.  What was delivered stays:
+    each sales file is appended once, beside the sales history, and customers are merged
+    with those of earlier deliveries.  So a second run, or one started again after a stop,
+    ends with the same tables, and a run may bring new files only.  Returns the log of
+    the gold tables."""
     as_of = resolve_as_of(spark, as_of)
     warehouse.setup()
-    for name, build in SILVER_BUILDERS.items():
-        warehouse.refresh(build(sources[name], as_of), "silver", name)
-    upsert_customers(spark, warehouse, lines, as_of)
+    silver = {name: build(sources[name], as_of) for name, build in SILVER_BUILDERS.items()}
+    for name, rows in silver.items():
+        if name != "crm_cust_info":
+            warehouse.refresh(rows, "silver", name)
+    upsert_customers(spark, warehouse, lines, as_of, with_delivered_customers(warehouse, silver["crm_cust_info"]))
     delivered = append_sales_files(spark, warehouse, None, lines, as_of).filter("source_file is not null")
     history = warehouse.read("silver", "crm_sales_details")
     return publish_gold(spark, warehouse, on_failure="raise",

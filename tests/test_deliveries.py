@@ -135,3 +135,20 @@ def test_refresh_with_deliveries_takes_a_changed_sales_extract(spark):
         jobs.refresh_with_deliveries(spark, wh, src | {"crm_sales_details": history}, lines)
         orders = {r.order_number for r in wh.read("gold", "fact_sales").collect()}
         assert orders == delivered | {r.sls_ord_num for r in history.collect()}
+
+
+def test_refresh_with_deliveries_keeps_earlier_customers(spark):
+    from strata.plans import jobs
+    from strata.plans.context import extracts
+    src, wh = extracts(spark, sf_dir("sf0.001")), _delivery_warehouse(spark)
+    known = src["crm_cust_info"].filter("cst_id is not null").first().cst_id
+    # Made-up customer files: a change of a known customer and two new customers.
+    rows = [("crm/cust_info_1.csv", 1, "cst_id"), ("crm/cust_info_1.csv", 2, f"{known},CU1,Changed,Lee,M,F,2020-02-29"),
+            ("crm/cust_info_1.csv", 3, "900001,CU2,First,Ng,S,M,2020-02-29"),
+            ("crm/cust_info_2.csv", 1, "cst_id"), ("crm/cust_info_2.csv", 2, "900002,CU3,Second,Ray,S,M,2020-02-29")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    for number in (1, 2):
+        jobs.refresh_with_deliveries(spark, wh, src, lines.filter(F.col("file_name").contains(f"_{number}.")))
+    names = {r.cst_id: r.cst_firstname for r in wh.read("silver", "crm_cust_info").filter(
+        F.col("cst_id").isin(known, 900001, 900002)).collect()}
+    assert names == {known: "Changed", 900001: "First", 900002: "Second"}
