@@ -27,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of every near-duplicate group."""
+    """One document, that of the smallest id, of every near-duplicate group.
+
+    Rows that are equal in all columns are one document."""
     others = near_duplicate_groups(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti")
+    return kept.withColumn("_row", F.xxhash64(*docs.columns)).dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,11 +42,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, rounded to whole documents."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    copies = mix_sources(sized).groupBy("doc_id").agg(
+    """Documents as often as the mix of sources takes them, rounded to whole documents.
+
+    Rows that are equal in all columns are one document.  Rows are told apart by a hash
+    of their columns, so they need no id."""
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns)).dropDuplicates(["_row"])
+    sized = rows.select(F.col("_row").alias("doc_id"), "source", word_count(F.col("text")).alias("size")).checkpoint()
+    copies = mix_sources(sized).groupBy(F.col("doc_id").alias("_row")).agg(
         F.round(F.sum("taken") / F.first("size")).cast("int").alias("_copies")).filter("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn(
+    return rows.join(copies, "_row").withColumn(
         "_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

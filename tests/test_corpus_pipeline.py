@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline on small rows made up for the tests."""
+
+from collections import Counter
+
+import corpus_pipeline
+
+
+def test_repeated_rows_are_one_document(spark):
+    rows = [(i, " ".join(f"{i}w{j}" for j in range(30 + i)), "ab"[i % 2]) for i in range(20)]
+    once = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    twice = once.unionByName(once.filter("doc_id < 5"))
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, twice, "").collect())) == rows
+    mixed = Counter(r.doc_id for r in corpus_pipeline.mix(spark, twice, "").collect())
+    assert mixed == Counter(r.doc_id for r in corpus_pipeline.mix(spark, once, "").collect())
+    assert mixed and max(mixed.values()) <= 3
