@@ -42,6 +42,11 @@ class Link:
     intercept: float
 
 
+def min_docs(labelled: int) -> int:
+    """How many of the labelled documents must hold a feature: few labels need rare words, too."""
+    return min(MIN_DOCS, max(2, labelled // 100))
+
+
 def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, rows, row of each feature, feature hash); features may repeat."""
     for block in text_blocks(column, fold_case=True):
@@ -105,7 +110,7 @@ def fit_link(rows: np.ndarray, places: np.ndarray, vocabulary: np.ndarray, earli
     seen = _sums(places, len(vocabulary), np.ones(n), rows)
     hits = _sums(places, len(vocabulary), labels, rows)
     score = np.abs(hits - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
-    score[seen < MIN_DOCS] = 0
+    score[seen < min_docs(n)] = 0
     chosen = np.sort(np.argsort(-score, kind="stable")[:FEATURES])
     chosen = chosen[score[chosen] > 2]
     if rate in (0.0, 1e-4) or not n:
@@ -196,9 +201,10 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_column: str = "te
     sample = (labelled.filter(flags.isNotNull()).select(F.col(text_column).alias("text"), flags.alias("labels"),
                                                         F.xxhash64(id_column).alias("draw"))
               .orderBy("draw", "text").limit(SAMPLE).select("text", "labels").checkpoint())
-    # Bounded by the sample: a feature stands in MIN_DOCS of its documents at least.
+    least = min_docs(sample.count())
+    # Bounded by the sample: a feature stands in several of its documents.
     features = (sample.repartition(16).mapInArrow(_feature_rows, "feature long").groupBy("feature").count()
-                .filter(F.col("count") >= MIN_DOCS).select("feature").toArrow()["feature"].to_numpy())
+                .filter(F.col("count") >= least).select("feature").toArrow()["feature"].to_numpy())
     vocabulary = spark.sparkContext.broadcast(np.sort(features.view(np.uint64)))
     model = (sample.repartition(16).mapInArrow(_example_rows(vocabulary), "labels string, places binary")
              .repartition(1).mapInArrow(_model_rows(vocabulary, len(categories)), "model binary").first())

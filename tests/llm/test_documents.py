@@ -158,3 +158,13 @@ def test_chain_learns_the_bad_words(spark):
     assert sum(r.rejected == (r.doc_id % 5 == 0) for r in rest) >= 0.98 * len(rest)
     odd = classify(table(spark, [None, ""]), chain, threshold, ["junk", "toxic"]).collect()
     assert [r.rejected for r in odd] == [False, False]
+
+
+def test_chain_learns_from_few_labels(spark):
+    # Made-up texts; each "zork" word stands for an abusive word and is in four of them.
+    rows = [(i, " ".join(f"w{(i * 7 + j * j) % 60}" for j in range(20)) + (f" zork{i // 8 % 3}" if i % 8 == 0 else ""),
+             0, int(i % 8 == 0)) for i in range(96)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, junk int, toxic int")
+    chain, threshold = fit_chain(docs, ["junk", "toxic"])
+    odds = {r.doc_id: r.toxic for r in classify(docs, chain, threshold, ["junk", "toxic"]).collect()}
+    assert min(odds[i] for i in odds if i % 8 == 0) > max(odds[i] for i in odds if i % 8)
