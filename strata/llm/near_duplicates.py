@@ -191,13 +191,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     Returns the id, ``n_shingles`` and ``component_id``, the smallest id that the
     document reaches by links, itself included.  Texts are lower-cased (A-Z); with
     fewer than five words the whole text is one shingle; null and blank texts have
-    none and link with nothing.  Ids must be unique integers; rows without one are
-    left out.  Other columns are ignored.
+    none and link with nothing.  Ids must be unique integers; rows without one link
+    with nothing and have no group.  Other columns are ignored.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    texts = docs.select(F.col(id_column).cast("long").alias("row_id"),
-                        F.col(text_column).alias("text")).filter("row_id is not null")
+    every = docs.select(F.col(id_column).cast("long").alias("row_id"), F.col(text_column).alias("text"))
+    texts, unnamed = every.filter("row_id is not null"), every.filter("row_id is null")
     sets = texts.mapInArrow(_set_rows, "row_id long, size long, print long").checkpoint()
     equal = sets.filter("size > 0").groupBy("size", "print").agg(F.min("row_id").alias("first"))
     sets = sets.join(equal, ["size", "print"], "left").select(
@@ -235,9 +235,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     more = linked(_candidates(grouped.filter("outside"), grouped, percent,
                               "component_l != component_r and (row_id_l < row_id_r or not outside_r)"))
     groups = connected_components(links.unionByName(more))
-    return (sets.join(groups, sets["first"] == groups["node"], "left")
-            .select(F.col("row_id").alias(id_column), F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "first").alias("component_id")))
+    found = sets.join(groups, sets["first"] == groups["node"], "left").select(
+        "row_id", "size", F.coalesce("component", "first").alias("component_id"))
+    alone = unnamed.mapInArrow(_set_rows, "row_id long, size long, print long").select(
+        "row_id", "size", F.col("row_id").alias("component_id"))
+    return found.unionByName(alone).withColumnsRenamed({"row_id": id_column, "size": "n_shingles"})
 
 
 def documents_grouped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,15 +209,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     Windows are judged on the input, within and across documents, so of a
     repeated passage no copy stays.  Returns one row per document: the id,
     ``n_words``, ``n_removed``, ``kept_sha256`` and (``with_text``) ``kept_text``,
-    the remaining words joined by one space.  Ids must be unique and not null.
+    the remaining words joined by one space.  Ids must be unique; rows without one
+    lose no words, and their passages do not count as repeats.
     Null and empty texts have no words; texts shorter than the window lose none.
     Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     rounds = max(1, window.bit_length() - 2)
     # With this filter both joins below read the same exchange: texts move once.
-    texts = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("text")).filter(
-        "row_id is not null")
+    every = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("text"))
+    texts = every.filter("row_id is not null")
     key_type = texts.schema["row_id"].dataType.simpleString()
     rows = f"row_id {key_type}, place int, key bigint"
     anchors = texts.mapInArrow(_anchor_rows(window, rounds), rows)
@@ -225,7 +226,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     windows = texts.join(shared, "row_id").mapInArrow(_candidate_rows(window, rounds), rows)
     single = _places(windows, shared=False).withColumnRenamed("places", "single")
     marks = shared.join(single, "row_id", "left")
-    kept = texts.join(marks, "row_id", "left").mapInArrow(
+    marked = texts.join(marks, "row_id", "left").unionByName(every.filter("row_id is null"), allowMissingColumns=True)
+    kept = marked.mapInArrow(
         _kept_rows(window, rounds, with_text),
         f"row_id {key_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
     kept = kept.withColumnRenamed("row_id", id_column)

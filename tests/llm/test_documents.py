@@ -168,3 +168,12 @@ def test_chain_learns_from_few_labels(spark):
     chain, threshold = fit_chain(docs, ["junk", "toxic"])
     odds = {r.doc_id: r.toxic for r in classify(docs, chain, threshold, ["junk", "toxic"]).collect()}
     assert min(odds[i] for i in odds if i % 8 == 0) > max(odds[i] for i in odds if i % 8)
+
+
+def test_rows_without_an_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "a b")], "doc_id long, text string")
+    groups = near_duplicate_groups(docs).collect()
+    assert sorted(map(tuple, groups), key=str) == [(1, 46, 1), (2, 46, 1), (None, 1, None), (None, 46, None)]
+    kept = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_text").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, 50, 50, ""), (2, 50, 50, ""), (None, 2, 0, "a b"), (None, 50, 0, text)]

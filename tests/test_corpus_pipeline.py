@@ -13,3 +13,10 @@ def test_repeated_rows_are_one_document(spark):
     mixed = Counter(r.doc_id for r in corpus_pipeline.mix(spark, twice, "").collect())
     assert mixed == Counter(r.doc_id for r in corpus_pipeline.mix(spark, once, "").collect())
     assert mixed and max(mixed.values()) <= 3
+
+
+def test_rows_without_an_id_pass_the_stages(spark):
+    rows = [(None if i < 4 else i, " ".join(f"{i}w{j}" for j in range(30)), "a") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix):
+        assert sorted(map(tuple, stage(spark, docs, "").collect()), key=str) == sorted(rows, key=str)
