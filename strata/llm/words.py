@@ -46,9 +46,13 @@ class TextBlock:
 
     def words(self, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte starts and ends of all words, and each text's first word number."""
+        return self.runs(~separators[self.data])
+
+    def runs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``words``, for the maximal runs of chosen bytes."""
         size = len(self.data)
         inside = np.zeros(size + 2, dtype=bool)
-        np.logical_not(separators[self.data], out=inside[1:-1])
+        inside[1:-1] = chosen
         begins = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
         # A word never spans two texts, even where no space lies between them.
