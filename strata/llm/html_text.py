@@ -92,7 +92,9 @@ class _Blocks(HTMLParser):
             if name == "hidden" or (name == "role" and value in SKIPPED_ROLES):
                 found = max(found, PART)
             elif name in ("class", "id") and value:
-                names = re.split(r"[^a-z]+", LAYOUT_NAME.sub(" ", value.lower()))
+                # Inside an article, "related-work" is a section: only a whole name counts.
+                names = value.lower().split() if self._article else re.split(
+                    r"[^a-z]+", LAYOUT_NAME.sub(" ", value.lower()))
                 if not SKIPPED_NAMES.isdisjoint(names):
                     found = max(found, PART if OTHERS_NAMES.isdisjoint(names) else OTHERS)
         return found
@@ -185,8 +187,8 @@ def _parsed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = [page_blocks(html or "") for html in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(["\n\n".join(blocks) for blocks, _ in pages], pa.string()),
-             pa.array([marked for _, marked in pages], pa.bool_())], ["row_id", "text", "marked"])
+            [batch.column(0), batch.column(2), pa.array(["\n\n".join(blocks) for blocks, _ in pages], pa.string()),
+             pa.array([marked for _, marked in pages], pa.bool_())], ["row_id", "url", "text", "marked"])
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +234,8 @@ def _unique_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [_unique_text(text, places) if places else text for text, places in
                  zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row_id", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(texts, pa.string())],
+                                         ["row_id", "url", "text"])
 
 
 def _repeated_runs(suffixes: DataFrame) -> DataFrame:
@@ -256,13 +259,13 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     host.  Ids must be unique and not null; other columns are ignored.
     """
     checkpoint_dir(pages.sparkSession)
-    rows = pages.select(F.col(id_column).alias("row_id"), F.col(html_column).alias("html"))
+    rows = pages.select(F.col(id_column).alias("row_id"), F.col(html_column).alias("html"),
+                        F.col(url_column).cast("string").alias("url"))
     kind = rows.schema["row_id"].dataType.simpleString()
-    parsed = rows.mapInArrow(_parsed_rows, f"row_id {kind}, text string, marked boolean").checkpoint()
-    urls = pages.select(F.col(id_column).alias("row_id"), F.col(url_column).alias("url"))
+    parsed = rows.mapInArrow(_parsed_rows, f"row_id {kind}, url string, text string, marked boolean").checkpoint()
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    plain = parsed.filter("not marked and text != ''").join(urls, "row_id").select(
-        "row_id", host.alias("host"), "text")
+    unmarked = parsed.filter("not marked and text != ''")
+    plain = unmarked.select("row_id", host.alias("host"), "text")
 
     def suffixes(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(_suffix_rows, f"row_id {kind}, host string, place int, head long")
@@ -272,10 +275,10 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     shared = _run_places(suffixes(different), _repeated_runs(suffixes(different)))
     own = different.join(shared, "row_id", "left").mapInArrow(_own_rows, f"row_id {kind}, host string, text string")
     places = _run_places(suffixes(plain), _repeated_runs(suffixes(own)))
-    unique = plain.select("row_id", "text").join(places, "row_id", "left").mapInArrow(
-        _unique_rows, f"row_id {kind}, text string")
-    texts = parsed.filter("marked or text = ''").select("row_id", "text").unionByName(unique)
-    return texts.join(urls, "row_id").select(F.col("row_id").alias(id_column), F.col("url").alias(url_column), "text")
+    unique = unmarked.select("row_id", "text", "url").join(places, "row_id", "left").select(
+        "row_id", "text", "places", "url").mapInArrow(_unique_rows, f"row_id {kind}, url string, text string")
+    texts = parsed.filter("marked or text = ''").select("row_id", "url", "text").unionByName(unique)
+    return texts.withColumnsRenamed({"row_id": id_column, "url": url_column})
 
 
 def pages_as_text(spark: SparkSession, data_dir: str) -> DataFrame:

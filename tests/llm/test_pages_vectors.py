@@ -51,6 +51,8 @@ def test_an_article_on_several_pages_stays(spark):
     ("<p>post</p><div id=comments><article>a long reply</article></div>", ["post"]),
     ("<article>text</article><aside><article>a longer teaser</article></aside>", ["text"]),
     ("a <span class=ad>x <span>y</span> z</span>b", ["a b"]),
+    ("<article><h2 id=social-impact>head</h2><section id=related-work>text</section><p class='share big'>x</article>",
+     ["head", "text"]),
 ])
 def test_parts_end_where_html_ends_them(html, blocks):
     assert page_blocks(html)[0] == blocks
