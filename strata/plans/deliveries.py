@@ -23,6 +23,7 @@ from strata.plans.gold import (
 from strata.plans.silver import (
     SILVER_CUSTOMERS_SQL, build_silver_customers, build_silver_sales, silver_sales_sql,
 )
+from strata.session import checkpoint_dir
 from strata.sources.extracts import read_table
 from strata.sources.lines import (
     CUSTOMER_FILES, SALES_FILES, bad_lines, classify, file_audit, good_rows,
@@ -33,6 +34,8 @@ from strata.sources.warehouse import Warehouse, warehouse_for
 INCREMENTAL_SALES = "crm_sales_details_incremental"
 QUARANTINE = "quarantined_lines"
 LOADED_FILES = "loaded_files"
+WITHDRAWN_FILES = "withdrawn_files"
+DELIVERED_CUSTOMERS = "delivered_customers"
 FILE_ROWS = 1_000_000
 SILVER_SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
                         "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
@@ -111,6 +114,13 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.createDataFrame([], "source_file string")
 
 
+def withdrawn_files(warehouse: Warehouse) -> DataFrame:
+    """The sales files that were taken back and must not be loaded."""
+    if warehouse.exists("audit", WITHDRAWN_FILES):
+        return warehouse.read("audit", WITHDRAWN_FILES)
+    return warehouse.spark.createDataFrame([], "source_file string")
+
+
 def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataFrame | None,
                        lines: DataFrame, as_of: datetime | None = None,
                        run_time: datetime | None = None) -> DataFrame:
@@ -156,6 +166,13 @@ def append_sales_files(spark: SparkSession, warehouse: Warehouse, history: DataF
     return read_incremental_sales(spark, warehouse)
 
 
+def delivered_sales(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The silver sales rows of all loaded files but the withdrawn ones."""
+    rows = read_incremental_sales(spark, warehouse).filter("source_file is not null")
+    return rows.join(withdrawn_files(warehouse), "source_file", "left_anti").select(
+        *SILVER_SALES_COLUMNS, "dwh_create_date")
+
+
 def read_incremental_sales(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     # Declared, as a table without rows has no file to take the columns from.
     table = spark.read.schema(INCREMENTAL_SCHEMA).parquet(f"{warehouse.root}/silver/{INCREMENTAL_SALES}")
@@ -205,31 +222,28 @@ def merge_customers(current: DataFrame, delivered: DataFrame, run_time: datetime
         F.when(F.col("_w._rank") == 1, "delivery").otherwise("base").alias("source"))
 
 
-def with_delivered_customers(warehouse: Warehouse, base: DataFrame) -> DataFrame:
-    """``base`` and the records of earlier deliveries in ``silver.crm_cust_info``, to be merged."""
-    if not warehouse.exists("silver", "crm_cust_info"):
-        return base
-    current = warehouse.read("silver", "crm_cust_info")
-    if "source_file" not in current.columns:
-        return base
-    return base.unionByName(current.filter(F.col("source_file").isNotNull()), allowMissingColumns=True)
+def upsert_customers(spark: SparkSession, warehouse: Warehouse, crm_cust_info: DataFrame, lines: DataFrame,
+                     as_of: datetime | None = None) -> DataFrame:
+    """Merge delivered customer files into the silver customers built from the CRM extract.
 
-
-def upsert_customers(spark: SparkSession, warehouse: Warehouse, lines: DataFrame,
-                     run_time: datetime | None = None, current: DataFrame | None = None) -> DataFrame:
-    """Merge delivered customer files into ``current``, by default ``silver.crm_cust_info``.
-
-    The merged table is written as a new version of that table and published atomically;
-    bad lines go to ``audit.quarantined_lines``.  Returns the merged rows with
-    their ``source``."""
-    run_time = run_time or datetime.now(timezone.utc)
+    ``silver.delivered_customers`` keeps the latest delivered record of each customer and
+    its file and line, so later runs need not bring earlier files again.  It is published
+    together with ``silver.crm_cust_info``, which has its declared columns only.  Bad lines
+    go to ``audit.quarantined_lines``.  Returns the merged rows with their ``source``."""
+    as_of = resolve_as_of(spark, as_of)
+    warehouse.setup()
     classified = classify(lines)
     keep_quarantined(warehouse, bad_lines(classified))
-    current = warehouse.read("silver", "crm_cust_info") if current is None else current
-    merged = merge_customers(current, good_rows(classified, CUSTOMER_FILES), run_time)
-    warehouse.refresh(merged.drop("source"), "silver", "crm_cust_info")
-    return warehouse.read("silver", "crm_cust_info").select(
-        *CUSTOMER_COLUMNS, F.when(F.col("source_file").isNotNull(), "delivery").otherwise("base").alias("source"))
+    current = build_silver_customers(crm_cust_info, as_of)
+    if warehouse.exists("silver", DELIVERED_CUSTOMERS):
+        current = current.unionByName(warehouse.read("silver", DELIVERED_CUSTOMERS), allowMissingColumns=True)
+    checkpoint_dir(spark)
+    merged = merge_customers(current, good_rows(classified, CUSTOMER_FILES), as_of).checkpoint()
+    silver = merged.select(*CUSTOMER_COLUMNS, "dwh_create_date")
+    delivered = merged.filter("source_file is not null").drop("source")
+    warehouse.publish(warehouse.write(silver, "silver", "crm_cust_info"),
+                      warehouse.write(delivered, "silver", DELIVERED_CUSTOMERS))
+    return merged.select(*CUSTOMER_COLUMNS, "source")
 
 
 # Query entry points over a folder of extracts.
@@ -265,14 +279,9 @@ def incremental_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered customer files into the silver customers, which are built
-    from the CRM extract only if there are none yet."""
-    wh = warehouse_for(spark, data_dir)
-    wh.setup()
-    if not wh.exists("silver", "crm_cust_info"):
-        base = build_silver_customers(extract(spark, data_dir, "crm_cust_info"), reporting_time(spark))
-        wh.refresh(base, "silver", "crm_cust_info")
-    return upsert_customers(spark, wh, extract_lines(spark, data_dir))
+    """Merge the delivered customer files into the silver customers."""
+    return upsert_customers(spark, warehouse_for(spark, data_dir), extract(spark, data_dir, "crm_cust_info"),
+                            extract_lines(spark, data_dir), reporting_time(spark))
 
 
 # The same results in plain SQL over the extract tables.

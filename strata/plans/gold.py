@@ -257,17 +257,15 @@ def _published(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> D
     """Build gold tables from the extracts, publish them, and return the last as stored."""
     warehouse, star = warehouse_for(spark, data_dir), star_from_extracts(spark, data_dir)
     warehouse.setup()
-    written = []
+    builds = {}
     for table in tables:
         if table == "fact_sales":
-            stored = {name: spark.read.parquet(path) for name, path, _ in written}
-            rows = build_fact_sales(star.silver["crm_sales_details"], stored["dim_products"],
-                                    stored["dim_customers"])
+            rows = build_fact_sales(star.silver["crm_sales_details"], warehouse.read_build(builds["dim_products"]),
+                                    warehouse.read_build(builds["dim_customers"]))
         else:
             rows = getattr(star, table)
-        written.append((table, warehouse.write_version(rows, "gold", table)[0], rows))
-    for table, path, rows in written:
-        warehouse.publish("gold", table, path, rows)
+        builds[table] = warehouse.write(rows, "gold", table)
+    warehouse.publish(*builds.values())
     return warehouse.read("gold", tables[-1])
 
 

@@ -12,7 +12,7 @@ logging; with ``'report'`` it only logs.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from strata.plans.checks import Layers, suite_report
 from strata.plans.context import extracts, reporting_time, resolve_as_of
 from strata.plans.deliveries import (
-    append_sales_files, extract_lines, upsert_customers, with_delivered_customers,
+    WITHDRAWN_FILES, append_sales_files, delivered_sales, extract_lines, upsert_customers, withdrawn_files,
 )
+from strata.sources.lines import SALES_FILES
 from strata.plans.gold import (
     build_dim_customers, build_dim_products, build_fact_sales, star_from_warehouse,
 )
 from strata.plans.silver import SILVER_BUILDERS
 from strata.sources.extracts import CORRUPT_COLUMN, read_extract_csv
-from strata.sources.schemas import EXTRACTS, LOAD_LOG
-from strata.sources.warehouse import Warehouse, warehouse_for
+from strata.sources.schemas import EXTRACTS, LOAD_LOG, PUBLICATION
+from strata.sources.warehouse import Build, Warehouse, warehouse_for
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 QUALITY_REPORT = "quality_report"
@@ -70,28 +71,31 @@ def describe_error(error: BaseException) -> str:
 
 
 def run_steps(spark: SparkSession, layer: str,
-              steps: list[tuple[str, Callable[[], int]]], on_failure: str = "report",
-              together: bool = False) -> DataFrame:
-    """Run table steps in order and log each; stop at the first failure.
+              steps: list[tuple[str, Callable[[], Build]]], warehouse: Warehouse,
+              on_failure: str = "report", together: bool = False) -> DataFrame:
+    """Run steps that each write a table, log them and publish what they wrote, all at
+    once; stop at the first failure.
 
-    With ``together`` the tables stand or fall as one: after a failure, those
-    before it are logged as skipped too."""
+    With ``together`` the tables stand or fall as one: after a failure none is
+    published, and those before it are logged as skipped too."""
     if on_failure not in ("report", "raise"):
         raise ValueError("on_failure must be 'report' or 'raise'")
-    rows, error, failed_table = [], None, None
+    rows, builds, error, failed_table = [], [], None, None
     for table, step in steps:
         if error is not None:
             rows.append((layer, table, "skipped", None, None))
             continue
         t0 = time.perf_counter()
         try:
-            written = step()
-            rows.append((layer, table, "ok", int(written), time.perf_counter() - t0))
+            builds.append(step())
+            rows.append((layer, table, "ok", builds[-1].rows, time.perf_counter() - t0))
         except Exception as exc:
             error, failed_table = exc, table
             if together:
                 rows = [(layer, done[1], "skipped", None, None) for done in rows]
             rows.append((layer, table, "failed", None, time.perf_counter() - t0))
+    if error is None or not together:
+        warehouse.publish(*builds)
     log = spark.createDataFrame(rows, LOAD_LOG)
     if error is not None and on_failure == "raise":
         raise LoadFailed(f"{layer}.{failed_table} failed: {describe_error(error)}", log, error)
@@ -122,7 +126,7 @@ def load_bronze(spark: SparkSession, warehouse: Warehouse, sources: dict[str, Da
     with their raw text; only whole rows enter bronze."""
     warehouse.setup()
 
-    def step(name: str) -> int:
+    def step(name: str) -> Build:
         rows = sources[name]
         if CORRUPT_COLUMN in rows.columns:
             broken = F.col(CORRUPT_COLUMN).isNotNull()
@@ -131,9 +135,9 @@ def load_bronze(spark: SparkSession, warehouse: Warehouse, sources: dict[str, Da
                 F.struct(*[c for c in rows.columns if c != CORRUPT_COLUMN]).alias("parsed")),
                 "audit", f"rejected_{name}")
             rows = rows.filter(~broken).drop(CORRUPT_COLUMN)
-        return warehouse.refresh(rows, "bronze", name)
+        return warehouse.write(rows, "bronze", name)
     steps = [(name, (lambda n=name: step(n))) for name in EXTRACTS]
-    return run_steps(spark, "bronze", steps, on_failure)
+    return run_steps(spark, "bronze", steps, warehouse, on_failure)
 
 
 def load_silver(spark: SparkSession, warehouse: Warehouse, as_of: datetime | None = None,
@@ -142,69 +146,100 @@ def load_silver(spark: SparkSession, warehouse: Warehouse, as_of: datetime | Non
     as_of = resolve_as_of(spark, as_of)
     warehouse.setup()
 
-    def step(name: str) -> int:
-        silver = SILVER_BUILDERS[name](warehouse.read("bronze", name), as_of)
-        return warehouse.refresh(silver, "silver", name)
+    def step(name: str) -> Build:
+        return warehouse.write(SILVER_BUILDERS[name](warehouse.read("bronze", name), as_of), "silver", name)
     steps = [(name, (lambda n=name: step(n))) for name in SILVER_BUILDERS]
-    return run_steps(spark, "silver", steps, on_failure)
+    return run_steps(spark, "silver", steps, warehouse, on_failure)
 
 
-def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "report",
-                 sales: DataFrame | None = None) -> DataFrame:
+def gold_steps(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> list[tuple[str, Callable[[], Build]]]:
+    """Steps that write both dimensions and, from these very builds, the fact."""
+    builds: dict[str, Build] = {}
+
+    def write(table: str, build: Callable[[], DataFrame]) -> Build:
+        builds[table] = warehouse.write(build(), "gold", table)
+        return builds[table]
+
+    return [("dim_customers", lambda: write("dim_customers", lambda: build_dim_customers(
+                silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))),
+            ("dim_products", lambda: write("dim_products", lambda: build_dim_products(
+                silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))),
+            ("fact_sales", lambda: write("fact_sales", lambda: build_fact_sales(
+                silver["crm_sales_details"], warehouse.read_build(builds["dim_products"]),
+                warehouse.read_build(builds["dim_customers"]))))]
+
+
+def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "report") -> DataFrame:
     """Rebuild both dimensions and the fact from current silver contents.
 
-    The fact is built from the dimension versions just written.  Only when all three
-    are written are they published, so readers never join dimensions with a fact of
-    another build; if one fails, none is replaced.  ``sales`` are the cleansed sales
-    lines, by default the silver sales table.  The gold tables are also exposed as
-    session views under their bare names."""
+    The three are published in one metadata change, so readers never join dimensions
+    with a fact of another build; if one fails, none is replaced.  The gold tables are
+    also exposed as session views under their bare names."""
     warehouse.setup()
-    s = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS
-         if name != "crm_sales_details" or sales is None}
-    lines = s["crm_sales_details"] if sales is None else sales
-
-    written: dict[str, tuple[str, DataFrame]] = {}
-
-    def write(table: str, rows: DataFrame) -> int:
-        path, count = warehouse.write_version(rows, "gold", table)
-        written[table] = path, spark.read.schema(rows.schema).parquet(path)
-        return count
-
-    log = run_steps(spark, "gold", [
-        ("dim_customers", lambda: write("dim_customers", build_dim_customers(
-            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))),
-        ("dim_products", lambda: write("dim_products", build_dim_products(
-            s["crm_prd_info"], s["erp_px_cat_g1v2"]))),
-        ("fact_sales", lambda: write("fact_sales", build_fact_sales(
-            lines, written["dim_products"][1], written["dim_customers"][1])))],
-        on_failure, together=True)
-    if len(written) == len(GOLD_TABLES):
-        for table, (path, rows) in written.items():
-            warehouse.publish("gold", table, path, rows)
+    silver = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
+    log = run_steps(spark, "gold", gold_steps(warehouse, silver), warehouse, on_failure, together=True)
     warehouse.publish_views("gold", [t for t in GOLD_TABLES if warehouse.exists("gold", t)])
     return log
 
 
+def publish_declared_warehouse(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
+                               as_of: datetime | None = None) -> DataFrame:
+    """Build all silver and gold tables and publish them together, if every row fits.
+
+    Columns and types are held to their declaration, else the job fails.  A row is a
+    misfit if it holds text of more than 50 characters; nothing is cut.  With a misfit
+    in any table, all keep their previous build.  Returns a row per table: ``layer``,
+    ``table_name``, ``row_count``, ``misfit_rows`` and ``published``."""
+    as_of = resolve_as_of(spark, as_of)
+    warehouse.setup()
+    builds = {name: warehouse.write(build(sources[name], as_of), "silver", name)
+              for name, build in SILVER_BUILDERS.items()}
+    silver = {name: warehouse.read_build(build) for name, build in builds.items()}
+    written = [*builds.values(), *[step() for _, step in gold_steps(warehouse, silver)]]
+    fits = not any(build.misfits for build in written)
+    if fits:
+        warehouse.publish(*written)
+    return spark.createDataFrame([(b.layer, b.table, b.rows, b.misfits, fits) for b in written], PUBLICATION)
+
+
 def refresh_with_deliveries(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
                             lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Take delivered sales and customer files into silver and rebuild the star schema.
 
     The six silver tables are rebuilt from the given extracts.  What was delivered stays:
-    each sales file is appended once, beside the sales history, and customers are merged
-    with those of earlier deliveries.  So a second run, or one started again after a stop,
-    ends with the same tables, and a run may bring new files only.  Returns the log of
-    the gold tables."""
+    the sales history is followed by the lines of every sales file loaded so far, each
+    once, and customers are merged with those of earlier deliveries.  So a second run, or
+    one started again after a stop, ends with the same tables, and a run may bring new
+    files only.  Returns the log of the gold tables."""
+    as_of = resolve_as_of(spark, as_of)
+    warehouse.setup()
+    upsert_customers(spark, warehouse, sources["crm_cust_info"], lines, as_of)
+    append_sales_files(spark, warehouse, None, lines, as_of)
+    return rebuild_with_deliveries(spark, warehouse, sources, as_of)
+
+
+def rebuild_with_deliveries(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
+                            as_of: datetime) -> DataFrame:
+    """Silver tables from the extracts and what was delivered, and gold from them."""
+    silver = {name: build(sources[name], as_of) for name, build in SILVER_BUILDERS.items()
+              if name != "crm_cust_info"}
+    silver["crm_sales_details"] = silver["crm_sales_details"].unionByName(delivered_sales(spark, warehouse))
+    warehouse.publish(*[warehouse.write(rows, "silver", name) for name, rows in silver.items()])
+    return publish_gold(spark, warehouse, on_failure="raise")
+
+
+def withdraw_sales_file(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
+                        file_name: str, as_of: datetime | None = None) -> DataFrame:
+    """Take a delivered sales file back out of the silver sales and the star schema.
+
+    ``audit.withdrawn_files`` names it from then on, and neither this nor a later load
+    takes its lines in, however often it is delivered.  All other rows stay, also those
+    equal to a removed one.  Returns the log of the gold tables."""
     as_of = resolve_as_of(spark, as_of)
     warehouse.setup()
-    silver = {name: build(sources[name], as_of) for name, build in SILVER_BUILDERS.items()}
-    for name, rows in silver.items():
-        if name != "crm_cust_info":
-            warehouse.refresh(rows, "silver", name)
-    upsert_customers(spark, warehouse, lines, as_of, with_delivered_customers(warehouse, silver["crm_cust_info"]))
-    delivered = append_sales_files(spark, warehouse, None, lines, as_of).filter("source_file is not null")
-    history = warehouse.read("silver", "crm_sales_details")
-    return publish_gold(spark, warehouse, on_failure="raise",
-                        sales=history.unionByName(delivered.select(history.columns)))
+    withdrawn = withdrawn_files(warehouse).unionByName(spark.createDataFrame([(file_name,)], "source_file string"))
+    warehouse.refresh(withdrawn.distinct(), "audit", WITHDRAWN_FILES)
+    return rebuild_with_deliveries(spark, warehouse, sources, as_of)
 
 
 def stored_layers(warehouse: Warehouse, as_of: datetime) -> Layers:
@@ -271,6 +306,24 @@ def refresh_with_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame
     return wh.read("gold", "fact_sales")
 
 
+def withdraw_sales_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after all delivered files were taken in and the first one withdrawn.
+
+    The folder's other queries keep its files, so this uses a warehouse of its own."""
+    wh = warehouse_for(spark, f"{data_dir}/withdrawal")
+    source, lines = extracts(spark, data_dir), extract_lines(spark, data_dir)
+    first = lines.filter(F.col("file_name").startswith(SALES_FILES.prefix)).agg(F.min("file_name")).first()[0]
+    refresh_with_deliveries(spark, wh, source, lines, reporting_time(spark))
+    if first is not None:
+        withdraw_sales_file(spark, wh, source, first, reporting_time(spark))
+    return wh.read("gold", "fact_sales")
+
+
+def publish_declared_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_declared_warehouse(spark, warehouse_for(spark, data_dir), extracts(spark, data_dir),
+                                      reporting_time(spark))
+
+
 def quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     refresh_warehouse(spark, wh, extracts(spark, data_dir), reporting_time(spark))

@@ -82,17 +82,45 @@ FACT_SALES = _schema(
     ("shipping_date", D), ("due_date", D), ("sales_amount", I), ("quantity", I),
     ("price", I))
 
+DIM_CUSTOMERS_HISTORY = _schema(
+    ("version_key", L), ("customer_id", L), ("version", I), ("valid_from", D), ("valid_to", D),
+    ("customer_number", S), ("first_name", S), ("last_name", S), ("country", S), ("marital_status", S),
+    ("gender", S), ("birthdate", D), ("create_date", D))
+
+# The latest delivered record of each customer, and where it came from.
+DELIVERED_CUSTOMERS = StructType([*SILVER_CUSTOMERS.fields, *_schema(("source_file", S), ("source_line", I)).fields])
+
+# What every bronze, silver and gold table must look like, by layer and name.
+DECLARED: dict[tuple[str, str], StructType] = {
+    **{("bronze", name): schema for name, schema in EXTRACTS.items()},
+    ("silver", "crm_cust_info"): SILVER_CUSTOMERS,
+    ("silver", "crm_prd_info"): SILVER_PRODUCTS,
+    ("silver", "crm_sales_details"): SILVER_SALES,
+    ("silver", "erp_cust_az12"): SILVER_DEMOGRAPHICS,
+    ("silver", "erp_loc_a101"): SILVER_LOCATIONS,
+    ("silver", "erp_px_cat_g1v2"): SILVER_CATEGORIES,
+    ("silver", "delivered_customers"): DELIVERED_CUSTOMERS,
+    ("gold", "dim_customers"): DIM_CUSTOMERS,
+    ("gold", "dim_products"): DIM_PRODUCTS,
+    ("gold", "fact_sales"): FACT_SALES,
+    ("gold", "dim_customers_history"): DIM_CUSTOMERS_HISTORY,
+}
+
 LOAD_LOG = _schema(("layer", S), ("table_name", S), ("status", S), ("row_count", L),
                    ("seconds", DoubleType()))
 
+PUBLICATION = _schema(("layer", S), ("table_name", S), ("row_count", L), ("misfit_rows", L),
+                      ("published", BooleanType()))
+
 CHECK_REPORT = _schema(("check_name", S), ("result_rows", L), ("status", S))
 
 EXTRACT_LINES = _schema(("file_name", S), ("line_no", I), ("line", S))
 
 __all__ = [
     "AUDIT_COLUMN", "BooleanType", "CHECK_REPORT", "CRM_CUST_INFO", "CRM_PRD_INFO",
-    "CRM_SALES_DETAILS", "DIM_CUSTOMERS", "DIM_PRODUCTS", "ERP_CUST_AZ12", "ERP_LOC_A101",
-    "ERP_PX_CAT_G1V2", "EXTRACTS", "EXTRACT_LINES", "FACT_SALES", "LOAD_LOG",
+    "CRM_SALES_DETAILS", "DECLARED", "DELIVERED_CUSTOMERS", "DIM_CUSTOMERS",
+    "DIM_CUSTOMERS_HISTORY", "DIM_PRODUCTS", "ERP_CUST_AZ12", "ERP_LOC_A101",
+    "ERP_PX_CAT_G1V2", "EXTRACTS", "EXTRACT_LINES", "FACT_SALES", "LOAD_LOG", "PUBLICATION",
     "SILVER_CATEGORIES", "SILVER_CUSTOMERS", "SILVER_DEMOGRAPHICS", "SILVER_LOCATIONS",
     "SILVER_PRODUCTS", "SILVER_SALES", "with_audit",
 ]

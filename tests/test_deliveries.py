@@ -107,7 +107,7 @@ def test_customer_upsert_matches_sql_and_is_stable(spark, data_dir):
     from strata.sources.warehouse import warehouse_for
     wh = warehouse_for(spark, data_dir)
     before = _rows(wh.read("silver", "crm_cust_info"))
-    dl.upsert_customers(spark, wh, dl.extract_lines(spark, data_dir))
+    dl.customer_upsert(spark, data_dir)
     assert _rows(wh.read("silver", "crm_cust_info")) == before
 
 
@@ -149,6 +149,34 @@ def test_refresh_with_deliveries_keeps_earlier_customers(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     for number in (1, 2):
         jobs.refresh_with_deliveries(spark, wh, src, lines.filter(F.col("file_name").contains(f"_{number}.")))
+    assert wh.read("silver", "crm_cust_info").columns == [*dl.CUSTOMER_COLUMNS, "dwh_create_date"]
     names = {r.cst_id: r.cst_firstname for r in wh.read("silver", "crm_cust_info").filter(
         F.col("cst_id").isin(known, 900001, 900002)).collect()}
     assert names == {known: "Changed", 900001: "First", 900002: "Second"}
+
+
+def test_publishing_gold_alone_keeps_delivered_lines(spark):
+    from strata.plans import jobs
+    from strata.plans.context import extracts
+    src, wh = extracts(spark, sf_dir("sf0.001")), _delivery_warehouse(spark)
+    jobs.refresh_with_deliveries(spark, wh, src, dl.extract_lines(spark, sf_dir("sf0.001")))
+    before = _rows(wh.read("gold", "fact_sales"))
+    jobs.publish_gold(spark, wh)
+    assert len(before) > src["crm_sales_details"].count() and _rows(wh.read("gold", "fact_sales")) == before
+
+
+def test_a_withdrawn_file_stays_out(spark):
+    from strata.plans import jobs
+    from strata.plans.context import extracts
+    src, wh, other = extracts(spark, sf_dir("sf0.001")), _delivery_warehouse(spark), _delivery_warehouse(spark)
+    lines = dl.extract_lines(spark, sf_dir("sf0.001"))
+    name = lines.filter("file_name like 'crm/sales_details_%'").agg(F.min("file_name")).first()[0]
+    jobs.refresh_with_deliveries(spark, other, src, lines.filter(F.col("file_name") != name))
+    want = _rows(other.read("gold", "fact_sales"))
+    jobs.refresh_with_deliveries(spark, wh, src, lines)
+    assert _rows(wh.read("gold", "fact_sales")) != want
+    for take in (lambda: jobs.withdraw_sales_file(spark, wh, src, name),
+                 lambda: jobs.withdraw_sales_file(spark, wh, src, "crm/sales_details_never_loaded.csv"),
+                 lambda: jobs.refresh_with_deliveries(spark, wh, src, lines)):
+        take()
+        assert _rows(wh.read("gold", "fact_sales")) == want

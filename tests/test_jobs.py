@@ -2,13 +2,15 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import checks, gold, jobs, silver
 from strata.plans.context import extracts
-from strata.sources.warehouse import Warehouse
+from strata.plans.gold import build_fact_sales
+from strata.sources.warehouse import KEPT_BUILDS, UndeclaredColumns, Warehouse
 from tests.conftest import assert_same_rows, sf_dir
 
 DATA = sf_dir("sf0.001")
@@ -150,20 +152,92 @@ def test_long_text_loads(spark):
     assert wh.read("bronze", "erp_loc_a101").filter(F.length("cntry") == 60).count() == src["erp_loc_a101"].count()
 
 
-def test_gold_is_replaced_as_a_whole_or_not_at_all(spark):
+def test_gold_is_replaced_as_a_whole_or_not_at_all(spark, monkeypatch):
     wh = fresh_warehouse(spark, "together")
     jobs.refresh_warehouse(spark, wh, extracts(spark, DATA))
     before = {table: wh.location("gold", table) for table in jobs.GOLD_TABLES}
     # Made up: sales lines that cannot be read.
-    broken = wh.read("silver", "crm_sales_details").withColumn(
-        "sls_sales", F.raise_error(F.lit("unreadable")).cast("int"))
-    log = log_rows(jobs.publish_gold(spark, wh, sales=broken))
+    monkeypatch.setattr(jobs, "build_fact_sales", lambda sales, *_: build_fact_sales(sales.withColumn(
+        "sls_sales", F.raise_error(F.lit("unreadable")).cast("int")), *_))
+    log = log_rows(jobs.publish_gold(spark, wh))
     assert {table: row.status for table, row in log.items()} == {
         "dim_customers": "skipped", "dim_products": "skipped", "fact_sales": "failed"}
     assert all(row.row_count is None for row in log.values())
     assert before == {table: wh.location("gold", table) for table in jobs.GOLD_TABLES}
 
 
+def seen_by_sql(spark, wh):
+    """What a catalog user sees of the star schema: rows, and facts whose customer is known."""
+    return spark.sql(f"""SELECT (SELECT count(*) FROM {wh.name('gold', 'dim_customers')}) AS customers,
+        count(*) AS lines, count(c.customer_key) AS known FROM {wh.name('gold', 'fact_sales')} f
+        LEFT JOIN {wh.name('gold', 'dim_customers')} c ON c.customer_key = f.customer_key""").first()
+
+
+def test_a_stop_while_publishing_leaves_one_build(spark, monkeypatch):
+    src, wh = extracts(spark, DATA), fresh_warehouse(spark, "stop")
+    jobs.publish_declared_warehouse(spark, wh, src)
+    old = seen_by_sql(spark, wh)
+    few = src | {name: src[name].limit(40) for name in ("crm_cust_info", "crm_sales_details")}
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    # Everything is written by then, and nothing has switched.
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_switch", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.publish_declared_warehouse(spark, wh, few)
+    assert seen_by_sql(spark, wh) == old
+    assert all(row.published for row in jobs.publish_declared_warehouse(spark, wh, few).collect())
+    new = seen_by_sql(spark, wh)
+    assert new.lines == 40 and new.customers <= 40 and new != old
+    assert Warehouse(spark, wh.root, wh.prefix).read("gold", "fact_sales").count() == 40
+
+
+def test_a_long_text_keeps_the_previous_build(spark):
+    src, wh = extracts(spark, DATA), fresh_warehouse(spark, "fits")
+    first = jobs.publish_declared_warehouse(spark, wh, src).collect()
+    assert [(r.layer, r.table_name) for r in first] == [
+        *[("silver", name) for name in src], *[("gold", name) for name in jobs.GOLD_TABLES]]
+    assert all(r.published and not r.misfit_rows for r in first)
+    before = wh.published()
+    # 50 characters of two bytes each fit, 51 do not.
+    names = F.when(F.col("id") == "AC_BR", F.lit("é" * 51)).otherwise(F.lit("é" * 50))
+    long = src["erp_px_cat_g1v2"].withColumn("subcat", names)
+    misfits = long.filter(F.char_length("subcat") > 50).count()
+    if not misfits:
+        long, misfits = long.withColumn("subcat", F.lit("é" * 51)), long.count()
+    second = {r.table_name: r for r in jobs.publish_declared_warehouse(spark, wh, src | {"erp_px_cat_g1v2": long}).collect()}
+    assert second["erp_px_cat_g1v2"].misfit_rows == misfits
+    assert not any(r.published for r in second.values())
+    assert wh.published() == before
+
+
+def test_undeclared_columns_fail_before_they_are_written(spark):
+    wh = fresh_warehouse(spark, "declared")
+    wh.setup()
+    rows = silver.build_silver_locations(extracts(spark, DATA)["erp_loc_a101"], datetime(2026, 1, 1))
+    for wrong in (rows.drop("cntry"), rows.withColumn("more", F.lit(1)), rows.withColumn("cid", F.lit(1)),
+                  rows.select("cntry", "cid", "dwh_create_date")):
+        with pytest.raises(UndeclaredColumns):
+            wh.write(wrong, "silver", "erp_loc_a101")
+    with pytest.raises(UndeclaredColumns):
+        wh.write(rows, "gold", "no_such_table")
+    assert not os.path.exists(f"{wh.root}/silver/erp_loc_a101") and not wh.published()
+
+
+def test_older_builds_leave_the_catalog(spark):
+    wh = fresh_warehouse(spark, "kept")
+    wh.setup()
+    for number in range(KEPT_BUILDS + 3):
+        wh.refresh(spark.range(number).select(F.col("id").alias("n")), "audit", "numbers")
+        assert spark.table(wh.name("audit", "numbers")).count() == number
+    stored = [t.name for t in spark.catalog.listTables(wh.database("audit")) if t.name.startswith("numbers__")]
+    assert spark.sql(f"SHOW PARTITIONS {wh.name('audit', stored[0])}").count() == KEPT_BUILDS
+    wh.refresh(spark.range(4).select(F.lit("x").alias("text")), "audit", "numbers")
+    assert spark.table(wh.name("audit", "numbers")).columns == ["text"]
+
+
 def test_gold_views_follow_published_tables(spark):
     wh = fresh_warehouse(spark, "views")
     jobs.refresh_warehouse(spark, wh, extracts(spark, DATA))
