@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.contamination import find_leaks
@@ -20,6 +20,13 @@ from strata.llm.toxicity import toxic_documents
 from strata.session import checkpoint_dir
 
 
+def _content(docs: DataFrame) -> Column:
+    """Tells rows apart by all their columns: 128 bits of hashes.  Hashes pass over
+    nulls, so where these stand is hashed, too."""
+    columns = [*docs.columns, *[F.col(c).isNull() for c in docs.columns]]
+    return F.concat_ws(" ", F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier chain does not reject."""
     verdicts = toxic_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -32,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows that are equal in all columns are one document."""
     others = near_duplicate_groups(docs).filter("component_id != doc_id").select("doc_id")
     kept = docs.join(others, "doc_id", "left_anti")
-    return kept.withColumn("_row", F.xxhash64(*docs.columns)).dropDuplicates(["_row"]).select(docs.columns)
+    return kept.withColumn("_row", _content(docs)).dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,10 +51,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, rounded to whole documents.
 
-    Rows that are equal in all columns are one document.  Rows are told apart by a hash
-    of their columns, so they need no id."""
-    rows = docs.withColumn("_row", F.xxhash64(*docs.columns)).dropDuplicates(["_row"])
-    sized = rows.select(F.col("_row").alias("doc_id"), "source", word_count(F.col("text")).alias("size")).checkpoint()
+    Rows that are equal in all columns are one document, and need no id.  Documents
+    without words have nothing to add to the mix and are left out."""
+    rows = docs.withColumn("_row", _content(docs)).dropDuplicates(["_row"])
+    sized = rows.select(F.col("_row").alias("doc_id"), "source", word_count(F.col("text")).alias("size")
+                        ).filter("size > 0").checkpoint()
     copies = mix_sources(sized).groupBy(F.col("doc_id").alias("_row")).agg(
         F.round(F.sum("taken") / F.first("size")).cast("int").alias("_copies")).filter("_copies > 0")
     return rows.join(copies, "_row").withColumn(
