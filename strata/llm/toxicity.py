@@ -242,9 +242,12 @@ def classify(docs: DataFrame, chain: list[Link], threshold: float, categories: l
 def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Junk and toxicity probabilities of all documents, learned from ``labels``
     (doc_id, quality, toxic).  Junk comes first in the chain: its vocabulary tells
-    odd text from abuse."""
-    known = labels.select("doc_id", (F.lit(1) - F.col("quality")).alias("junk"), "toxic").dropDuplicates(["doc_id"])
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    odd text from abuse.  Of repeated labels of a document the worst count."""
+    known = labels.groupBy("doc_id").agg((F.lit(1) - F.min("quality")).alias("junk"), F.max("toxic").alias("toxic"))
+    # The sample is chosen by ids, so that only its texts are moved.  It has at most SAMPLE rows.
+    drawn = (docs.select("doc_id").distinct().join(known.dropna(), "doc_id")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     chain, threshold = fit_chain(labelled, ["junk", "toxic"])
     return classify(docs, chain, threshold, ["junk", "toxic"])
 
