@@ -213,6 +213,25 @@ def build_sales_by_country(star: Star) -> DataFrame:
                  distinct_count("customer_key").alias("customers")))
 
 
+def build_sales_cube(star: Star) -> DataFrame:
+    """Sales totalled by every combination of order year, country and category.
+
+    ``by_year``, ``by_country`` and ``by_category`` tell what a row is split by.  The lines
+    of an order are added up first, so the eight totals are taken over fewer rows."""
+    split = {"year": "order_year", "country": "country", "category": "category"}
+    f = star.fact(product_attrs=["category"], customer_attrs=["country"]).select(
+        F.year("order_date").alias("order_year"), F.col("c_country").alias("country"),
+        F.col("p_category").alias("category"), "order_number", "customer_key", "sales_amount", "quantity")
+    orders = f.groupBy(*split.values(), "order_number", "customer_key").agg(
+        F.count(F.lit(1)).alias("lines"), total("sales_amount").alias("sales"), total("quantity").alias("quantity"))
+    return orders.cube(*split.values()).agg(
+        *[(F.grouping(column) == 0).alias(f"by_{name}") for name, column in split.items()],
+        total("lines").alias("lines"), total("sales").alias("total_sales"), total("quantity").alias("total_quantity"),
+        distinct_count("order_number").alias("orders"), distinct_count("customer_key").alias("customers"),
+    ).select(*[f"by_{name}" for name in split], *split.values(), "lines", "total_sales", "total_quantity", "orders",
+             "customers")
+
+
 def build_product_yearly_performance(star: Star) -> DataFrame:
     f = (star.fact(product_attrs=["product_number", "product_name"])
          .filter(F.col("product_key").isNotNull() & F.col("order_date").isNotNull()))
@@ -289,6 +308,10 @@ def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sales_by_country(star_from_extracts(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_sales_cube(star_from_extracts(spark, data_dir))
+
+
 def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_product_yearly_performance(star_from_extracts(spark, data_dir))
 
@@ -417,6 +440,17 @@ SELECT c.country, CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS total_sale
 FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
 GROUP BY 1""")
 
+SALES_CUBE_SQL = _with_star("""
+SELECT grouping(y) = 0 AS by_year, grouping(country) = 0 AS by_country, grouping(category) = 0 AS by_category,
+       y AS order_year, country, category, count(*) AS lines,
+       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+       count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers
+FROM (SELECT f.*, CAST(year(f.order_date) AS INTEGER) AS y, c.country, p.category FROM fact_sales f
+      LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+      LEFT JOIN dim_products p ON p.product_key = f.product_key)
+GROUP BY CUBE (y, country, category)""")
+
 PRODUCT_YEARLY_PERFORMANCE_SQL = _with_star("""
 SELECT product_key, order_year, product_number, product_name, total_sales,
        avg(total_sales) OVER (PARTITION BY product_key) AS avg_sales,
