@@ -226,11 +226,14 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     windows = texts.join(shared, "row_id").mapInArrow(_candidate_rows(window, rounds), rows)
     single = _places(windows, shared=False).withColumnRenamed("places", "single")
     marks = shared.join(single, "row_id", "left")
-    marked = texts.join(marks, "row_id", "left").unionByName(every.filter("row_id is null"), allowMissingColumns=True)
-    kept = marked.mapInArrow(
+    marked = texts.join(marks, "row_id", "left")
+    unnamed = every.filter("row_id is null").select("*", *[F.lit(None).cast("array<int>").alias(c)
+                                                           for c in ("shared", "single")])
+    kept, others = [rows.mapInArrow(
         _kept_rows(window, rounds, with_text),
         f"row_id {key_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
-    kept = kept.withColumnRenamed("row_id", id_column)
+        for rows in (marked, unnamed)]
+    kept = kept.unionByName(others).withColumnRenamed("row_id", id_column)
     return kept if with_text else kept.drop("kept_text")
 
 
