@@ -28,16 +28,17 @@ SHINGLE = 5
 SIMILARITY = 0.75
 RADIUS = 24
 BROADCAST_SHINGLES = 1_000_000
-_LANES = 0x0001000100010001
+_LANES = 0x0000000100000001
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of all runs of five words, lower-cased; an empty array for shorter texts."""
+    """Hashes of all runs of five words, lower-cased.  A shorter text is one run, and one
+    without words has none."""
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda word: word != "")
     # The outer transform binds the words to a name, so that a text is split once.
     runs = F.transform(F.array(words), lambda bound: F.when(F.size(bound) >= SHINGLE, F.transform(
         F.sequence(F.lit(1), F.size(bound) - (SHINGLE - 1)),
-        lambda at: F.xxhash64(F.slice(bound, at, SHINGLE)))))
+        lambda at: F.xxhash64(F.slice(bound, at, SHINGLE)))).when(F.size(bound) > 0, F.array(F.xxhash64(bound))))
     return F.coalesce(F.get(runs, F.lit(0)), F.array().cast("array<bigint>"))
 
 
@@ -47,14 +48,14 @@ def _with_shingles(rows: DataFrame, key: str, text: str, name: str) -> DataFrame
 
 
 def _fingerprint(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash of the ``run`` hashes of each group.  Each sum counts four bits at once,
-    in lanes of 16 bits, which is enough for texts of 32,767 words."""
+    """SimHash of the ``run`` hashes of each group.  Each sum counts two bits at once,
+    in lanes of 32 bits, which is enough for texts of two billion words."""
     sums = [F.sum(F.shiftrightunsigned("run", bit).bitwiseAND(F.lit(_LANES))).alias(f"b{bit}")
-            for bit in range(16)]
+            for bit in range(32)]
     counted = rows.groupBy(*keys).agg(F.count("*").alias("runs"), *sums)
-    bits = [F.when(F.shiftrightunsigned(f"b{bit}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("runs"),
-                   F.shiftleft(F.lit(1).cast("long"), bit + 16 * lane)).otherwise(F.lit(0).cast("long"))
-            for bit in range(16) for lane in range(4)]
+    bits = [F.when(F.shiftrightunsigned(f"b{bit}", 32 * lane).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("runs"),
+                   F.shiftleft(F.lit(1).cast("long"), bit + 32 * lane)).otherwise(F.lit(0).cast("long"))
+            for bit in range(32) for lane in range(2)]
     return counted.select(*keys, "runs", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("print"))
 
 
@@ -74,9 +75,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
 
     Returns ``doc_id``, ``item_id``, ``start`` (the best window's first word, from
     0), ``similarity`` and ``distance`` (differing fingerprint bits).  Case and
-    white space do not matter.  Items and documents without text or of fewer than
-    five words match nothing; neither do rows without an id.  Equal documents each
-    get their rows.  Other columns are ignored.
+    white space do not matter.  An item of fewer than five words matches only documents
+    that consist of it.  Items and documents without words match nothing; neither do
+    rows without an id.  Equal documents each get their rows.  Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     item_runs = (_with_shingles(items, item_id, text_column, "item").filter("item is not null")
@@ -96,8 +97,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
                .withColumn("begin", F.explode(F.array_distinct(F.transform("at", lambda at: F.greatest(
                    F.lit(0), F.least(at, F.col("size") - F.col("length")))))))
                .filter(in_range >= F.lit(similarity) * F.col("length"))
-               .select("doc", "begin", "length").distinct())
-    window_runs = (doc_runs.join(windows, "doc")
+               .select("doc", "begin", "length", "item").distinct().checkpoint())
+    window_runs = (doc_runs.join(windows.drop("item").distinct(), "doc")
                    .select("doc", "begin", "length",
                            F.explode(F.slice("runs", F.col("begin") + 1, F.col("length"))).alias("run"))
                    .checkpoint())
@@ -105,9 +106,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     item_prints = _fingerprint(item_runs.select(
         "item", "length", F.explode(F.array_repeat("run", F.col("weight").cast("int"))).alias("run")),
         ["item", "length"])
-    found = (prints.select("*", _blocks(radius).alias("key"))
+    # A window is compared with the items whose shingles led to it.
+    found = (prints.join(windows, ["doc", "begin", "length"]).select("*", _blocks(radius).alias("key"))
              .join(item_prints.select("item", "length", F.col("print").alias("item_print"),
-                                      _blocks(radius).alias("key")), ["length", "key"])
+                                      _blocks(radius).alias("key")), ["item", "length", "key"])
              .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
              .filter(F.col("distance") <= radius)
              .select("doc", "begin", "length", "runs", "item", "distance").distinct())

@@ -5,13 +5,18 @@ range of offsets form a leaf; ``FANOUT`` neighbouring ranges form the next node,
 up to one root per file.  Two replicas are compared at the roots; below equal
 nodes nothing is read any more, and only the ranges that differ are compared
 record by record.
+
+A record that grew or shrank moves all that follow it in the file.  So records are
+compared by what they hold, not by where they stand: those found on both sides are
+intact, and the others are paired in the order in which they lie between these.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.running import running_total
 from strata.session import checkpoint_dir
 
 RANGE_BYTES = 1 << 16
@@ -48,14 +53,29 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return pairs.filter(~F.col("expected").eqNullSafe(F.col("found"))).select(*keys)
 
 
+def _unmatched(side: DataFrame, other: DataFrame, digest: str) -> DataFrame:
+    """The records that the other side lacks, each with its gap: how many records found on
+    both sides lie before it, and its number among those in the same gap."""
+    alike = Window.partitionBy("archive", "digest").orderBy("offset")
+    copies = other.groupBy("archive", "digest").agg(F.count("*").alias("copies"))
+    rows = side.withColumn("copy", F.row_number().over(alike)).join(copies, ["archive", "digest"], "left").withColumn(
+        "intact", F.when(F.col("copy") <= F.col("copies"), 1).otherwise(0))
+    rows = running_total(rows, "archive", F.floor(F.col("offset") / (RANGE_BYTES * FANOUT**2)), ["offset", "copy"],
+                         F.col("intact"), "gap").filter("intact = 0")
+    inside = Window.partitionBy("archive", "gap").orderBy("offset", "digest")
+    return rows.select("archive", "gap", F.row_number().over(inside).alias("number"),
+                       F.col("offset").alias(f"{digest}_offset"), F.col("digest").alias(digest))
+
+
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which ``replica`` differs from ``original``.
 
     Both have ``archive``, ``offset`` (of the record in its file) and ``record``
-    (its bytes; null counts as empty).  Returns ``archive``, ``offset``,
-    ``damage`` (``changed``, ``missing`` or ``added``) and both digests.  Repeated
-    records count: a replica that holds one more often differs.  Rows without an
-    archive or offset cannot be located and are left out.  Other columns are ignored.
+    (its bytes; null counts as empty).  Returns ``archive``, ``offset`` (in the original,
+    or of an added record in the replica), ``damage`` (``changed``, ``missing`` or
+    ``added``) and both digests.  A record that only moved is intact.  Repeated records
+    count: a replica that holds one more often differs.  Rows without an archive or
+    offset cannot be located and are left out.  Other columns are ignored.
     """
     checkpoint_dir(original.sparkSession)
     sides = [record_digests(side).filter("archive is not null and offset is not null").checkpoint()
@@ -74,11 +94,11 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
         differing = _differing(*below, ["archive", "node"])
     differing = differing.checkpoint()
     suspects = [side.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(
-        differing, ["archive", "node"], "left_semi").groupBy("archive", "offset").agg(
-            F.array_join(F.sort_array(F.collect_list("digest")), ",").alias(name))
-        for side, name in zip(sides, ("expected", "found"), strict=True)]
+        differing, ["archive", "node"], "left_semi").select("archive", "offset", "digest").checkpoint()
+        for side in sides]
     damage = (F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "added")
               .otherwise("changed"))
-    return (suspects[0].join(suspects[1], ["archive", "offset"], "full")
-            .filter(~F.col("expected").eqNullSafe(F.col("found")))
-            .select("archive", "offset", damage.alias("damage"), "expected", "found"))
+    return (_unmatched(*suspects, "expected").join(_unmatched(*reversed(suspects), "found"),
+                                                   ["archive", "gap", "number"], "full")
+            .select("archive", F.coalesce("expected_offset", "found_offset").alias("offset"), damage.alias("damage"),
+                    "expected", "found"))

@@ -115,6 +115,41 @@ def test_leaks(spark):
     assert sorted((r.doc_id, r.item_id, r.start) for r in found) == [(0, 7, 1), (1, 7, 0), (2, 7, 0)]
 
 
+def plain_similarity(a, b):
+    """Weighted Jaccard similarity of two texts' five-word shingles."""
+    a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (a, b))
+    common = sum((a & b).values())
+    return common / (a.total() + b.total() - common)
+
+
+def test_leaks_are_those_of_all_windows(spark):
+    draw = random.Random(2)
+    items = [[draw.choice("abcdefgh") * draw.randint(1, 3) for _ in range(n)] for n in (5, 12, 25, 25, 60)]
+    docs = []
+    for number in range(60):
+        item = list(items[number % len(items)])
+        for _ in range(draw.randrange(4)):
+            item[draw.randrange(len(item))] = "changed"
+        docs.append([*"xyz"[:number % 4], *item[draw.randrange(3):], *(["after"] * draw.randrange(9))])
+    want = {}
+    for i, doc in enumerate(docs):
+        for j, item in enumerate(items):
+            windows = [doc[at:at + len(item)] for at in range(max(1, len(doc) - len(item) + 1))]
+            best = max((plain_similarity(w, item) for w in windows if len(w) >= 5), default=0)
+            if best >= 0.75:
+                want[i, j] = pytest.approx(best)
+    found = find_leaks(table(spark, [" ".join(d) for d in docs]), spark.createDataFrame(
+        [(j, " ".join(item)) for j, item in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == want and len(want) > 10
+
+
+def test_very_long_and_very_short_items(spark):
+    long = " ".join(f"w{i % 977}x{i % 31}" for i in range(70_000))
+    items = spark.createDataFrame([(1, long), (2, "two words"), (3, None)], "item_id long, text string")
+    found = find_leaks(table(spark, ["start " + long, "Two  words", "two words more", None]), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 2)}
+
+
 def test_shards(spark):
     docs = spark.createDataFrame([(i, None if i % 7 else "s") for i in range(500)] + [(None, "n")] * 2,
                                  "doc_id long, slot string")

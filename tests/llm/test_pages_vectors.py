@@ -89,3 +89,21 @@ def test_audit_finds_the_damage(spark):
     found = audit_replicas(spark.createDataFrame(rows, schema), spark.createDataFrame(copy, schema)).collect()
     assert sorted((r.archive, r.offset, r.damage) for r in found) == sorted([
         ("a1", 90000, "missing"), (*copy[50][:2], "changed"), ("z", 7, "added")])
+
+
+def test_audit_finds_one_short_record_in_a_file_that_moved(spark):
+    """Made-up records of one file; in the copy, one is cut short and another missing, and the rest move up."""
+    def in_file(records):
+        offsets = np.concatenate(([0], np.cumsum([len(r) for r in records])))
+        return [("f", int(at), r) for at, r in zip(offsets, records, strict=False)]
+
+    records = [f"{i % 40} ".encode() * (500 + i % 7) for i in range(300)]
+    copy = [r[:-9] if i == 80 else r for i, r in enumerate(records) if i != 200]
+    schema = "archive string, offset long, record binary"
+    found = audit_replicas(*[spark.createDataFrame(in_file(side), schema) for side in (records, copy)]).collect()
+    offsets = [offset for _, offset, _ in in_file(records)]
+    assert len(found) == 2 and {r.damage for r in found} == {"changed", "missing"}
+    assert [r.offset for r in found if r.damage == "changed"] == [offsets[80]]
+    # Of equal records, any may be the missing one.
+    missing = next(r for r in found if r.damage == "missing")
+    assert records[offsets.index(missing.offset)] == records[200]
