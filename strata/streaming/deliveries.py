@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.deliveries import cleanse_sales, merge_customers
 from strata.sources.lines import CUSTOMER_FILES, SALES_FILES, bad_lines, classify_rows, good_rows
-from strata.session import checkpoint_dir
 from strata.sources.schemas import EXTRACT_LINES
 from strata.sources.extracts import table_path
 from strata.sources.warehouse import warehouse_for
@@ -132,19 +131,38 @@ def customer_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("cst_id")), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(customers: DataFrame, path: str, batch: int, buckets: int) -> None:
+    """Write new versions of the customers' buckets, then say that they are complete."""
+    rows = customers.withColumn("bucket", customer_bucket(buckets))
+    # A batch that runs again replaces all that a stopped run left of it.
+    (rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("bucket").parquet(f"{path}/rows/batch={batch}"))
+    written = customers.sparkSession.read.parquet(f"{path}/rows/batch={batch}").select("bucket").distinct()
+    written.coalesce(1).write.mode("overwrite").parquet(f"{path}/complete/batch={batch}")
+
+
 def write_bucketed_customers(customers: DataFrame, path: str, buckets: int = 64) -> None:
     """Write a customer table (one row per id) as the starting state of the
-    upsert stream, partitioned into ``buckets`` by customer id.  ``path`` must
-    not exist yet; nothing there is replaced."""
+    upsert stream, partitioned into ``buckets`` by customer id."""
     if "source_file" not in customers.columns:
         customers = customers.select("*", F.lit(None).cast("string").alias("source_file"),
                                      F.lit(None).cast("int").alias("source_line"))
-    (customers.withColumn("bucket", customer_bucket(buckets))
-     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
+    _write_buckets(customers, path, 0, buckets)
 
 
-def read_bucketed_customers(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+def read_bucketed_customers(spark: SparkSession, path: str, before: int | None = None,
+                            only: list[int] | None = None) -> DataFrame:
+    """The latest complete version of every bucket: of batches below ``before``, and of the
+    buckets in ``only``, if given."""
+    complete = spark.read.parquet(f"{path}/complete")
+    rows = spark.read.parquet(f"{path}/rows")
+    if before is not None:
+        complete = complete.filter(F.col("batch") < before)
+    if only is not None:
+        complete, rows = (table.filter(F.col("bucket").isin(only)) for table in (complete, rows))
+    # One row per bucket, so the other versions' files are not read.
+    latest = complete.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return rows.join(F.broadcast(latest), ["bucket", "batch"]).drop("bucket", "batch")
 
 
 def start_customer_upsert(lines: DataFrame, path: str, checkpoint: str, buckets: int = 64,
@@ -153,31 +171,23 @@ def start_customer_upsert(lines: DataFrame, path: str, checkpoint: str, buckets:
     customer table at ``path``.
 
     Per batch only the buckets holding the delivered ids are read, merged
-    (the record of the greatest file name and line number wins) and
-    rewritten with dynamic partition overwrite; other buckets are untouched,
-    so a batch costs in proportion to what it changes, not to the table.
-    Each bucket is replaced as a whole and each id lives in one bucket, so
-    readers always see whole customer records.  The merge is
-    order-independent and re-applying a batch changes nothing, which makes
-    replays after a failure safe."""
+    (the record of the greatest file name and line number wins) and written as
+    new versions, so a batch costs in proportion to what it changes, not to the
+    table.  Nothing is overwritten that readers use: a version counts only once the
+    batch is complete, so a stop at any point loses no customer, and a batch that
+    runs again starts from what was there before it."""
     rows = good_rows(classify_rows(lines.filter(F.col("file_name").startswith(
         CUSTOMER_FILES.prefix))), CUSTOMER_FILES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        run_time = datetime.now(timezone.utc)
-        delivered = batch.filter(F.col("cst_id").isNotNull()) \
-            .withColumn("bucket", customer_bucket(buckets))
+        spark, number = batch.sparkSession, batch_id + 1
+        delivered = batch.filter(F.col("cst_id").isNotNull())
         # At most ``buckets`` numbers; as literals they keep other buckets unread.
-        touched = [row.bucket for row in delivered.select("bucket").distinct().collect()]
-        current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-        merged = merge_customers(current.drop("bucket"), delivered.drop("bucket"), run_time)
-        merged = merged.drop("source").withColumn("bucket", customer_bucket(buckets))
-        # The merge reads the buckets it replaces: cut the lineage first.
-        checkpoint_dir(spark)
-        fixed = merged.checkpoint(eager=True)
-        (fixed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
+        touched = [row.bucket for row in delivered.select(customer_bucket(buckets).alias("bucket")).distinct().collect()]
+        if touched:
+            current = read_bucketed_customers(spark, path, before=number, only=touched)
+            merged = merge_customers(current, delivered, datetime.now(timezone.utc)).drop("source")
+            _write_buckets(merged, path, number, buckets)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

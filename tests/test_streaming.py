@@ -86,6 +86,39 @@ def test_customer_upsert_stream_equals_batch(spark, stream_data):
     assert_same_rows(result, dl.CUSTOMER_UPSERT_SQL, stream_data)
 
 
+def test_a_stopped_bucket_write_loses_no_customer(spark, monkeypatch):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+    table_dir, src = (tempfile.mkdtemp(prefix="strata-stop-") + name for name in ("/customers", "/lines"))
+    # Made-up customers, and a delivered change of one of them.
+    base = spark.range(40).select(
+        F.col("id").alias("cst_id"), *[F.lit("a").alias(c) for c in dl.CUSTOMER_COLUMNS[1:6]],
+        F.lit(None).cast("date").alias("cst_create_date"), F.lit(datetime(2026, 1, 1)).alias("dwh_create_date"))
+    st.write_bucketed_customers(base, table_dir, buckets=4)
+    spark.createDataFrame([("crm/cust_info_1.csv", 1, "cst_id"), ("crm/cust_info_1.csv", 2, "7,K,New,Name,M,F,2020-01-01")],
+                          "file_name string, line_no int, line string").write.parquet(src)
+    progress = tempfile.mkdtemp(prefix="strata-stop-ck-")
+
+    def run():
+        st.start_customer_upsert(st.line_stream(spark, src), table_dir, progress, buckets=4)
+        return {r.cst_id: r.cst_firstname for r in st.read_bucketed_customers(spark, table_dir).collect()}
+
+    whole = st._write_buckets
+
+    def stopped(customers, path, batch, buckets):
+        # Half of a bucket's new version is there when the run stops.
+        customers.limit(1).withColumn("bucket", F.lit(1)).write.partitionBy("bucket").parquet(f"{path}/rows/batch={batch}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(st, "_write_buckets", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert st.read_bucketed_customers(spark, table_dir).count() == 40
+    monkeypatch.setattr(st, "_write_buckets", whole)
+    assert run() == {i: "New" if i == 7 else "a" for i in range(40)}
+
+
 def test_stream_queries_match_batch(spark):
     from tests.conftest import sf_dir
     data = sf_dir("sf0.001")
