@@ -37,9 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """One document, that of the smallest id, of every near-duplicate group.
 
     Rows that are equal in all columns are one document."""
-    others = near_duplicate_groups(docs).filter("component_id != doc_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    return kept.withColumn("_row", _content(docs)).dropDuplicates(["_row"]).select(docs.columns)
+    marks = near_duplicate_groups(docs).groupBy("doc_id").agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("_copy"), (F.count("*") > 1).alias("_again")
+    ).filter("_copy or _again")
+    kept = docs.join(marks, "doc_id", "left").filter("not coalesce(_copy, false)")
+    # Only rows whose id repeats, or is missing, need to be told apart.
+    again = F.coalesce("_again", F.lit(False)) | F.col("doc_id").isNull()
+    repeated = kept.filter(again).withColumn("_row", _content(docs)).dropDuplicates(["_row"])
+    return kept.filter(~again).select(docs.columns).unionByName(repeated.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
