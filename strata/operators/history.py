@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import next_in_group
 
+EARLIEST = "0001-01-01"
+
 
 def close_validity_ranges(df: DataFrame, group_key: Column, start: str, tiebreak: str,
                           end: str) -> DataFrame:
@@ -40,3 +42,24 @@ def valid_version_join(events: DataFrame, versions: DataFrame, event_key: Column
     cond = ((event_key == version_key) & (start <= event_time)
             & (end.isNull() | (end >= event_time)))
     return events.join(versions, cond, "left")
+
+
+def as_of_ranges(versions: DataFrame, key: str, start: str, order: str, value: str) -> DataFrame:
+    """The ``value`` that counts on each day: ranges ``begins`` to ``ends`` that cover all
+    days exactly once per ``key``, the last one without end (null).
+
+    On a day counts the greatest version by ``order`` that has started by then; a null
+    ``start`` always has.  Before the first start counts the least version.  ``order`` and
+    ``value`` must not repeat within a key.  What starts on the same day is reduced first,
+    so a key has no more rows to sort than days.
+    """
+    version = F.struct(order, value)
+    days = versions.withColumn("_day", F.coalesce(start, F.lit(EARLIEST).cast("date"))).groupBy(key, "_day").agg(
+        F.max(version).alias("_last"), F.min(version).alias("_first"))
+    in_order = Window.partitionBy(key).orderBy("_day")
+    ranges = days.select(key, F.max("_last").over(in_order)[value].alias(value), F.col("_day").alias("begins"),
+                         F.date_sub(F.lead("_day").over(in_order), 1).alias("ends"))
+    before = days.groupBy(key).agg(F.min("_first")[value].alias(value), F.min("_day").alias("_day")).filter(
+        F.col("_day") > F.lit(EARLIEST).cast("date"))
+    return ranges.unionByName(before.select(
+        key, value, F.lit(EARLIEST).cast("date").alias("begins"), F.date_sub("_day", 1).alias("ends")))

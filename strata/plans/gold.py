@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import first_known, fold_key
+from strata.operators.history import as_of_ranges, valid_version_join
 from strata.operators.joins import left_lookup
 from strata.operators.keys import number_rows
 from strata.operators.shape import current_rows, project, require_key
@@ -25,7 +26,7 @@ from strata.plans.silver import (
     SILVER_LOCATIONS_SQL, SILVER_PRODUCTS_SQL, SILVER_SALES_SQL, build_silver,
     standardise_customers,
 )
-from strata.sources.warehouse import warehouse_for
+from strata.sources.warehouse import Warehouse, warehouse_for
 
 FIRST_DAY = date(1900, 1, 1)
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -158,6 +159,30 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
         *[F.col(f"c_{a}") for a in customer_attrs])
 
 
+def build_fact_sales_history(sales: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
+    """Every cleansed sales line with the customer and product versions of its order date.
+
+    ``history`` is the customer dimension with all record versions.  A line before the
+    first version takes that one, and a line without a date the last."""
+    versions = history.groupBy("customer_id", "version").agg(
+        F.min("valid_from").alias("valid_from"), F.min("version_key").alias("customer_version_key"))
+    customers = as_of_ranges(versions, "customer_id", "valid_from", "version", "customer_version_key")
+    # Product versions are in order of their start, then their id.
+    ordered = products.select(fold_key("prd_key").alias("_pk"), "prd_start_dt", F.col("prd_id").alias("product_id"),
+                              F.struct("prd_start_dt", "prd_id").alias("_order")).filter("_pk is not null")
+    numbers = as_of_ranges(ordered, "_pk", "prd_start_dt", "_order", "product_id")
+    day = F.coalesce("sls_order_dt", F.lit("9999-12-31").cast("date"))
+    rows = sales.withColumns({"_day": day, "_key": fold_key("sls_prd_key")})
+    for ranges, key, mine in ((customers, "customer_id", "sls_cust_id"), (numbers, "_pk", "_key")):
+        rows = valid_version_join(rows, ranges, F.col(mine), F.col(key), F.col("_day"), F.col("begins"),
+                                  F.col("ends")).drop(key, "begins", "ends")
+    return rows.select(
+        F.col("sls_ord_num").alias("order_number"), "customer_version_key", "product_id",
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
+
+
 class Star:
     """The silver tables and the gold star schema built from one set of extracts.
 
@@ -281,14 +306,28 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, ("dim_customers", "dim_products", "fact_sales"))
 
 
-def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension with every record version, published and read back."""
+def _published_history(spark: SparkSession, data_dir: str, with_fact: bool) -> Warehouse:
+    """Publish the customer dimension with every record version, and the fact that refers to it."""
     warehouse, bronze = warehouse_for(spark, data_dir), extracts(spark, data_dir)
     silver = build_silver(bronze, reporting_time(spark))
     warehouse.setup()
-    warehouse.refresh(build_dim_customers_history(
-        bronze["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), "gold", "dim_customers_history")
-    return warehouse.read("gold", "dim_customers_history")
+    builds = [warehouse.write(build_dim_customers_history(
+        bronze["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), "gold", "dim_customers_history")]
+    if with_fact:
+        builds.append(warehouse.write(build_fact_sales_history(
+            silver["crm_sales_details"], warehouse.read_build(builds[0]), silver["crm_prd_info"]),
+            "gold", "fact_sales_history"))
+    warehouse.publish(*builds)
+    return warehouse
+
+
+def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _published_history(spark, data_dir, with_fact=False).read("gold", "dim_customers_history")
+
+
+def fact_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact with the versions of its time, published with the customer history."""
+    return _published_history(spark, data_dir, with_fact=True).read("gold", "fact_sales_history")
 
 
 # The same tables in plain SQL over the extracts.

@@ -87,6 +87,10 @@ DIM_CUSTOMERS_HISTORY = _schema(
     ("customer_number", S), ("first_name", S), ("last_name", S), ("country", S), ("marital_status", S),
     ("gender", S), ("birthdate", D), ("create_date", D))
 
+FACT_SALES_HISTORY = _schema(
+    ("order_number", S), ("customer_version_key", L), ("product_id", L), ("order_date", D),
+    ("shipping_date", D), ("due_date", D), ("sales_amount", I), ("quantity", I), ("price", I))
+
 # The latest delivered record of each customer, and where it came from.
 DELIVERED_CUSTOMERS = StructType([*SILVER_CUSTOMERS.fields, *_schema(("source_file", S), ("source_line", I)).fields])
 
@@ -104,6 +108,7 @@ DECLARED: dict[tuple[str, str], StructType] = {
     ("gold", "dim_products"): DIM_PRODUCTS,
     ("gold", "fact_sales"): FACT_SALES,
     ("gold", "dim_customers_history"): DIM_CUSTOMERS_HISTORY,
+    ("gold", "fact_sales_history"): FACT_SALES_HISTORY,
 }
 
 LOAD_LOG = _schema(("layer", S), ("table_name", S), ("status", S), ("row_count", L),
@@ -120,7 +125,7 @@ __all__ = [
     "AUDIT_COLUMN", "BooleanType", "CHECK_REPORT", "CRM_CUST_INFO", "CRM_PRD_INFO",
     "CRM_SALES_DETAILS", "DECLARED", "DELIVERED_CUSTOMERS", "DIM_CUSTOMERS",
     "DIM_CUSTOMERS_HISTORY", "DIM_PRODUCTS", "ERP_CUST_AZ12", "ERP_LOC_A101",
-    "ERP_PX_CAT_G1V2", "EXTRACTS", "EXTRACT_LINES", "FACT_SALES", "LOAD_LOG", "PUBLICATION",
+    "ERP_PX_CAT_G1V2", "EXTRACTS", "EXTRACT_LINES", "FACT_SALES", "FACT_SALES_HISTORY", "LOAD_LOG", "PUBLICATION",
     "SILVER_CATEGORIES", "SILVER_CUSTOMERS", "SILVER_DEMOGRAPHICS", "SILVER_LOCATIONS",
     "SILVER_PRODUCTS", "SILVER_SALES", "with_audit",
 ]

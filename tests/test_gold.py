@@ -1,5 +1,6 @@
 """Gold star schema against its SQL statements, on regular and odd data."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -49,3 +50,33 @@ def test_customer_history_agrees_with_the_kept_records(spark, data_dir):
     raw = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_create_date"]
     assert first == {tuple(r) for r in silver.silver_customers(spark, data_dir).select(raw).collect()}
     assert last == {tuple(r) for r in silver.customers_latest_record(spark, data_dir).select(raw).collect()}
+
+
+def test_fact_sales_history(spark, data_dir):
+    from datetime import date
+
+    from strata.plans.context import extract, reporting_time
+    from strata.plans.silver import build_silver_products, build_silver_sales
+    found = gold.fact_sales_history(spark, data_dir)
+    history, products = {}, {}
+    for r in gold.dim_customers_history(spark, data_dir).collect():
+        version = history.setdefault(r.customer_id, {}).setdefault(r.version, [r.valid_from, r.version_key])
+        version[1] = min(version[1], r.version_key)
+    for r in build_silver_products(extract(spark, data_dir, "crm_prd_info"), reporting_time(spark)).collect():
+        if r.prd_key is not None:
+            products.setdefault(r.prd_key.rstrip(" ").upper(), []).append((r.prd_start_dt or date.min, r.prd_id))
+
+    def customer(key, day):
+        versions = history.get(key)
+        return versions and versions[max((v for v, (start, _) in versions.items() if start <= day), default=1)][1]
+
+    def product(key, day):
+        versions = sorted(products.get((key or "").rstrip(" ").upper(), []))
+        return versions and max([v for v in versions if v[0] <= day], default=versions[0])[1] or None
+
+    want = Counter()
+    for r in build_silver_sales(extract(spark, data_dir, "crm_sales_details"), reporting_time(spark)).collect():
+        day = r.sls_order_dt or date.max
+        want[r.sls_ord_num, customer(r.sls_cust_id, day), product(r.sls_prd_key, day), r.sls_order_dt, r.sls_ship_dt,
+             r.sls_due_dt, r.sls_sales, r.sls_quantity, r.sls_price] += 1
+    assert Counter(map(tuple, found.collect())) == want
