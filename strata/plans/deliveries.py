@@ -98,10 +98,15 @@ def cleanse_customers(rows: DataFrame) -> DataFrame:
 
 def keep_quarantined(warehouse: Warehouse, bad: DataFrame) -> DataFrame:
     """Add bad lines to ``audit.quarantined_lines``, where each line of a file stands
-    once and earlier ones stay.  Returns the table."""
+    once and earlier ones stay.  Returns the table, which is written only if a line is new."""
+    line = ["file_name", "line_no"]
     if warehouse.exists("audit", QUARANTINE):
-        bad = warehouse.read("audit", QUARANTINE).select(bad.columns).unionByName(bad)
-    warehouse.refresh(bad.dropDuplicates(["file_name", "line_no"]), "audit", QUARANTINE)
+        known = warehouse.read("audit", QUARANTINE)
+        bad = bad.join(known, line, "left_anti")
+        if bad.isEmpty():
+            return known
+        bad = known.select(bad.columns).unionByName(bad)
+    warehouse.refresh(bad.dropDuplicates(line), "audit", QUARANTINE)
     return warehouse.read("audit", QUARANTINE)
 
 
