@@ -23,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.stored import stored
 from strata.llm.words import Rolling, mix, row_of, text_blocks
 from strata.session import checkpoint_dir
 
@@ -35,11 +36,18 @@ PERCENT = 75
 ORDERS = 3
 SKETCH_BITS = 20
 SLICES = 16
+# Shingles of this level or above are known to be shared; their rows are spread over PARTS groups.
+HEAVY = 4
+PARTS = 127
+# Ids of documents to compare, as a bitmap over their last bits: 2 MB whatever the corpus.
+ID_BITS = 24
+# Shingling takes about twenty times the size of its texts.
+BLOCK_BYTES = 1 << 20
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distinct shingle hashes of texts: (first row, hashes by text, text offsets)."""
-    for block in text_blocks(column, fold_case=True):
+    for block in text_blocks(column, fold_case=True, block_bytes=BLOCK_BYTES):
         starts, stops, offsets = block.words()
         rolling = Rolling(block.hash_spans(starts, stops))
         sizes = np.diff(offsets)
@@ -72,15 +80,25 @@ def in_order(hashes: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
     return (level << np.uint64(60)) | (mix(hashes + np.uint64(order)) >> np.uint64(4))
 
 
-def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles and a fingerprint of the whole set; at the end, in
+    slices, how many shingles of all texts fall into each cell of the sketch."""
     counts = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
+    names, kinds = ["row_id", "size", "print", "part", "counts"], [pa.int64()] * 3 + [pa.int32(), pa.binary()]
     for batch in batches:
-        for _, hashes, _ in shingle_sets(batch.column(0)):
+        for first, hashes, offsets in shingle_sets(batch.column(1)):
             counts += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64),
                                   minlength=1 << SKETCH_BITS)
-    parts = np.split(counts, SLICES)
-    yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()),
-                                      pa.array([p.tobytes() for p in parts])], ["part", "counts"])
+            sums = np.concatenate(([0], np.cumsum(mix(hashes), dtype=np.uint64))).astype(np.uint64)
+            rows = len(offsets) - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, rows), pa.array(np.diff(offsets), pa.int64()),
+                 pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)),
+                 *[pa.nulls(rows, kind) for kind in kinds[3:]]], names)
+    if counts.any():
+        yield pa.RecordBatch.from_arrays(
+            [*[pa.nulls(SLICES, kind) for kind in kinds[:3]], pa.array(range(SLICES), kinds[3]),
+             pa.array([part.tobytes() for part in np.split(counts, SLICES)])], names)
 
 
 def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,30 +111,18 @@ def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["part", "counts"])
 
 
-def frequency_levels(texts: DataFrame) -> np.ndarray:
+def frequency_levels(sketches: DataFrame) -> np.ndarray:
     """How far above the mean each cell of the shingle sketch lies, in powers of two.
 
     The sketch has 2^20 cells whatever the size of the corpus.
     """
-    schema = "part int, counts binary"
-    rows = texts.select("text").mapInArrow(_sketch_rows, schema).repartition(SLICES, "part").mapInArrow(
-        _sum_rows, schema).collect()
+    rows = sketches.select("part", "counts").repartition(SLICES, "part").mapInArrow(
+        _sum_rows, "part int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)]
                             or [np.zeros(1 << SKETCH_BITS, np.int64)])
     return np.clip(np.log2((counts + 1) / (2 * counts.mean() + 8)) + 1, 0, 15).astype(np.uint8)
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of shingles and a fingerprint of the whole set."""
-    for batch in batches:
-        for first, hashes, offsets in shingle_sets(batch.column(1)):
-            sums = np.concatenate(([0], np.cumsum(mix(hashes), dtype=np.uint64))).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(offsets) - 1), pa.array(np.diff(offsets), pa.int64()),
-                 pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))],
-                ["row_id", "size", "print"])
-
-
 def _prefix_rows(levels, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,43 +133,80 @@ def _prefix_rows(levels, percent: int):
                 place = np.arange(len(hashes)) - offsets[text]
                 size = np.diff(offsets)
                 chosen = place < prefix_size(size, percent)[text]
-                text = text[chosen]
+                text, picked = text[chosen], hashes[order][chosen]
+                level = levels.value[(picked >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                part = mix(ids[first + text].astype(np.uint64)) % np.uint64(PARTS) + np.uint64(1)
                 # 48 bits: a collision only brings up a needless candidate.
+                token = picked >> np.uint64(16) | np.where(level >= HEAVY, part, np.uint64(0)) << np.uint64(48)
+                leads = place[chosen] < leading_size(size, percent)[text]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((hashes[order][chosen] >> np.uint64(16)).astype(np.int64)),
-                     pa.array(ids[first + text]), pa.array(size[text], pa.int32()),
-                     pa.array(place[chosen] + 1, pa.int32()),
-                     pa.array(place[chosen] < leading_size(size, percent)[text])],
-                    ["token", "row_id", "size", "place", "leads"])
+                    [pa.array(token.astype(np.int64)), pa.array(ids[first + text]),
+                     pa.array(size[text] << 32 | (place[chosen] + 1) << 1 | leads)], ["token", "row_id", "about"])
     return run
 
 
-def _blob_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, hashes, offsets in shingle_sets(batch.column(1)):
-            blobs = [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(blobs)), pa.array(blobs)],
-                                             ["row_id", "members"])
-
-
-def _linked_rows(levels, percent: int):
-    """Of candidate pairs with their sets, those that are similar."""
-    def similar(a: np.ndarray, b: np.ndarray) -> bool:
-        for order in range(1, ORDERS):
-            heads = []
-            for members in (a, b):
-                keys, size = in_order(members, levels.value, order), int(prefix_size(len(members), percent))
-                heads.append(np.partition(keys, size - 1)[:size])
-            if not np.isin(*heads).any():
-                return False
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * common >= percent * (len(a) + len(b) - common)
+def _pack(hashes: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: two texts of a thousand words share a false one
+    in one of a million pairs."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpack(members: pa.Scalar) -> np.ndarray:
+    part = np.frombuffer(members.as_buffer(), np.uint8).reshape(-1, 5)
+    whole = np.zeros((len(part), 8), dtype=np.uint8)
+    whole[:, 3:] = part
+    return whole.reshape(-1).view("<u8")
+
+
+def _member_rows(wanted, sampled: bool):
+    """The shingle sets of the documents in a bitmap of ids, or the quarter of them with the
+    least hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = np.asarray(batch.column(0)) & ((1 << ID_BITS) - 1)
+            batch = batch.filter(pa.array((wanted.value[low >> 6] >> (low & 63)) & 1 == 1))
+            for first, hashes, offsets in shingle_sets(batch.column(1)):
+                # A set's hashes are in order.
+                ends = [a + np.searchsorted(hashes[a:b], np.uint64(1 << 62)) if sampled else b
+                        for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                packed = [_pack(hashes[a:b]) for a, b in zip(offsets[:-1], ends, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(packed)), pa.array(packed)],
+                                                 ["row_id", "members"])
+    return run
+
+
+def _id_bitmap(ids: DataFrame) -> np.ndarray:
+    """Which values the last ``ID_BITS`` bits of the ids take, as 64-bit words."""
+    low = F.expr(f"row_id & {(1 << ID_BITS) - 1}")
+    words = ids.select(F.shiftright(low, 6).alias("word"), F.expr("shiftleft(1L, cast(row_id & 63 as int))").alias("bit")
+                       ).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (ID_BITS - 6), dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
+def _linked_rows(levels, percent: int, sampled: bool):
+    """Of candidate pairs with their sets, those that are similar, or may be by a sample of them."""
+    def meet(a: np.ndarray, b: np.ndarray, order: int) -> bool:
+        heads = []
+        for members in (a, b):
+            keys, size = in_order(members, levels.value, order), int(prefix_size(len(members), percent))
+            heads.append(np.partition(keys, size - 1)[:size])
+        return bool(np.isin(*heads).any())
+
+    def similar(size_a: int, size_b: int, a: np.ndarray, b: np.ndarray) -> bool:
+        if not sampled and not all(meet(a, b, order) for order in range(1, ORDERS)):
+            return False
+        # What is not in the samples may be common as a whole.
+        common = len(np.intersect1d(a, b, assume_unique=True)) + min(size_a - len(a), size_b - len(b))
+        return 100 * common >= percent * (size_a + size_b - common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))
-                    for a, b in zip(batch.column(2), batch.column(3), strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            sizes = (batch.column(i).to_pylist() for i in (2, 3))
+            keep = [similar(x, y, _unpack(a), _unpack(b))
+                    for x, y, a, b in zip(*sizes, batch.column(4), batch.column(5), strict=True)]
+            yield batch.select([0, 1, 2, 3]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -181,7 +224,8 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int, condition: str
     shared = pairs.groupBy(F.col("row_id_a").alias("a"), F.col("row_id_b").alias("b"), "size_a", "size_b").agg(
         F.count("*").alias("common"), F.max("place_a").alias("end_a"), F.max("place_b").alias("end_b"))
     most = F.col("common") + F.least(F.col("size_a") - F.col("end_a"), F.col("size_b") - F.col("end_b"))
-    return shared.filter(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)).select("a", "b")
+    return shared.filter(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)).select(
+        "a", "b", "size_a", "size_b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -198,30 +242,35 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     checkpoint_dir(spark)
     every = docs.select(F.col(id_column).cast("long").alias("row_id"), F.col(text_column).alias("text"))
     texts, unnamed = every.filter("row_id is not null"), every.filter("row_id is null")
-    sets = texts.mapInArrow(_set_rows, "row_id long, size long, print long").checkpoint()
+    facts = stored(texts.mapInArrow(_set_rows, "row_id long, size long, print long, part int, counts binary"))
+    sets = facts.filter("row_id is not null").select("row_id", "size", "print")
     equal = sets.filter("size > 0").groupBy("size", "print").agg(F.min("row_id").alias("first"))
     sets = sets.join(equal, ["size", "print"], "left").select(
         "row_id", "size", F.coalesce("first", "row_id").alias("first")).checkpoint()
 
-    levels = spark.sparkContext.broadcast(frequency_levels(texts))
-    prefixes = texts.mapInArrow(_prefix_rows(levels, percent),
-                                "token long, row_id long, size int, place int, leads boolean")
-    shared = (prefixes.groupBy("token").agg(F.min("row_id").alias("hub"), F.max("row_id").alias("last"),
-                                             F.max("leads").alias("led"))
-              .filter("hub < last and led").select("token", "hub"))
+    levels = spark.sparkContext.broadcast(frequency_levels(facts.filter("part is not null")))
+    # One exchange of the prefixes finds most shingles in a single document, and these go.
+    holders = F.count("*").over(Window.partitionBy("token"))
+    prefixes = texts.mapInArrow(_prefix_rows(levels, percent), "token long, row_id long, about long")
+    prefixes = stored(prefixes.withColumn("holders", holders).filter("holders > 1 or token >= 1L << 48").select(
+        F.expr("token & ((1L << 48) - 1)").alias("token"), "row_id", F.expr("cast(about >> 32 as int)").alias("size"),
+        F.expr("cast((about & 4294967295) >> 1 as int)").alias("place"), F.expr("about & 1 = 1").alias("leads")))
+    shared = stored(prefixes.groupBy("token").agg(F.min("row_id").alias("hub"), F.max("row_id").alias("last"),
+                                                  F.max("leads").alias("led"))
+                    .filter("hub < last and led").select("token", "hub"))
     copies = sets.filter("row_id > first").select("row_id")
-    rows = prefixes.join(shared, "token").join(copies, "row_id", "left_anti").checkpoint()
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        wanted = pairs.select(F.col("a").alias("row_id")).unionByName(
-            pairs.select(F.col("b").alias("row_id"))).distinct()
-        blobs = texts.join(wanted, "row_id", "left_semi").mapInArrow(
-            _blob_rows, "row_id long, members binary").checkpoint()
-        return (pairs.join(blobs.withColumnsRenamed({"row_id": "a", "members": "set_a"}), "a")
-                .join(blobs.withColumnsRenamed({"row_id": "b", "members": "set_b"}), "b")
-                .select("a", "b", "set_a", "set_b")
-                .mapInArrow(_linked_rows(levels, percent), "a long, b long").checkpoint())
+    rows = stored(prefixes.join(shared, "token").join(copies, "row_id", "left_anti"))
+
+    def linked(pairs: DataFrame, sampled: bool = False) -> DataFrame:
+        pairs = stored(pairs)
+        sides = pairs.select(F.explode(F.array("a", "b")).alias("row_id"), "*")
+        wanted = spark.sparkContext.broadcast(_id_bitmap(sides))
+        members = texts.mapInArrow(_member_rows(wanted, sampled), "row_id long, members binary").join(sides, "row_id")
+        both = members.groupBy(*pairs.columns).agg(*[
+            F.max(F.when(F.col("row_id") == F.col(c), F.col("members"))).alias(f"set_{c}") for c in ("a", "b")])
+        found = both.mapInArrow(_linked_rows(levels, percent, sampled), pairs.schema).checkpoint()
+        wanted.unpersist()
+        return found
 
     links = linked(_candidates(rows.filter("row_id = hub").drop("hub"), rows.drop("hub"), percent))
     groups = connected_components(links)
@@ -231,13 +280,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         "component", F.coalesce("component", "row_id")).drop("node")
     mixed = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")
                                          ).filter("low < high").select("token", "low")
-    grouped = grouped.join(mixed, "token").withColumn("outside", F.expr("component > low")).drop("low").checkpoint()
-    more = linked(_candidates(grouped.filter("outside"), grouped, percent,
-                              "component_l != component_r and (row_id_l < row_id_r or not outside_r)"))
+    grouped = stored(grouped.join(stored(mixed), "token").withColumn("outside", F.expr("component > low")).drop("low"))
+    # Documents that have only a passage in common are many, and a sample tells them apart.
+    more = linked(linked(_candidates(grouped.filter("outside"), grouped, percent,
+                              "component_l != component_r and (row_id_l < row_id_r or not outside_r)"), sampled=True))
     groups = connected_components(links.unionByName(more))
     found = sets.join(groups, sets["first"] == groups["node"], "left").select(
         "row_id", "size", F.coalesce("component", "first").alias("component_id"))
-    alone = unnamed.mapInArrow(_set_rows, "row_id long, size long, print long").select(
+    alone = unnamed.mapInArrow(_set_rows, "row_id long, size long, print long, part int, counts binary").filter(
+        "part is null").select(
         "row_id", "size", F.col("row_id").alias("component_id"))
     return found.unionByName(alone).withColumnsRenamed({"row_id": id_column, "size": "n_shingles"})
 
