@@ -112,15 +112,19 @@ def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequency_levels(sketches: DataFrame) -> np.ndarray:
-    """How far above the mean each cell of the shingle sketch lies, in powers of two.
+    """How far each cell of the shingle sketch lies above the others, in powers of two of
+    what chance explains.
 
-    The sketch has 2^20 cells whatever the size of the corpus.
+    The sketch has 2^20 cells whatever the size of the corpus.  Chance grows with the root
+    of the corpus only, so passages that stand in many documents are told from rare ones
+    in a large corpus, too.
     """
     rows = sketches.select("part", "counts").repartition(SLICES, "part").mapInArrow(
         _sum_rows, "part int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)]
                             or [np.zeros(1 << SKETCH_BITS, np.int64)])
-    return np.clip(np.log2((counts + 1) / (2 * counts.mean() + 8)) + 1, 0, 15).astype(np.uint8)
+    usual = np.median(counts)
+    return np.clip(np.log2(np.maximum(counts - usual, 1) / (4 * np.sqrt(usual) + 4)) + 1, 0, 15).astype(np.uint8)
 
 
 def _prefix_rows(levels, percent: int):
