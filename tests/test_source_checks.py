@@ -183,3 +183,22 @@ def test_sample_recommendations_are_new_to_the_customer(spark):
     from strata.plans.recommendations import product_recommendations
     found = product_recommendations(spark, sf_dir("sf0.001"))
     assert found.columns == ["customer_id", "rank", "product_number", "score"] and found.count() > 0
+
+
+def test_best_new_products_equal_brute_force(monkeypatch):
+    import numpy as np
+
+    from strata.plans import recommendations
+    monkeypatch.setattr(recommendations, "PRODUCTS", 700)
+    random = np.random.default_rng(3)
+    # Made-up vectors; the first customer has bought all products but two.
+    users, items = random.normal(size=(50, 8)).astype("f4"), random.normal(size=(2000, 8)).astype("f4")
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    bought = random.random((50, 2000)) < 0.2
+    bought[0] = True
+    bought[0, [5, 1999]] = False
+    found, scores = recommendations.best_new(users, items, np.nonzero(bought), 5)
+    every = np.where(bought, -np.inf, users @ items.T)
+    assert np.allclose(scores, -np.sort(-every, axis=1)[:, :5], rtol=1e-4)
+    assert set(found[0, :2]) == {5, 1999} and np.isinf(scores[0, 2:]).all()
+    assert np.allclose(np.take_along_axis(every, found, axis=1)[1:], scores[1:], rtol=1e-4)
