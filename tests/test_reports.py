@@ -2,9 +2,10 @@
 
 import pytest
 
+from strata.operators.joins import left_lookup, repeats
 from strata.plans import reports as r
 from strata.plans.gold import star_from_extracts
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, sf_dir
 
 CASES = [
     (r.build_sales_by_category_year, r.SALES_BY_CATEGORY_YEAR_SQL),
@@ -40,3 +41,26 @@ def test_report_matches_sql(spark, data_dir, build, sql):
 def test_category_shares_add_up(spark, data_dir):
     shares = r.build_category_share(star_for(spark, data_dir)).collect()
     assert abs(sum(row.share for row in shares) - 1.0) < 1e-9
+
+
+@pytest.fixture(scope="module")
+def small_star(spark):
+    return star_from_extracts(spark, sf_dir("sf0.001"))
+
+
+def optimised(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sales_cube_makes_no_copy_of_an_order_per_total(small_star):
+    assert "Expand" not in optimised(r.build_sales_cube(small_star))
+
+
+
+
+def test_repeats_multiply_rows_as_the_whole_table_does(spark):
+    whole = spark.createDataFrame([(1,), (2,), (2,), (2,), (None,), (None,)], "k int")
+    left = spark.createDataFrame([(1,), (2,), (3,), (None,)], "id int")
+    joined = [left_lookup(left, right, left["id"] == right["k"]).groupBy("id").count().collect()
+              for right in (whole, repeats(whole, "k"))]
+    assert set(joined[0]) == set(joined[1]) and (2, 3) in {tuple(r) for r in joined[1]}
