@@ -3,6 +3,7 @@
 import pytest
 
 from strata.operators.joins import left_lookup, repeats
+from strata.plans import models
 from strata.plans import reports as r
 from strata.plans.gold import star_from_extracts
 from tests.conftest import assert_same_rows, sf_dir
@@ -56,6 +57,8 @@ def test_sales_cube_makes_no_copy_of_an_order_per_total(small_star):
     assert "Expand" not in optimised(r.build_sales_cube(small_star))
 
 
+def test_forecast_reads_the_sales_once(small_star):
+    assert "Relation" not in optimised(models.build_monthly_sales_forecast(small_star))
 
 
 def test_repeats_multiply_rows_as_the_whole_table_does(spark):
