@@ -259,9 +259,9 @@ def build_sales_cube(star: Star) -> DataFrame:
 
 
 def build_product_yearly_performance(star: Star) -> DataFrame:
-    f = (star.fact(product_attrs=["product_number", "product_name"])
-         .filter(F.col("product_key").isNotNull() & F.col("order_date").isNotNull()))
-    yearly = (f.groupBy("product_key", F.year("order_date").alias("order_year"),
+    f = (star.fact_rows(product_attrs=["product_key", "product_number", "product_name"])
+         .filter(F.col("p_product_key").isNotNull() & F.col("order_date").isNotNull()))
+    yearly = (f.groupBy(F.col("p_product_key").alias("product_key"), F.year("order_date").alias("order_year"),
                         F.col("p_product_number").alias("product_number"),
                         F.col("p_product_name").alias("product_name"))
               .agg(total("sales_amount").alias("total_sales")))

@@ -61,6 +61,11 @@ def test_forecast_reads_the_sales_once(small_star):
     assert "Relation" not in optimised(models.build_monthly_sales_forecast(small_star))
 
 
+def test_yearly_performance_leaves_the_sales_lines_in_place(small_star):
+    joins = [x for x in optimised(r.build_product_yearly_performance(small_star)).splitlines() if "Join " in x]
+    assert joins and all("strategy=broadcast" in x for x in joins)
+
+
 def test_repeats_multiply_rows_as_the_whole_table_does(spark):
     whole = spark.createDataFrame([(1,), (2,), (2,), (2,), (None,), (None,)], "k int")
     left = spark.createDataFrame([(1,), (2,), (3,), (None,)], "id int")
