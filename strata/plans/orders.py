@@ -1,12 +1,14 @@
 """Orders, margins and money across the layers, over the cleansed sales.
 
-Lines are combined before anything is joined to them, so a product or an order
-that holds a large share of all lines is summed on the map side.
+Lines are combined before anything is joined to them, so a product that holds a
+large share of all lines is summed on the map side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold_key, int_to_date, repair_sales
@@ -64,17 +66,24 @@ def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_order_summary(sales: DataFrame) -> DataFrame:
     """One row per order: its customer and date where its lines agree on them, its
-    value, and how much of it comes from surplus copies of equal lines."""
-    lines = sales.groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
-    copies = F.col("_copies")
+    value, and how much of it comes from surplus copies of equal lines.
+
+    The lines move once, to their order, and are sorted there: copies then follow each
+    other, and so do the lines of a product."""
+    columns = ["sls_prd_key", *[name for name in sales.columns if name not in ("sls_ord_num", "sls_prd_key")]]
+    in_order = Window.partitionBy("sls_ord_num").orderBy(*columns)
+
+    def repeats(name: str) -> Column:
+        return F.col(name).eqNullSafe(F.lag(name).over(in_order))
+    again = reduce(Column.__and__, map(repeats, columns), F.row_number().over(in_order) > 1)
+    lines = sales.withColumns({"_again": again, "_new": F.col("sls_prd_key").isNotNull() & ~repeats("sls_prd_key")})
     orders = lines.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
         *[side(name).alias(f"_{at}_{name}") for name in ("sls_cust_id", "sls_order_dt")
           for at, side in (("low", F.min), ("high", F.max))],
-        _total(copies).alias("lines"), F.count_distinct("sls_prd_key").alias("products"),
-        _total(F.col("sls_sales") * copies).alias("total_sales"),
-        _total(F.col("sls_quantity") * copies).alias("total_quantity"),
-        _total(copies - 1).alias("repeated_lines"),
-        _total(F.col("sls_sales") * (copies - 1)).alias("repeated_sales"))
+        F.count("*").alias("lines"), F.count_if("_new").alias("products"),
+        _total("sls_sales").alias("total_sales"), _total("sls_quantity").alias("total_quantity"),
+        F.count_if("_again").alias("repeated_lines"),
+        _total(F.when(F.col("_again"), F.col("sls_sales"))).alias("repeated_sales"))
 
     def agreed(name: str) -> Column:
         return F.when(F.col(f"_low_{name}") == F.col(f"_high_{name}"), F.col(f"_low_{name}"))

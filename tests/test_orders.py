@@ -57,3 +57,11 @@ def test_reconciliation_by_year(spark):
                                   (date(2024, 1, 2), None), (None, 3)], "order_date date, sales_amount int")
     got = {tuple(r) for r in orders.build_reconcile_sales_layers(loaded, fact).collect()}
     assert got == {(2024, 3, 4, 17, 20, 30, 1), (None, 1, 1, 3, 3, 3, 0)}
+
+
+def test_order_lines_move_once(spark):
+    sales = spark.range(100).selectExpr(
+        "concat('SO', id % 9) as sls_ord_num", "concat('P', id % 4) as sls_prd_key", "id % 9 as sls_cust_id",
+        "date'2025-01-01' as sls_order_dt", "1 as sls_sales", "1 as sls_quantity")
+    plan = orders.build_order_summary(sales)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
