@@ -19,8 +19,14 @@ def distinct_estimate(df: DataFrame, group: Sequence[str], col: str,
     ``relative_sd`` is the relative standard deviation of the estimate;
     small counts are exact in the sketch's sparse mode.  A group whose values
     are all NULL estimates 0.
+
+    A sketch takes some 13 KB at a deviation of 1 %, so tasks that met every group would
+    need memory for all of them.  Rows are first brought together by group; a group with
+    very many rows is still split over several tasks.
     """
-    return df.groupBy(*group).agg(
+    # By a hash, so that Spark may split a large group and merge its sketches later.
+    near = df.select(*group, col, F.hash(*group).alias("_near")).hint("rebalance", "_near")
+    return near.groupBy(*group).agg(
         F.approx_count_distinct(col, rsd=relative_sd).cast("bigint").alias(name))
 
 
