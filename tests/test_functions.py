@@ -200,3 +200,10 @@ def test_split_lookup_equals_left_join_with_a_hot_right_key(spark):
     split = sorted(map(tuple, left_lookup(left, right, cond, split_hot_right=True).collect()),
                    key=repr)
     assert split == plain and len(split) == 503
+
+
+def test_dates_are_computed_without_parsing_text(spark):
+    df = spark.createDataFrame([(v,) for v in (20240229, 20230229, 20240431, 20240400, 20241301, 19000229,
+                                               99991231, 99999999, 100000101, -1230101)], "v int").select(c.int_to_date("v"))
+    assert [str(r[0]) for r in df.collect()] == ["2024-02-29", *["None"] * 5, "9999-12-31", *["None"] * 3]
+    assert "yyyyMMdd" not in df._jdf.queryExecution().executedPlan().toString()
