@@ -125,7 +125,7 @@ def check_product_key_unique(t: Layers) -> DataFrame:
 
 
 def check_fact_orphans(t: Layers) -> DataFrame:
-    return q.orphans(t.star.fact(), ["product_key", "customer_key"]).select(*FACT_COLUMNS)
+    return t.star.orphans().select(*FACT_COLUMNS)
 
 
 # Checks beyond the post-load suite.

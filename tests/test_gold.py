@@ -80,3 +80,25 @@ def test_fact_sales_history(spark, data_dir):
         want[r.sls_ord_num, customer(r.sls_cust_id, day), product(r.sls_prd_key, day), r.sls_order_dt, r.sls_ship_dt,
              r.sls_due_dt, r.sls_sales, r.sls_quantity, r.sls_price] += 1
     assert Counter(map(tuple, found.collect())) == want
+
+
+SALES = """sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date,
+           sls_due_dt date, sls_sales int, sls_quantity int, sls_price int"""
+
+
+def _lines(spark):
+    """Each product with each customer, twice."""
+    return spark.createDataFrame([(f"SO{p}{c}", p, c, date(2025, 3, 1), None, None, 1, 1, 1)
+                                  for p in ("a ", "B", "z", None) for c in (1, 2, 9, None)] * 2, SALES)
+
+
+def test_orphans_are_the_unmatched_rows_of_the_fact(spark):
+    sales = _lines(spark)
+    products = spark.createDataFrame([(1, "A"), (2, "B"), (3, "b")], "product_key long, product_number string")
+    customers = spark.createDataFrame([(1, 1), (2, 2), (3, 2), (4, None)], "customer_key long, customer_id long")
+    want = gold.build_fact_sales(sales, products, customers).filter("product_key is null or customer_key is null")
+    got = gold.build_fact_orphans(sales, products, customers)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    # The sales themselves only meet tables that are copied to them.
+    marked = got._jdf.queryExecution().optimizedPlan().toString()
+    assert marked.count("rightHint=(strategy=broadcast)") >= 2
