@@ -102,3 +102,15 @@ def test_orphans_are_the_unmatched_rows_of_the_fact(spark):
     # The sales themselves only meet tables that are copied to them.
     marked = got._jdf.queryExecution().optimizedPlan().toString()
     assert marked.count("rightHint=(strategy=broadcast)") >= 2
+
+
+def test_history_fact_copies_the_products(spark):
+    history = spark.createDataFrame([(1, 1, date(2024, 1, 1), 7), (1, 2, date(2025, 2, 1), 8)],
+                                    "customer_id long, version int, valid_from date, version_key long")
+    products = spark.createDataFrame([("A", date(2024, 1, 1), 5), ("A", date(2025, 4, 1), 6)],
+                                     "prd_key string, prd_start_dt date, prd_id long")
+    fact = gold.build_fact_sales_history(_lines(spark), history, products)
+    assert fact.count() == 32
+    assert {tuple(r) for r in fact.filter("order_number = 'SOa 1'").select(
+        "customer_version_key", "product_id").collect()} == {(8, 5)}
+    assert "rightHint=(strategy=broadcast)" in fact._jdf.queryExecution().optimizedPlan().toString()
