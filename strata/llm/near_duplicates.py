@@ -34,10 +34,10 @@ from strata.session import checkpoint_dir
 SHINGLE = 5
 PERCENT = 75
 ORDERS = 3
-SKETCH_BITS = 20
+SKETCH_BITS = 21
 SLICES = 16
 # Shingles of this level or above are known to be shared; their rows are spread over PARTS groups.
-HEAVY = 4
+HEAVY = 8
 PARTS = 127
 # Ids of documents to compare, as a bitmap over their last bits: 2 MB whatever the corpus.
 ID_BITS = 24
@@ -113,18 +113,20 @@ def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def frequency_levels(sketches: DataFrame) -> np.ndarray:
     """How far each cell of the shingle sketch lies above the others, in powers of two of
-    what chance explains.
+    what chance explains.  The cells below the others have levels of their own.
 
-    The sketch has 2^20 cells whatever the size of the corpus.  Chance grows with the root
-    of the corpus only, so passages that stand in many documents are told from rare ones
-    in a large corpus, too.
+    The sketch has 2^21 cells whatever the size of the corpus.  A set's prefix is a quarter
+    of it and mostly fits into the lowest cells, where a passage that stands in a few dozen
+    documents hardly ever is.  Chance grows with the root of the corpus only, so such
+    passages are told from rare ones in a large corpus, too.
     """
     rows = sketches.select("part", "counts").repartition(SLICES, "part").mapInArrow(
         _sum_rows, "part int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)]
                             or [np.zeros(1 << SKETCH_BITS, np.int64)])
     usual = np.median(counts)
-    return np.clip(np.log2(np.maximum(counts - usual, 1) / (4 * np.sqrt(usual) + 4)) + 1, 0, 15).astype(np.uint8)
+    above = (counts - usual) / (np.sqrt(usual) + 1)
+    return np.digitize(above, [-0.5, 0, *2.0 ** np.arange(13)]).astype(np.uint8)
 
 
 def _prefix_rows(levels, percent: int):

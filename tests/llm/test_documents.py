@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from strata.llm import lines
+from strata.llm import lines, near_duplicates
 from strata.llm.contamination import find_leaks
 from strata.llm.lines import build_index, probe_index, remove_frequent_lines
 from strata.llm.mixing import mix_sources
@@ -105,6 +106,18 @@ def test_near_duplicates(spark):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))}
 
 
+def test_shingles_of_a_few_dozen_documents_come_last(spark):
+    """Counts made up for the test: about 100 rare shingles a cell, and some cells with a passage of 40 documents."""
+    counts = np.random.default_rng(1).poisson(100, 1 << near_duplicates.SKETCH_BITS)
+    shared = np.arange(0, len(counts), 1000)
+    counts[shared] += 40
+    sketches = spark.createDataFrame([(i, bytearray(part.tobytes())) for i, part in enumerate(
+        np.split(counts, near_duplicates.SLICES))], "part int, counts binary")
+    levels = near_duplicates.frequency_levels(sketches)
+    # A prefix is a quarter of a set.
+    assert np.mean(levels[shared] > np.quantile(levels, 0.25)) > 0.99
+
+
 def test_leaks(spark):
     item = " ".join(f"w{i}" for i in range(30))
     texts = [f"before {item} after", item.upper(), item.replace("w29", "other"), " ".join(item.split()[:15]),
