@@ -2,9 +2,11 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 
+from strata.operators.joins import whole_or_hashed
 from strata.plans import gold, silver
 from tests.conftest import assert_same_rows
 
@@ -114,3 +116,19 @@ def test_history_fact_copies_the_products(spark):
     assert {tuple(r) for r in fact.filter("order_number = 'SOa 1'").select(
         "customer_version_key", "product_id").collect()} == {(8, 5)}
     assert "rightHint=(strategy=broadcast)" in fact._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fact_does_not_sort_its_lines(spark, monkeypatch):
+    """Lines made up for the test: a customer found twice, an unknown one and none; customers count as many."""
+    monkeypatch.setattr(gold, "whole_or_hashed", partial(whole_or_hashed, most=1))
+    day = date(2024, 1, 2)
+    sales = spark.createDataFrame([(f"SO{i}", "P1 ", customer, day, day, day, 6, 2, 3) for i, customer in enumerate(
+        [1, 2, 9, None])], "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt date, "
+        "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    products = spark.createDataFrame([(7, "p1")], "product_key long, product_number string")
+    customers = spark.createDataFrame([(1, 1), (2, 2), (3, 2), (4, None)], "customer_key long, customer_id int")
+    fact = gold.build_fact_sales(sales, products, customers)
+    assert sorted((r.order_number, r.product_key, r.customer_key or 0) for r in fact.collect()) == [
+        ("SO0", 7, 1), ("SO1", 7, 2), ("SO1", 7, 3), ("SO2", 7, 0), ("SO3", 7, 0)]
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
