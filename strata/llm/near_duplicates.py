@@ -35,7 +35,8 @@ SHINGLE = 5
 PERCENT = 75
 ORDERS = 3
 SKETCH_BITS = 21
-SLICES = 16
+# Narrow slices, so that a batch of them stays small however many tasks counted.
+SLICES = 2048
 # Shingles of this level or above are known to be shared; their rows are spread over PARTS groups.
 HEAVY = 8
 PARTS = 127
@@ -83,12 +84,11 @@ def in_order(hashes: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's number of shingles and a fingerprint of the whole set; at the end, in
     slices, how many shingles of all texts fall into each cell of the sketch."""
-    counts = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
+    counts = np.zeros(1 << SKETCH_BITS, dtype=np.uint32)
     names, kinds = ["row_id", "size", "print", "part", "counts"], [pa.int64()] * 3 + [pa.int32(), pa.binary()]
     for batch in batches:
         for first, hashes, offsets in shingle_sets(batch.column(1)):
-            counts += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64),
-                                  minlength=1 << SKETCH_BITS)
+            np.add.at(counts, (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
             sums = np.concatenate(([0], np.cumsum(mix(hashes), dtype=np.uint64))).astype(np.uint64)
             rows = len(offsets) - 1
             yield pa.RecordBatch.from_arrays(
@@ -98,14 +98,17 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if counts.any():
         yield pa.RecordBatch.from_arrays(
             [*[pa.nulls(SLICES, kind) for kind in kinds[:3]], pa.array(range(SLICES), kinds[3]),
-             pa.array([part.tobytes() for part in np.split(counts, SLICES)])], names)
+             pa.array([part.astype(np.min_scalar_type(part.max())).tobytes() for part in np.split(counts, SLICES)])],
+            names)
 
 
 def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+            # A slice has the narrowest integers that hold its counts.
+            width = len(counts.as_buffer()) * SLICES >> SKETCH_BITS
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), f"u{width}").astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
                                       pa.array([s.tobytes() for s in sums.values()], pa.binary())],
                                      ["part", "counts"])
@@ -120,7 +123,7 @@ def frequency_levels(sketches: DataFrame) -> np.ndarray:
     documents hardly ever is.  Chance grows with the root of the corpus only, so such
     passages are told from rare ones in a large corpus, too.
     """
-    rows = sketches.select("part", "counts").repartition(SLICES, "part").mapInArrow(
+    rows = sketches.select("part", "counts").repartition("part").mapInArrow(
         _sum_rows, "part int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)]
                             or [np.zeros(1 << SKETCH_BITS, np.int64)])

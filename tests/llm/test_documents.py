@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import lines, near_duplicates
@@ -118,6 +119,17 @@ def test_shingles_of_a_few_dozen_documents_come_last(spark):
     assert np.mean(levels[shared] > np.quantile(levels, 0.25)) > 0.99
 
 
+def test_sketches_of_many_tasks_need_little_memory():
+    text = " ".join(map(str, range(1000)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array([text] * 300)], ["row_id", "text"])
+    slices = [r for b in near_duplicates._set_rows(iter([batch])) for r in b.to_pylist() if r["part"] is not None]
+    # Spark hands over up to 10,000 rows at once.
+    assert 10_000 * max(len(r["counts"]) for r in slices) < 64 << 20
+    rows = pa.RecordBatch.from_pylist([{"part": r["part"], "counts": r["counts"]} for r in slices * 2])
+    [sums] = near_duplicates._sum_rows(iter([rows]))
+    assert sum(np.frombuffer(c, np.int64).sum() for c in sums.column(1).to_pylist()) == 2 * 300 * 996
+
+
 def test_leaks(spark):
     item = " ".join(f"w{i}" for i in range(30))
     texts = [f"before {item} after", item.upper(), item.replace("w29", "other"), " ".join(item.split()[:15]),
