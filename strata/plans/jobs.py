@@ -166,7 +166,7 @@ def gold_steps(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> list[tu
                 silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))),
             ("fact_sales", lambda: write("fact_sales", lambda: build_fact_sales(
                 silver["crm_sales_details"], warehouse.read_build(builds["dim_products"]),
-                warehouse.read_build(builds["dim_customers"]))))]
+                warehouse.read_build(builds["dim_customers"]), in_place=True)))]
 
 
 def publish_gold(spark: SparkSession, warehouse: Warehouse, on_failure: str = "report") -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from strata.operators.joins import whole_or_hashed
+from strata.operators.joins import pack_numbers, whole_or_hashed
 from strata.plans import gold, silver
 from tests.conftest import assert_same_rows
 
@@ -132,3 +132,21 @@ def test_fact_does_not_sort_its_lines(spark, monkeypatch):
         ("SO0", 7, 1), ("SO1", 7, 2), ("SO1", 7, 3), ("SO2", 7, 0), ("SO3", 7, 0)]
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_fact_leaves_its_lines_in_place_for_many_customers(spark, monkeypatch):
+    """Customers made up for the test count as many: ids in a row and apart, below zero, on several rows, with keys in
+    another order, and one without an id."""
+    monkeypatch.setattr(gold, "pack_numbers", partial(pack_numbers, least=0))
+    day = date(2024, 1, 2)
+    ids = [*range(-70, 200), 5, 5, 63, 10**12, -2**63, 2**63 - 1, None]
+    numbered = [*enumerate(ids, 1), (900, 301), (800, 302), (850, 303)]
+    bought = [*range(-80, 320), 10**12, 10**12 + 1, -2**63, 2**63 - 1, None]
+    sales = spark.createDataFrame([(f"SO{c}", "P1 ", c, day, day, day, 6, 2, 3) for c in bought], SALES)
+    products = spark.createDataFrame([(7, "p1")], "product_key long, product_number string")
+    customers = spark.createDataFrame(numbered, "customer_key long, customer_id long")
+    fact = gold.build_fact_sales(sales, products, customers, in_place=True)
+    want = Counter((f"SO{c}", k) for c in bought for k in [k for k, i in numbered if i == c and c is not None] or [None])
+    assert Counter((r.order_number, r.customer_key) for r in fact.collect()) == want
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
