@@ -54,14 +54,25 @@ def build_sales_by_category_year(star: Star) -> DataFrame:
 
 
 def build_report_sales_by_subcategory_month(star: Star) -> DataFrame:
-    """Sales per month, category and subcategory; unknown ones form groups of their own."""
-    f = star.fact(product_attrs=["category", "subcategory"])
-    return (f.groupBy(F.trunc("order_date", "month").alias("month"), F.col("p_category").alias("category"),
-                      F.col("p_subcategory").alias("subcategory"))
-            .agg(total("sales_amount").alias("total_sales"),
-                 total("quantity").alias("total_quantity"),
-                 distinct_count("order_number").alias("orders"),
-                 distinct_count("customer_key").alias("customers")))
+    """Sales per month, category and subcategory; unknown ones form groups of their own.
+
+    Each line is sent once to its order, with the measures, and once to its customer, if known.  It is not
+    combined with others before: few lines share an order or customer there, and looking for them takes memory."""
+    f = star.fact(product_attrs=["category", "subcategory"], in_place=True)
+    group, each = ["month", "category", "subcategory"], ["order_number", "customer_key"]
+    lines = f.select(F.trunc("order_date", "month").alias("month"), F.col("p_category").alias("category"),
+                     F.col("p_subcategory").alias("subcategory"), *each, "sales_amount", "quantity",
+                     F.explode(F.array(F.lit(True), F.lit(False))).alias("of_order"))
+    of_order = F.col("of_order")
+    lines = lines.filter(of_order | F.col("customer_key").isNotNull()).select(
+        *group, F.when(of_order, F.col("order_number")).alias("order_number"),
+        F.when(~of_order, F.col("customer_key")).alias("customer_key"),
+        *[F.when(of_order, F.col(c)).alias(c) for c in ("sales_amount", "quantity")])
+    parts = lines.repartition(*group, *each).groupBy(*group, *each).agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
+    return parts.groupBy(*group).agg(
+        total("sales_amount").alias("total_sales"), total("quantity").alias("total_quantity"),
+        F.count("order_number").alias("orders"), F.count("customer_key").alias("customers"))
 
 
 def build_report_customers(star: Star) -> DataFrame:

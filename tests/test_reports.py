@@ -1,11 +1,13 @@
 """Reports against their SQL statements, on regular and odd data."""
 
+from datetime import date
+
 import pytest
 
 from strata.operators.joins import left_lookup, repeats
 from strata.plans import models
 from strata.plans import reports as r
-from strata.plans.gold import star_from_extracts
+from strata.plans.gold import Star, star_from_extracts
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = [
@@ -72,3 +74,20 @@ def test_repeats_multiply_rows_as_the_whole_table_does(spark):
     joined = [left_lookup(left, right, left["id"] == right["k"]).groupBy("id").count().collect()
               for right in (whole, repeats(whole, "k"))]
     assert set(joined[0]) == set(joined[1]) and (2, 3) in {tuple(r) for r in joined[1]}
+
+
+def test_subcategory_months_send_a_line_twice_at_most(spark):
+    """Lines made up for the test: an order on two lines, an unknown customer, an unknown product and no date."""
+    products = spark.createDataFrame([(1, "Bikes", "Road"), (2, "Bikes", None)],
+                                     "product_key long, category string, subcategory string")
+    customers = spark.createDataFrame([(5,), (6,)], "customer_key long")
+    day = date(2024, 5, 7)
+    fact = spark.createDataFrame([("A", 1, 5, day, 10, 1), ("A", 1, 5, day, 20, 2), ("B", 1, None, day, None, 1),
+                                  ("B", 2, 6, day, 5, 1), ("C", None, 6, None, 7, None)],
+                                 "order_number string, product_key long, customer_key long, order_date date, "
+                                 "sales_amount int, quantity int")
+    found = r.build_report_sales_by_subcategory_month(Star({}, customers, products, fact))
+    may = date(2024, 5, 1)
+    assert {tuple(row) for row in found.collect()} == {
+        (may, "Bikes", "Road", 30, 4, 2, 1), (may, "Bikes", None, 5, 1, 1, 1), (None, None, None, 7, 0, 1, 1)}
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
